@@ -7,14 +7,21 @@ CSV for track reports, catalog tables for genre stages), then return what was wr
 Outputs live under :func:`trackstats.session.job_path`, one folder per input folder.
 """
 
+import datetime
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.operators import top_one_per_group
-from trackstats.plans import albums, genres, prepare, sql_versions, tracks
-from trackstats.schemas import ALBUM_ROWS_SCHEMA, CLEAN_TRACKS_SCHEMA, MONTHLY_COUNTS_SCHEMA, RAW_TRACKS_SCHEMA
+from trackstats.plans import albums, artists, catalogue, genres, prepare, profiles, sql_versions, tracks
+from trackstats.schemas import (
+    ALBUM_ROWS_SCHEMA,
+    CLEAN_TRACKS_SCHEMA,
+    MONTHLY_COUNTS_SCHEMA,
+    RAW_TRACKS_SCHEMA,
+    TRACK_UPDATES_SCHEMA,
+)
 from trackstats.session import job_path, table_name
 from trackstats.sources import files
 
@@ -24,6 +31,11 @@ def read_raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_TRACKS_SCHEMA).parquet(posixpath.join(data_dir, "raw_tracks.parquet"))
 
 
+def read_track_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The re-exported snapshots, read with their declared 34-column schema."""
+    return spark.read.schema(TRACK_UPDATES_SCHEMA).parquet(posixpath.join(data_dir, "track_updates.parquet"))
+
+
 def cleaned(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Cleaned tracks as one lazy plan over the raw table (nothing written)."""
     return prepare.clean_tracks(read_raw_tracks(spark, data_dir), zone)
@@ -282,3 +294,58 @@ def feature_means_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.year_overview(cleaned(spark, data_dir))
 
+
+
+# Updates -----------------------------------------------------------------------------------
+
+AS_OF = datetime.datetime(2024, 4, 1, tzinfo=datetime.timezone.utc)
+
+
+def _merged(spark: SparkSession, data_dir: str, as_of: datetime.datetime | None) -> DataFrame:
+    return catalogue.apply_updates(read_raw_tracks(spark, data_dir), read_track_updates(spark, data_dir), as_of)
+
+
+def apply_track_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all snapshots and publish the catalogue as a table, replacing it atomically."""
+    raw = read_raw_tracks(spark, data_dir)
+    updates = read_track_updates(spark, data_dir)
+    version = files.input_fingerprint(spark, raw, updates)
+    merged = catalogue.apply_updates(raw, updates)
+    base = job_path(spark, data_dir, "catalogue")
+    return files.publish_table(spark, merged, table_name(data_dir, "catalogue"), base, version)
+
+
+def catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as it stood at 2024-04-01 00:00 UTC (updates exported by then)."""
+    return _merged(spark, data_dir, AS_OF)
+
+
+def albums_per_year_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return albums.albums_per_year(prepare.album_rows(prepare.clean_tracks(_merged(spark, data_dir, None))))
+
+
+def update_arrival_lag_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.update_arrival_lag_per_day(read_track_updates(spark, data_dir))
+
+
+# Profiles and artists ----------------------------------------------------------------------
+
+
+def duplicate_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.duplicate_rows(read_raw_tracks(spark, data_dir))
+
+
+def raw_tracks_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.null_profile(read_raw_tracks(spark, data_dir))
+
+
+def album_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.album_track_counts(read_raw_tracks(spark, data_dir))
+
+
+def artist_catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.artist_catalogue_summary(read_raw_tracks(spark, data_dir))
+
+
+def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.artist_collaborations(read_raw_tracks(spark, data_dir))

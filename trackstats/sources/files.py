@@ -122,3 +122,46 @@ def query_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataF
     """Name ``df`` as a temporary view and run ``sql`` over it; views can be stacked."""
     df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def input_fingerprint(spark: SparkSession, *dfs: DataFrame) -> str:
+    """A digest of the files behind ``dfs`` (paths, sizes, modification times)."""
+    import hashlib
+
+    entries = []
+    for df in dfs:
+        for path in sorted(df.inputFiles()):
+            hadoop_path, fs = _hadoop_path(spark, path)
+            status = fs.getFileStatus(hadoop_path)
+            entries.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(entries).encode("utf-8")).hexdigest()[:16]
+
+
+def publish_table(spark: SparkSession, df: DataFrame, name: str, base: str, version: str) -> DataFrame:
+    """Replace the contents of catalog table ``name`` atomically with ``df``.
+
+    ``df`` is written once into ``base/version`` (skipped when that version is already complete),
+    then the table is pointed at it in one catalog operation, so readers see the old or the new
+    contents, never a mix. The same version published again changes nothing.
+    """
+    target = f"{base.rstrip('/')}/{version}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(target)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=target, source="parquet")
+    return spark.table(name)
