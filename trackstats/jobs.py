@@ -19,11 +19,13 @@ from trackstats.schemas import (
     ALBUM_ROWS_SCHEMA,
     CLEAN_TRACKS_SCHEMA,
     MONTHLY_COUNTS_SCHEMA,
+    EXPORT_LINES_SCHEMA,
+    RAW_TRACK_COLUMNS,
     RAW_TRACKS_SCHEMA,
     TRACK_UPDATES_SCHEMA,
 )
 from trackstats.session import job_path, table_name
-from trackstats.sources import files
+from trackstats.sources import export_text, files
 
 
 def read_raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,3 +351,67 @@ def artist_catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.artist_collaborations(read_raw_tracks(spark, data_dir))
+
+
+# Export files ------------------------------------------------------------------------------
+
+
+def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(posixpath.join(data_dir, "export_lines.parquet"))
+
+
+def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_text.parse_records(read_export_lines(spark, data_dir), RAW_TRACKS_SCHEMA)
+
+
+def _quarantine(spark: SparkSession, data_dir: str, records: DataFrame) -> None:
+    """Write the records that cannot be read, with file, line and reason, next to the job output."""
+    export_text.record_errors(records).write.mode("overwrite").parquet(job_path(spark, data_dir, "export_quarantine"))
+
+
+def parse_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed 31-column rows of the good export records; bad records go to the quarantine folder."""
+    records = _export_records(spark, data_dir)
+    _quarantine(spark, data_dir, records)
+    return export_text.typed_rows(records, RAW_TRACKS_SCHEMA)
+
+
+def export_record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_text.record_errors(_export_records(spark, data_dir))
+
+
+def clean_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files end to end: parse, quarantine bad records, clean, write the cleaned rows."""
+    records = _export_records(spark, data_dir)
+    _quarantine(spark, data_dir, records)
+    rows = export_text.typed_rows(records, RAW_TRACKS_SCHEMA).select(*RAW_TRACK_COLUMNS)
+    path = job_path(spark, data_dir, "clean_track_export")
+    prepare.clean_tracks(rows).write.mode("overwrite").parquet(path)
+    return spark.read.schema(CLEAN_TRACKS_SCHEMA).parquet(path)
+
+
+def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export records with column names from the header line and types inferred from the values."""
+    lines = read_export_lines(spark, data_dir)
+    first = lines.where(F.col("line_no") == 1).select("text").first()
+    header = first["text"].rstrip("\r") if first else export_text.header_line(RAW_TRACKS_SCHEMA)
+    names = header.split(",")
+    records = export_text.parse_records(lines, RAW_TRACKS_SCHEMA)
+    return export_text.infer_types(records.where(F.col("fields").isNotNull()), names)
+
+
+# CSV hand-over ------------------------------------------------------------------------------
+
+
+def clean_tracks_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned tracks written as lossless CSV and read back with the declared cleaned schema."""
+    path = job_path(spark, data_dir, "cleaned_tracks_csv")
+    files.write_csv(cleaned(spark, data_dir), path, lossless=True)
+    return files.read_csv(spark, path, CLEAN_TRACKS_SCHEMA, lossless=True)
+
+
+def infer_cleaned_schema_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned tracks written as default CSV and read back with types inferred from the values."""
+    path = job_path(spark, data_dir, "cleaned_tracks_default_csv")
+    files.write_csv(cleaned(spark, data_dir), path)
+    return files.read_csv(spark, path)
