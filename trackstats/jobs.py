@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.operators import top_one_per_group
-from trackstats.plans import albums, artists, catalogue, genres, prepare, profiles, sql_versions, tracks
+from trackstats.plans import albums, approx, artists, catalogue, genres, prepare, profiles, sql_versions, tracks
 from trackstats.schemas import (
     ALBUM_ROWS_SCHEMA,
     CLEAN_TRACKS_SCHEMA,
@@ -415,3 +415,38 @@ def infer_cleaned_schema_round_trip(spark: SparkSession, data_dir: str) -> DataF
     path = job_path(spark, data_dir, "cleaned_tracks_default_csv")
     files.write_csv(cleaned(spark, data_dir), path)
     return files.read_csv(spark, path)
+
+
+# Approximate reports -----------------------------------------------------------------------
+
+
+def approx_albums_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_albums_per_year(album_rows_of(spark, data_dir))
+
+
+def approx_albums_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_albums_per_month(album_rows_of(spark, data_dir))
+
+
+def approx_tracks_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_tracks_per_artist(read_raw_tracks(spark, data_dir))
+
+
+def approx_artists_per_genre_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_artists_per_genre_family(read_raw_tracks(spark, data_dir))
+
+
+def approx_popularity_quantiles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_popularity_quantiles_per_year(cleaned(spark, data_dir))
+
+
+def approx_duration_quantiles_per_genre_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_duration_quantiles_per_genre_family(cleaned(spark, data_dir))
+
+
+def sampled_feature_means_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_feature_means_per_year(cleaned(spark, data_dir))
+
+
+def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_title_words(cleaned(spark, data_dir))
