@@ -26,6 +26,9 @@ from trackstats.schemas import (
 )
 from trackstats.session import job_path, table_name
 from trackstats.sources import export_text, files
+from trackstats.streaming import catalogue as streaming_catalogue
+from trackstats.streaming import reports as streaming_reports
+from trackstats.streaming.sources import read_table_stream
 
 
 def read_raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,3 +453,70 @@ def sampled_feature_means_per_year(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_title_words(cleaned(spark, data_dir))
+
+
+# Streams -----------------------------------------------------------------------------------
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table_stream(spark, data_dir, "raw_tracks.parquet", RAW_TRACKS_SCHEMA)
+
+
+def _update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table_stream(spark, data_dir, "track_updates.parquet", TRACK_UPDATES_SCHEMA)
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    return job_path(spark, data_dir, "streams", name, "output"), job_path(spark, data_dir, "streams", name, "checkpoint")
+
+
+def clean_tracks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export as it arrives; resumes from its checkpoint, so reruns add nothing twice."""
+    output, checkpoint = _stream_paths(spark, data_dir, "clean_tracks")
+    streaming_reports.run_until_caught_up(
+        streaming_reports.clean_tracks_stream(_raw_stream(spark, data_dir), output, checkpoint)
+    )
+    return streaming_reports.read_stream_output(spark, output)
+
+
+def _aggregate_stream(spark: SparkSession, data_dir: str, name: str, start) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, data_dir, name)
+    streaming_reports.run_until_caught_up(start(_raw_stream(spark, data_dir), output, checkpoint))
+    return spark.read.parquet(output)
+
+
+def albums_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _aggregate_stream(spark, data_dir, "albums_per_year", streaming_reports.albums_per_year_stream)
+
+
+def title_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _aggregate_stream(spark, data_dir, "title_word_counts", streaming_reports.title_word_counts_stream)
+
+
+def popular_tracks_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _aggregate_stream(
+        spark, data_dir, "popular_tracks_per_year", streaming_reports.popular_tracks_per_year_stream
+    )
+
+
+def updates_per_export_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, tracks and deletes per export hour, kept exact while updates stream in."""
+    output, checkpoint = _stream_paths(spark, data_dir, "updates_per_export_hour")
+    streaming_reports.run_until_caught_up(
+        streaming_reports.updates_per_export_hour_stream(_update_stream(spark, data_dir), output, checkpoint)
+    )
+    return streaming_reports.hourly_totals(spark.read.parquet(output))
+
+
+def apply_track_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream snapshots into the versioned catalogue and return its current rows."""
+    root, checkpoint = _stream_paths(spark, data_dir, "catalogue")
+    streaming_reports.run_until_caught_up(
+        streaming_catalogue.apply_updates_stream(
+            spark, read_raw_tracks(spark, data_dir), _update_stream(spark, data_dir), root, checkpoint
+        )
+    )
+    version = streaming_catalogue.current_version(spark, root)
+    if version is None:
+        return read_raw_tracks(spark, data_dir)
+    return streaming_catalogue.catalogue_view(spark.read.parquet(version))
