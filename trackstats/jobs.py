@@ -356,6 +356,14 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.artist_collaborations(read_raw_tracks(spark, data_dir))
 
 
+def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.artist_collaboration_components(read_raw_tracks(spark, data_dir))
+
+
+def artist_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.artist_collaboration_rank(read_raw_tracks(spark, data_dir))
+
+
 # Export files ------------------------------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.functions import release_day
+from trackstats.operators.graph import connected_components, random_walk_scores
 
 
 def _release_year() -> F.Column:
@@ -60,6 +61,35 @@ def artist_collaborations(raw: DataFrame) -> DataFrame:
     return pairs.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("shared_tracks"))
 
 
+def collaboration_graph(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (every credited artist) and edges linking artists credited on a common track.
+
+    Edges form a star per track, each artist linked to the track's smallest artist name, which
+    connects the same artists as all pairs without emitting every pair of a crowded track.
+    """
+    credits = track_credits(raw)
+    nodes = credits.select(F.col("artist_name").alias("node")).distinct()
+    hub = credits.groupBy("id").agg(F.min("artist_name").alias("hub"))
+    star = credits.join(hub, "id").where(F.col("artist_name") != F.col("hub"))
+    return nodes, star.select(F.col("artist_name").alias("src"), F.col("hub").alias("dst")).distinct()
+
+
+def artist_collaboration_components(raw: DataFrame) -> DataFrame:
+    """Per artist: its component (smallest artist name reachable through shared tracks) and size."""
+    nodes, edges = collaboration_graph(raw)
+    labels = connected_components(nodes, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("artist_name"), "component", "size")
+
+
+def artist_collaboration_rank(raw: DataFrame) -> DataFrame:
+    """Damped random-walk score of every artist in the collaboration graph (one edge per pair)."""
+    nodes, _ = collaboration_graph(raw)
+    pairs = artist_collaborations(raw).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
+    scores = random_walk_scores(nodes, pairs)
+    return scores.select(F.col("node").alias("artist_name"), "score")
+
+
 _YEAR_SQL = (
     "CAST(year(DATE '1970-01-01' + CAST((release_date - ((release_date % 86400000) + 86400000) % 86400000)"
     " // 86400000 AS INTEGER)) AS INTEGER)"
@@ -83,3 +113,18 @@ SELECT a.artist_name AS artist_a, b.artist_name AS artist_b, count(*) AS shared_
 FROM credits a JOIN credits b ON a.id = b.id AND a.artist_name < b.artist_name
 GROUP BY 1, 2
 """
+
+ARTIST_COLLABORATION_COMPONENTS_SQL = """
+WITH RECURSIVE credits AS (SELECT DISTINCT id, artist_name FROM raw_tracks WHERE artist_name IS NOT NULL),
+edges AS (
+    SELECT DISTINCT a.artist_name AS src, b.artist_name AS dst
+    FROM credits a JOIN credits b ON a.id = b.id AND a.artist_name <> b.artist_name
+),
+reach(node, other) AS (
+    SELECT DISTINCT artist_name, artist_name FROM credits
+    UNION
+    SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src
+),
+labels AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node AS artist_name, component, count(*) OVER (PARTITION BY component) AS size FROM labels
+"""
