@@ -528,3 +528,82 @@ def apply_track_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     if version is None:
         return read_raw_tracks(spark, data_dir)
     return streaming_catalogue.catalogue_view(spark.read.parquet(version))
+
+
+# Everything at once ------------------------------------------------------------------------
+
+ALBUM_REPORTS = {
+    "albums_per_year": albums.albums_per_year,
+    "albums_per_month": albums.albums_per_month,
+    "albums_per_day": albums.albums_per_day,
+    "albums_per_weekday": albums.albums_per_weekday,
+    "albums_per_type": albums.albums_per_type,
+    "album_month_matrix": albums.album_month_matrix,
+}
+
+TRACK_REPORTS = {
+    "longest_title_per_year": tracks.longest_title_per_year,
+    "popular_tracks_per_year": tracks.popular_tracks_per_year,
+    "feature_means_per_year": tracks.feature_means_per_year,
+    "title_word_counts": tracks.title_word_counts,
+}
+
+GENRE_REPORTS = {
+    "popular_artist_genres": genres.popular_artist_genres,
+    "top_genre_per_year": genres.top_genre_per_year,
+    "genre_profile_by_decade": genres.genre_profile_by_decade,
+}
+
+
+def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export once, then write every album, peak, genre and track report from it.
+
+    The cleaned rows are written once and every report reads that folder, so the raw export is
+    scanned a single time. Album reports go out as JSON Lines (the peak reports read the monthly
+    counts back with their declared schema), track reports as CSV (word counts lossless, since
+    the empty word is a word), genre reports as catalog tables. Returns one row per report with
+    its format, folder and row count as read back.
+    """
+    base = job_path(spark, data_dir, "refresh")
+    cleaned_path = posixpath.join(base, "clean_tracks")
+    cleaned(spark, data_dir).write.mode("overwrite").parquet(cleaned_path)
+    tracks_df = spark.read.schema(CLEAN_TRACKS_SCHEMA).parquet(cleaned_path)
+    rows = prepare.album_rows(tracks_df)
+    written: list[tuple[str, str, str, DataFrame]] = []
+
+    for name, report in ALBUM_REPORTS.items():
+        path = posixpath.join(base, name)
+        df = report(rows)
+        files.write_json_lines(df, path)
+        written.append((name, "json", path, files.read_json_lines(spark, path, df.schema)))
+    monthly = files.read_json_lines(spark, posixpath.join(base, "albums_per_month"), MONTHLY_COUNTS_SCHEMA)
+    for name, report in {
+        "peak_month_per_year": albums.peak_month_per_year,
+        "peak_month_years": albums.peak_month_years,
+        "peak_month_years_no_december": albums.peak_month_years_no_december,
+    }.items():
+        path = posixpath.join(base, name)
+        df = report(monthly)
+        files.write_json_lines(df, path)
+        written.append((name, "json", path, files.read_json_lines(spark, path, df.schema)))
+    for name, report in TRACK_REPORTS.items():
+        path = posixpath.join(base, name)
+        df = report(tracks_df)
+        lossless = name == "title_word_counts"
+        files.write_csv(df, path, lossless=lossless)
+        written.append((name, "csv", path, files.read_csv(spark, path, df.schema, lossless=lossless)))
+    for name, report in GENRE_REPORTS.items():
+        path = posixpath.join(base, "tables", name)
+        stored = files.store_table(report(tracks_df), table_name(data_dir, f"refresh_{name}"), path)
+        written.append((name, "table", path, stored))
+
+    summaries = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(kind).alias("format"), F.lit(path).alias("path"), "rows"
+        )
+        for name, kind, path, df in written
+    ]
+    result = summaries[0]
+    for summary in summaries[1:]:
+        result = result.unionByName(summary)
+    return result
