@@ -607,3 +607,49 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for summary in summaries[1:]:
         result = result.unionByName(summary)
     return result
+
+
+# Spark SQL versions over a view --------------------------------------------------------------
+
+
+def _sql_over_view(spark: SparkSession, data_dir: str, query, album: bool) -> DataFrame:
+    source = album_rows_of(spark, data_dir) if album else cleaned(spark, data_dir)
+    view = f"{'album_rows' if album else 'tracks'}_{table_name(data_dir, 'v')}"
+    source.createOrReplaceTempView(view)
+    return query(spark, view)
+
+
+def albums_per_year_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.albums_per_year_sql, album=True)
+
+
+def albums_per_month_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.albums_per_month_sql, album=True)
+
+
+def albums_per_day_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.albums_per_day_sql, album=True)
+
+
+def albums_per_weekday_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.albums_per_weekday_sql, album=True)
+
+
+def albums_per_type_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.albums_per_type_sql, album=True)
+
+
+def top_genre_per_year_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.top_genre_per_year_sql, album=False)
+
+
+def genre_profile_by_decade_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.genre_profile_by_decade_sql, album=False)
+
+
+def popular_tracks_per_year_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.popular_tracks_per_year_sql, album=False)
+
+
+def title_word_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sql_over_view(spark, data_dir, sql_versions.title_word_counts_sql, album=False)
