@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.operators import top_one_per_group
-from trackstats.plans import albums, approx, artists, catalogue, genres, prepare, profiles, sql_versions, tracks
+from trackstats.plans import albums, approx, artists, catalogue, genres, models, prepare, profiles, sql_versions, tracks
 from trackstats.schemas import (
     ALBUM_ROWS_SCHEMA,
     CLEAN_TRACKS_SCHEMA,
@@ -658,3 +658,22 @@ def popular_tracks_per_year_sql(spark: SparkSession, data_dir: str) -> DataFrame
 
 def title_word_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sql_over_view(spark, data_dir, sql_versions.title_word_counts_sql, album=False)
+
+
+# Models ------------------------------------------------------------------------------------
+
+
+def track_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.track_feature_clusters(read_raw_tracks(spark, data_dir))
+
+
+def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.popularity_model(read_raw_tracks(spark, data_dir))
+
+
+def hit_track_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.hit_track_classifier(read_raw_tracks(spark, data_dir))
+
+
+def genre_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.genre_family_classifier(read_raw_tracks(spark, data_dir))
