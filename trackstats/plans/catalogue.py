@@ -1,15 +1,16 @@
 """Merging re-exported snapshots into the catalogue, and statistics of the update feed.
 
 For each track id the newest snapshot (all rows at the greatest ``exported_at``) wins, whatever
-order rows arrived in; a snapshot holding a delete removes the id. The winning snapshot is found
-with one window over the updates partitioned by id, so the updates are shuffled once; the catalogue
-then drops touched ids with an anti join, which adaptive execution turns into a broadcast when the
-touched ids are small enough at run time.
+order rows arrived in; a snapshot holding a delete removes the id. The newest instant per id comes
+from two aggregates that combine map-side, and the snapshot's rows are matched to it with an
+equi-join on (id, exported_at), so even an id with a huge history never lands whole in one task.
+The catalogue then drops touched ids with an anti join, which adaptive execution turns into a
+broadcast when the touched ids prove small at run time and a sort-merge join otherwise.
 """
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.plans.albums import ALBUMS_PER_YEAR_SQL
@@ -33,13 +34,23 @@ def considered_updates(updates: DataFrame, as_of: datetime.datetime | None = Non
     return updates.where(F.col("exported_at") <= instant(as_of))
 
 
-def latest_snapshots(updates: DataFrame) -> DataFrame:
-    """Rows of each id's newest snapshot, with ``deleted`` telling whether it holds a delete."""
-    by_id = Window.partitionBy("id")
-    newest = updates.withColumn("_newest", F.max("exported_at").over(by_id)).where(
-        F.col("exported_at") == F.col("_newest")
+def newest_snapshot_per_id(updates: DataFrame) -> DataFrame:
+    """(id, exported_at, deleted): each id's newest export instant and whether that snapshot
+    holds a delete. Two aggregates that combine map-side, so a hot id costs no single task."""
+    per_snapshot = updates.groupBy("id", "exported_at").agg(
+        F.max(F.col("change_kind") == "delete").alias("deleted")
     )
-    return newest.withColumn("deleted", F.max(F.col("change_kind") == "delete").over(by_id)).drop("_newest")
+    newest = per_snapshot.groupBy("id").agg(F.max(F.struct("exported_at", "deleted")).alias("_newest"))
+    return newest.select("id", "_newest.exported_at", F.coalesce("_newest.deleted", F.lit(False)).alias("deleted"))
+
+
+def latest_snapshots(updates: DataFrame) -> DataFrame:
+    """Rows of each id's newest snapshot, with ``deleted`` telling whether it holds a delete.
+
+    The rows are matched to their id's newest instant with an equi-join on (id, exported_at), so
+    an id's older snapshots hash elsewhere and only one snapshot's rows meet in a task.
+    """
+    return updates.join(newest_snapshot_per_id(updates), ["id", "exported_at"])
 
 
 def apply_updates(raw: DataFrame, updates: DataFrame, as_of: datetime.datetime | None = None) -> DataFrame:
@@ -49,10 +60,13 @@ def apply_updates(raw: DataFrame, updates: DataFrame, as_of: datetime.datetime |
     rows become its newest snapshot with exact repeats collapsed; a deleted id disappears.
     """
     considered = considered_updates(updates, as_of)
-    snapshots = latest_snapshots(considered)
-    upserts = snapshots.where(~F.col("deleted")).select(*RAW_TRACK_COLUMNS).distinct()
-    touched = considered.select("id").distinct()
-    untouched = raw.select(*RAW_TRACK_COLUMNS).join(touched, "id", "left_anti")
+    newest = newest_snapshot_per_id(considered)
+    upserts = (
+        considered.join(newest.where(~F.col("deleted")), ["id", "exported_at"])
+        .select(*RAW_TRACK_COLUMNS)
+        .distinct()
+    )
+    untouched = raw.select(*RAW_TRACK_COLUMNS).join(newest.select("id"), "id", "left_anti")
     return untouched.unionByName(upserts)
 
 

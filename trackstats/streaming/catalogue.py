@@ -13,18 +13,22 @@ predecessor, so nothing is lost or doubled. Each version is a full rewrite of th
 format with MERGE would rewrite only the files holding touched ids.
 """
 
+import datetime
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackstats.plans.catalogue import latest_snapshots
+from trackstats.plans.catalogue import instant, latest_snapshots
 from trackstats.schemas import RAW_TRACK_COLUMNS
 from trackstats.sources.files import path_exists
 
 _STATE = RAW_TRACK_COLUMNS + ["_exported_at", "_deleted"]
 
+# Export instant standing for rows of the original export, older than any snapshot.
+_ORIGINAL = datetime.datetime(1, 1, 1, tzinfo=datetime.timezone.utc)
+
 
 def _version(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"version={batch_id:012d}")
@@ -65,21 +69,31 @@ def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     )
     touched = incoming.select("id").distinct()
     kept = state.join(touched, "id", "left_anti")
-    contested = state.join(touched, "id", "left_semi").unionByName(incoming)
-    by_id = Window.partitionBy("id")
-    newest = contested.withColumn("_newest", F.max(F.coalesce("_exported_at", F.lit("0001-01-01").cast("timestamp"))).over(by_id))
-    winners = newest.where(
-        F.coalesce(F.col("_exported_at"), F.lit("0001-01-01").cast("timestamp")) == F.col("_newest")
-    ).withColumn("_gone", F.max("_deleted").over(by_id))
-    deleted = winners.where(F.col("_gone")).select(
+    contested = (
+        state.join(touched, "id", "left_semi")
+        .unionByName(incoming)
+        .withColumn("_at", F.coalesce("_exported_at", instant(_ORIGINAL)))
+    )
+    newest = (
+        contested.groupBy("id", "_at")
+        .agg(F.max("_deleted").alias("_gone"))
+        .groupBy("id")
+        .agg(F.max(F.struct("_at", "_gone")).alias("_newest"))
+        .select("id", "_newest._at", "_newest._gone")
+    )
+    deleted = newest.where(F.col("_gone")).select(
         "id",
         *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in RAW_TRACK_COLUMNS if c != "id"],
-        "_exported_at",
+        F.col("_at").alias("_exported_at"),
         F.lit(True).alias("_deleted"),
     )
-    upserted = winners.where(~F.col("_gone")).select(*_STATE)
-    merged = deleted.unionByName(upserted).distinct()
-    return kept.unionByName(merged.select(*_STATE))
+    upserted = (
+        contested.join(newest.where(~F.col("_gone")), ["id", "_at"])
+        .where(~F.col("_deleted"))
+        .select(*_STATE)
+        .distinct()
+    )
+    return kept.unionByName(deleted).unionByName(upserted)
 
 
 def catalogue_view(state: DataFrame) -> DataFrame:
