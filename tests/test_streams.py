@@ -43,11 +43,11 @@ def test_update_stream_survives_restarts_and_late_rows(spark, data_root):
         for path in group:
             _publish(spark, path + ".dir", landing, os.path.basename(path))
         stream = read_table_stream(spark, landing, "updates-*.parquet", TRACK_UPDATES_SCHEMA)
-        streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint).awaitTermination()
+        streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint, buckets=16).awaitTermination()
     # a rerun with nothing new changes nothing
     stream = read_table_stream(spark, landing, "updates-*.parquet", TRACK_UPDATES_SCHEMA)
-    streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint).awaitTermination()
-    got = streaming_catalogue.catalogue_view(spark.read.parquet(streaming_catalogue.current_version(spark, root)))
+    streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint, buckets=16).awaitTermination()
+    got = streaming_catalogue.catalogue_view(streaming_catalogue.read_state(spark, root))
     want = catalogue.apply_updates(raw, updates)
     assert same_rows(spark_rows(got), spark_rows(want))
 

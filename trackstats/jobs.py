@@ -522,17 +522,14 @@ def updates_per_export_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_track_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream snapshots into the versioned catalogue and return its current rows."""
-    root, checkpoint = _stream_paths(spark, data_dir, "catalogue")
+    """Stream snapshots into the bucketed catalogue state and return its current rows."""
+    root, checkpoint = _stream_paths(spark, data_dir, "catalogue_state")
     streaming_reports.run_until_caught_up(
         streaming_catalogue.apply_updates_stream(
             spark, read_raw_tracks(spark, data_dir), _update_stream(spark, data_dir), root, checkpoint
         )
     )
-    version = streaming_catalogue.current_version(spark, root)
-    if version is None:
-        return read_raw_tracks(spark, data_dir)
-    return streaming_catalogue.catalogue_view(spark.read.parquet(version))
+    return streaming_catalogue.catalogue_view(streaming_catalogue.read_state(spark, root))
 
 
 # Everything at once ------------------------------------------------------------------------

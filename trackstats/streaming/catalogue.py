@@ -7,10 +7,11 @@ snapshots by id: a newer snapshot replaces the id's rows, an equally new one add
 snapshot can arrive over several batches), an older one is ignored, and exact repeats collapse.
 So late, reordered and redelivered rows end where a batch merge of everything would put them.
 
-Every batch writes a new version folder named by its batch id; the current catalogue is the
-newest complete version. A batch replayed after a stop rewrites the same version from the same
-predecessor, so nothing is lost or doubled. Each version is a full rewrite of the table; a table
-format with MERGE would rewrite only the files holding touched ids.
+The table is partitioned by a hash bucket of the id. A micro-batch reads only the buckets its ids
+fall in, merges them, checkpoints the result (so the write never reads its own target) and
+replaces just those bucket folders with Spark's dynamic partition overwrite. The merge is
+idempotent, so a batch replayed after a stop, even one whose earlier attempt replaced some of
+its buckets, ends in the same table.
 """
 
 import datetime
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackstats.plans.catalogue import instant, latest_snapshots
 from trackstats.schemas import RAW_TRACK_COLUMNS
+from trackstats.session import checkpoint_dir
 from trackstats.sources.files import path_exists
 
 _STATE = RAW_TRACK_COLUMNS + ["_exported_at", "_deleted"]
@@ -30,27 +32,12 @@ _STATE = RAW_TRACK_COLUMNS + ["_exported_at", "_deleted"]
 _ORIGINAL = datetime.datetime(1, 1, 1, tzinfo=datetime.timezone.utc)
 
 
-def _version(root: str, batch_id: int) -> str:
-    return posixpath.join(root, f"version={batch_id:012d}")
+DEFAULT_BUCKETS = 64
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version under ``root``, or None before the first batch."""
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        status.getPath().getName()
-        for status in fs.listStatus(path)
-        if status.isDirectory() and status.getPath().getName().startswith("version=")
-    )
-    for name in reversed(names):
-        folder = posixpath.join(root, name)
-        if path_exists(spark, posixpath.join(folder, "_SUCCESS")):
-            return folder
-    return None
+def bucket_of(id_column, buckets: int):
+    """The state bucket of a track id."""
+    return F.pmod(F.xxhash64(id_column), F.lit(buckets)).cast("int")
 
 
 def _initial_state(raw: DataFrame) -> DataFrame:
@@ -101,18 +88,50 @@ def catalogue_view(state: DataFrame) -> DataFrame:
     return state.where(~F.col("_deleted")).select(*RAW_TRACK_COLUMNS)
 
 
+def initialise_state(spark: SparkSession, raw: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the original export as the first state, unless a state already exists."""
+    if path_exists(spark, posixpath.join(root, "_SUCCESS")):
+        return
+    state = _initial_state(raw).withColumn("_bucket", bucket_of(F.col("id"), buckets))
+    state.write.mode("overwrite").partitionBy("_bucket").parquet(root)
+
+
+def read_state(spark: SparkSession, root: str) -> DataFrame:
+    """The whole state table (catalogue rows, tombstones and bookkeeping columns)."""
+    return spark.read.parquet(root)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one batch of update rows into the buckets of the state table it touches."""
+    keyed = batch.withColumn("_bucket", bucket_of(F.col("id"), buckets))
+    touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    checkpoint_dir(spark)
+    current = read_state(spark, root).where(F.col("_bucket").isin(touched))
+    merged = merge_snapshots(current.drop("_bucket"), keyed.drop("_bucket"))
+    replaced = merged.withColumn("_bucket", bucket_of(F.col("id"), buckets)).checkpoint()
+    (
+        replaced.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(root)
+    )
+
+
 def apply_updates_stream(
-    spark: SparkSession, raw: DataFrame, update_stream: DataFrame, root: str, checkpoint: str
+    spark: SparkSession,
+    raw: DataFrame,
+    update_stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Start merging streamed snapshots into the versioned catalogue under ``root``."""
+    """Start merging streamed snapshots into the bucketed catalogue state under ``root``."""
+    initialise_state(spark, raw, root, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = _version(root, batch_id)
-        if path_exists(spark, posixpath.join(target, "_SUCCESS")):
-            return
-        previous = current_version(spark, root)
-        state = spark.read.parquet(previous) if previous else _initial_state(raw)
-        merge_snapshots(state, batch).write.mode("overwrite").parquet(target)
+        merge_batch(spark, batch, root, buckets)
 
     return (
         update_stream.writeStream.foreachBatch(merge)
