@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.operators import top_one_per_group
-from trackstats.plans import albums, approx, artists, catalogue, genres, models, prepare, profiles, sql_versions, tracks
+from trackstats.plans import (
+    albums,
+    approx,
+    artists,
+    catalogue,
+    genres,
+    models,
+    prepare,
+    profiles,
+    similar,
+    sql_versions,
+    tracks,
+)
 from trackstats.schemas import (
     ALBUM_ROWS_SCHEMA,
     CLEAN_TRACKS_SCHEMA,
@@ -674,3 +686,8 @@ def hit_track_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.genre_family_classifier(read_raw_tracks(spark, data_dir))
+
+
+def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other tracks of every track with a full audio profile."""
+    return similar.similar_tracks(read_raw_tracks(spark, data_dir))
