@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstats.operators import top_one_per_group
+from trackstats.operators import sort_bounded, top_one_per_group
 from trackstats.plans import (
     albums,
     approx,
@@ -63,16 +63,19 @@ def album_rows_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _json_report(spark: SparkSession, data_dir: str, name: str, df: DataFrame, order: list[str]) -> DataFrame:
+    """Write a calendar-sized report as JSON Lines and return it read back, in key order."""
     path = job_path(spark, data_dir, name)
     files.write_json_lines(df, path)
-    return files.read_json_lines(spark, path, df.schema).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    back = files.read_json_lines(spark, path, df.schema)
+    return sort_bounded(back, [F.col(c).asc_nulls_first() for c in order])
 
 
 def _csv_report(spark: SparkSession, data_dir: str, name: str, df: DataFrame, order: list[str] = ()) -> DataFrame:
+    """Write a calendar-sized report as CSV with a header and return it read back."""
     path = job_path(spark, data_dir, name)
     files.write_csv(df, path)
     back = files.read_csv(spark, path, df.schema)
-    return back.orderBy(*order) if order else back
+    return sort_bounded(back, list(order)) if order else back
 
 
 # Preparation -------------------------------------------------------------------------------

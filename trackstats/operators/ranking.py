@@ -38,3 +38,13 @@ def top_n_with_ties(df: DataFrame, keys: Sequence[str], measure: str, n: int) ->
     """
     window = Window.partitionBy(*keys).orderBy(F.col(measure).desc())
     return df.withColumn("rank", F.rank().over(window)).where(F.col("rank") <= n)
+
+
+def sort_bounded(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort a result that is small by construction (one row per calendar period, month, family).
+
+    The rows move into one partition and are sorted there: a total order without the sampling
+    pass a range-partitioned sort runs first. Use it only where the row count cannot grow with
+    the catalogue.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackstats.operators import top_ties_per_group
+from trackstats.operators import sort_bounded, top_ties_per_group
 from trackstats.plans.prepare import ALBUM_ROWS_SQL
 
 MONTHS = list(range(1, 13))
@@ -27,11 +27,8 @@ def distinct_albums() -> F.Column:
 
 def album_counts(album_rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Distinct albums per group of ``by``, NULL keys as their own group, sorted NULL first."""
-    return (
-        album_rows.groupBy(*by)
-        .agg(distinct_albums().alias("number_of_albums"))
-        .orderBy(*[F.col(c).asc_nulls_first() for c in by])
-    )
+    counts = album_rows.groupBy(*by).agg(distinct_albums().alias("number_of_albums"))
+    return sort_bounded(counts, [F.col(c).asc_nulls_first() for c in by])
 
 
 def albums_per_year(album_rows: DataFrame) -> DataFrame:
@@ -85,12 +82,12 @@ def album_month_matrix(album_rows: DataFrame, null_year_as: int | None = 0) -> D
         grid = grid.withColumn(
             "year_of_release", F.coalesce(F.col("year_of_release"), F.lit(null_year_as)).cast("int")
         )
-    return grid.orderBy(F.col("year_of_release").asc_nulls_first())
+    return sort_bounded(grid, [F.col("year_of_release").asc_nulls_first()])
 
 
 def albums_per_year_by_type_matrix(album_rows: DataFrame, types: Sequence[str] = ALBUM_TYPES) -> DataFrame:
     """Distinct albums per year with one column per album type, 0 in empty cells."""
-    return _grid(album_rows, "album_type", types).orderBy(F.col("year_of_release").asc_nulls_first())
+    return sort_bounded(_grid(album_rows, "album_type", types), [F.col("year_of_release").asc_nulls_first()])
 
 
 def peak_per_year(counts: DataFrame, period: str, exclude: Sequence[int] = ()) -> DataFrame:
@@ -114,14 +111,11 @@ def peak_month_per_year(monthly_counts: DataFrame, exclude_months: Sequence[int]
 def peak_month_years(monthly_counts: DataFrame, exclude_months: Sequence[int] = ()) -> DataFrame:
     """For each month that wins a year: how many years it wins and which, ascending."""
     winners = peak_month_per_year(monthly_counts, exclude_months)
-    return (
-        winners.groupBy("month_of_release")
-        .agg(
-            F.count("year_of_release").alias("num_years"),
-            F.sort_array(F.collect_set("year_of_release")).alias("years_list"),
-        )
-        .orderBy("month_of_release")
+    per_month = winners.groupBy("month_of_release").agg(
+        F.count("year_of_release").alias("num_years"),
+        F.sort_array(F.collect_set("year_of_release")).alias("years_list"),
     )
+    return sort_bounded(per_month, ["month_of_release"])
 
 
 def peak_month_years_no_december(monthly_counts: DataFrame) -> DataFrame:
@@ -155,7 +149,6 @@ def album_count_change_per_year(album_rows: DataFrame) -> DataFrame:
             F.lag("number_of_albums").over(order).alias("previous_albums"),
         )
         .withColumn("change", F.col("number_of_albums") - F.col("previous_albums"))
-        .orderBy("year_of_release")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackstats.functions import as_number, decade, genre_family, last_word
-from trackstats.operators import top_one_per_group
+from trackstats.operators import sort_bounded, top_one_per_group
 from trackstats.plans.prepare import with_tracks
 from trackstats.vocab import GENRE_FAMILIES
 
@@ -132,7 +132,7 @@ def genre_profile_by_decade(tracks: DataFrame, genre: str = "pop", min_year: int
         "valence": F.col("valence"),
     }
     means = _two_stage_means(since, ["decade"], values, last_word(F.col("genre_id")) == genre)
-    return means.drop("rows").orderBy("decade")
+    return sort_bounded(means.drop("rows"), ["decade"])
 
 
 def feature_means_per_genre_family(tracks: DataFrame, families: Iterable[str] = GENRE_FAMILIES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.functions import as_number, as_truncated_int, decade, normalize_alnum, title_words
-from trackstats.operators import top_n_with_ties
+from trackstats.operators import sort_bounded, top_n_with_ties
 from trackstats.plans.albums import distinct_albums
 from trackstats.plans.prepare import with_tracks
 from trackstats.vocab import STOP_WORDS
@@ -41,7 +41,7 @@ def longest_title_per_year(tracks: DataFrame, normalize: bool = True) -> DataFra
         .groupBy("year_of_release")
         .agg(F.max(_title_length(normalize)).alias("max_length"))
     )
-    return result if normalize else result.orderBy("year_of_release")
+    return result if normalize else sort_bounded(result, ["year_of_release"])
 
 
 def longest_titles_per_year(tracks: DataFrame) -> DataFrame:
@@ -81,12 +81,12 @@ def feature_means_per_year(
     for name in MEAN_FEATURES:
         value = F.col(name).cast("float") if single_precision else F.col(name)
         means.append(F.avg(value).alias(f"avg_{name}"))
-    return (
+    per_year = (
         tracks.where((F.col("popularity") > popularity_above) & F.col("year_of_release").isNotNull())
         .groupBy("year_of_release")
         .agg(*means)
-        .orderBy("year_of_release")
     )
+    return sort_bounded(per_year, ["year_of_release"])
 
 
 def title_word_occurrences(tracks: DataFrame, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
@@ -163,12 +163,12 @@ def duration_stats_per_year(tracks: DataFrame) -> DataFrame:
 def feature_means_per_decade(tracks: DataFrame, min_year: int = 1900) -> DataFrame:
     """Rows and mean danceability, energy, valence, tempo and loudness per decade."""
     names = ["danceability", "energy", "valence", "tempo", "loudness"]
-    return (
+    per_decade = (
         tracks.where(F.col("year_of_release") >= min_year)
         .groupBy(decade(F.col("year_of_release")).alias("decade"))
         .agg(F.count(F.lit(1)).alias("rows"), *[F.avg(n).alias(f"avg_{n}") for n in names])
-        .orderBy("decade")
     )
+    return sort_bounded(per_decade, ["decade"])
 
 
 def year_overview(tracks: DataFrame, popular_at: int = 50) -> DataFrame:
