@@ -167,7 +167,14 @@ def parse_records(lines: DataFrame, schema: StructType = RAW_TRACKS_SCHEMA) -> D
                 1,
             ).alias("raw_fields"),
         )
-        .select("file_id", "line_no", "n_fields", F.transform("raw_fields", _field_value).alias("fields"))
+        # The fields come out of a one-element explode: a generator's output is a plain column to
+        # the optimizer, so the extraction runs once per record instead of once per reference.
+        .select(
+            "file_id",
+            "line_no",
+            "n_fields",
+            F.explode(F.array(F.transform("raw_fields", _field_value))).alias("fields"),
+        )
     )
     records = wrong.unionByName(right)
 
