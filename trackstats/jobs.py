@@ -181,9 +181,15 @@ def peak_day_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned tracks written as lossless CSV and registered as a catalog table over the files."""
-    path = job_path(spark, data_dir, "cleaned_csv")
-    files.write_csv(cleaned(spark, data_dir), path, lossless=True)
+    """Cleaned tracks written as lossless CSV and registered as a catalog table over the files.
+
+    The folder is named by a fingerprint of the raw files, so jobs over the same export share one
+    written copy and a changed export gets a fresh one.
+    """
+    version = files.input_fingerprint(spark, read_raw_tracks(spark, data_dir))
+    path = job_path(spark, data_dir, "cleaned_csv", version)
+    if not files.path_exists(spark, posixpath.join(path, "_SUCCESS")):
+        files.write_csv(cleaned(spark, data_dir), path, lossless=True)
     name = table_name(data_dir, "cleaned_tracks")
     files.register_csv_table(spark, name, path, CLEAN_TRACKS_SCHEMA, lossless=True)
     return files.restore_empty_strings(spark.table(name))
