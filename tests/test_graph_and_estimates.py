@@ -117,3 +117,45 @@ def test_top_words_within_bounds(catalogue):
         if n < c50 - 0.001 * total:
             assert word not in got
     assert all(abs(got[w] - exact[w]) <= 0.001 * total for w in got)
+
+
+def test_duration_quantiles_per_family_are_valid(catalogue):
+    from trackstats.functions import genre_family
+
+    _, cleaned = catalogue
+    values = {}
+    rows = cleaned.where(F.col("duration").isNotNull()).select(genre_family(F.col("genre_id")).alias("f"), "duration")
+    for r in rows.collect():
+        values.setdefault(r.f, []).append(r.duration)
+    got = approx.approx_duration_quantiles_per_genre_family(cleaned).collect()
+    assert {r.final_genre for r in got} == set(values)
+    for r in got:
+        vals = values[r.final_genre]
+        assert r.n == len(vals)
+        assert _valid_quantile(vals, 0.5, r.p50) and _valid_quantile(vals, 0.95, r.p95)
+
+
+def test_artists_per_family_within_five_percent(catalogue):
+    from trackstats.plans import genres
+
+    raw, _ = catalogue
+    want = {r.final_genre: r.artists for r in genres.artists_per_genre_family(raw).collect()}
+    got = {r.final_genre: r.artists for r in approx.approx_artists_per_genre_family(raw).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[f] - n) <= 0.05 * n for f, n in want.items())
+
+
+def test_sampled_means_close_to_exact(spark, data_root):
+    cleaned = prepare.clean_tracks(jobs.read_raw_tracks(spark, os.path.join(data_root, "sf0.1")))
+    exact = {
+        r[0]: r
+        for r in cleaned.groupBy("year_of_release")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("energy").alias("e"), F.avg("valence").alias("v"))
+        .collect()
+    }
+    got = approx.sampled_feature_means_per_year(cleaned).collect()
+    assert {r.year_of_release for r in got} == {y for y, r in exact.items() if r["rows"] >= 5000}
+    for r in got:
+        assert abs(r.avg_energy - exact[r.year_of_release]["e"]) <= 0.05
+        assert abs(r.avg_valence - exact[r.year_of_release]["v"]) <= 0.05
+        assert 0 < r.sampled_rows < exact[r.year_of_release]["rows"]
