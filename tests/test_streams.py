@@ -66,3 +66,19 @@ def test_distinct_album_stream_counts_each_pair_once(spark, data_root):
         reports.run_until_caught_up(reports.albums_per_year_stream(stream, output, checkpoint))
     want = albums.albums_per_year(prepare.album_rows(prepare.clean_tracks(raw)))
     assert same_rows(spark_rows(spark.read.parquet(output)), spark_rows(want))
+
+
+def test_hourly_update_stream_counts_late_rows_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    updates = spark.read.schema(TRACK_UPDATES_SCHEMA).parquet(os.path.join(data_dir, "track_updates.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    staging, landing = os.path.join(work, "staging"), os.path.join(work, "landing")
+    os.makedirs(landing)
+    parts = _deliveries(spark, updates, staging, "updates", "received_at", 3)
+    output, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for path in parts:
+        _publish(spark, path + ".dir", landing, os.path.basename(path))
+        stream = read_table_stream(spark, landing, "updates-*.parquet", TRACK_UPDATES_SCHEMA)
+        reports.run_until_caught_up(reports.updates_per_export_hour_stream(stream, output, checkpoint))
+    got = reports.hourly_totals(spark.read.parquet(output))
+    assert same_rows(spark_rows(got), spark_rows(catalogue.updates_per_export_hour(updates)))

@@ -535,7 +535,7 @@ def popular_tracks_per_year_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def updates_per_export_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tracks and deletes per export hour, kept exact while updates stream in."""
-    output, checkpoint = _stream_paths(spark, data_dir, "updates_per_export_hour")
+    output, checkpoint = _stream_paths(spark, data_dir, "hour_track_totals")
     streaming_reports.run_until_caught_up(
         streaming_reports.updates_per_export_hour_stream(_update_stream(spark, data_dir), output, checkpoint)
     )

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackstats.plans import prepare, tracks
+from trackstats.plans.catalogue import utc_day
 from trackstats.schemas import CLEAN_TRACKS_SCHEMA
+from trackstats.session import checkpoint_dir
+from trackstats.sources.files import path_exists
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -72,16 +75,50 @@ def popular_tracks_per_year_stream(raw_stream: DataFrame, output: str, checkpoin
 
 
 def updates_per_export_hour_stream(update_stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Per (export hour, track): rows and deletes, late arrivals included (no watermark)."""
+    """Per (export hour, track): rows and deletes, late arrivals included (no watermark).
+
+    The aggregate runs in update mode, so a micro-batch emits only the (hour, track) totals it
+    changed; they replace their old values in a table partitioned by export day, and only the
+    days a batch touches are rewritten (dynamic partition overwrite after a checkpoint). A replayed
+    batch carries the same totals, so it rewrites the same values.
+    """
     per_track = update_stream.groupBy(F.window("exported_at", "1 hour").alias("w"), "id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("change_kind") == "delete").alias("deletes"),
     )
-    return _replace_each_batch(per_track, output, checkpoint)
+    spark = update_stream.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("export_day", utc_day(F.col("w.start")))
+        days = [r[0] for r in changed.select("export_day").distinct().collect()]
+        if not days:
+            return
+        if path_exists(spark, output):
+            current = spark.read.parquet(output).where(F.col("export_day").isin(days))
+            kept = current.join(changed.select("w", "id"), ["w", "id"], "left_anti")
+            merged = kept.unionByName(changed)
+        else:
+            merged = changed
+        checkpoint_dir(spark)
+        (
+            merged.checkpoint()
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("export_day")
+            .parquet(output)
+        )
+
+    return (
+        per_track.writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def hourly_totals(per_track: DataFrame) -> DataFrame:
-    """Rows, distinct tracks and deletes per export hour from the per-(hour, track) state."""
-    return per_track.groupBy("w").agg(
+    """Rows, distinct tracks and deletes per export hour from the per-(hour, track) totals."""
+    return per_track.drop("export_day").groupBy("w").agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("tracks"), F.sum("deletes").alias("deletes")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "tracks", "deletes")
