@@ -49,27 +49,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def random_walk_scores(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_rounds: int = 500
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_rounds: int = 500,
 ) -> DataFrame:
     """(node, score): stationary damped random-walk scores on an undirected, unweighted graph.
 
     r(i) = (1 - d) / N + d * (sum over neighbours j of r(j) / deg(j) + D / N), where D is the
-    score held by nodes without neighbours; scores sum to 1. Rounds stop when no score moves by
-    more than ``tolerance`` relative to itself; the remaining error is then below
-    ``tolerance * damping / (1 - damping)`` relative.
+    score held by nodes without neighbours; scores sum to 1. Rounds start from scores
+    proportional to degree + 1 (close to the answer on undirected graphs) and stop when no score
+    moves by more than ``tolerance`` relative to itself; the remaining error is then below
+    ``tolerance * damping / (1 - damping)`` relative. Each round is checkpointed (a round reads
+    the previous scores twice, so without a cut the plan would double every round) and runs one
+    action, which also yields the next round's dangling score.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    both = undirected(edges)
+    both = undirected(edges).checkpoint()
     degrees = both.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     graph = nodes.join(degrees.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce("degree", F.lit(0)).alias("degree")
     ).checkpoint()
-    n = graph.count()
-    both = both.checkpoint()
-    scores = graph.select("node", "degree", F.lit(1.0 / n).alias("score")).checkpoint()
+    totals = graph.agg(F.count(F.lit(1)), F.sum(F.col("degree") + 1), F.count_if(F.col("degree") == 0)).first()
+    n, weight, isolated = totals[0], totals[1], totals[2]
+    scores = graph.select("node", "degree", ((F.col("degree") + 1) / F.lit(float(weight))).alias("score"))
+    scores = scores.checkpoint()
+    dangling = float(isolated) / float(weight)
     for _ in range(max_rounds):
-        dangling = scores.where(F.col("degree") == 0).agg(F.sum("score")).first()[0] or 0.0
         shares = both.join(
             scores.where(F.col("degree") > 0).select(
                 F.col("node").alias("src"), F.try_divide(F.col("score"), F.col("degree")).alias("share")
@@ -77,18 +85,19 @@ def random_walk_scores(
             "src",
         ).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("incoming"))
         teleport = (1 - damping) / n + damping * dangling / n
-        updated = (
-            scores.join(shares, "node", "left")
-            .select(
-                "node",
-                "degree",
-                (F.lit(teleport) + damping * F.coalesce("incoming", F.lit(0.0))).alias("score"),
-                F.col("score").alias("_previous"),
-            )
-            .checkpoint()
+        updated = scores.join(shares, "node", "left").select(
+            "node",
+            "degree",
+            (F.lit(teleport) + damping * F.coalesce("incoming", F.lit(0.0))).alias("score"),
+            F.col("score").alias("_previous"),
         )
-        moved = updated.agg(F.max(F.abs(F.col("score") - F.col("_previous")) / F.col("score"))).first()[0]
+        updated = updated.checkpoint()
+        summary = updated.agg(
+            F.max(F.abs(F.col("score") - F.col("_previous")) / F.col("score")),
+            F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("score"))), F.lit(0.0)),
+        ).first()
         scores = updated.drop("_previous")
-        if moved is not None and moved <= tolerance:
+        dangling = summary[1]
+        if summary[0] is not None and summary[0] <= tolerance:
             break
     return scores.select("node", "score")
