@@ -9,6 +9,7 @@ Outputs live under :func:`trackstats.session.job_path`, one folder per input fol
 
 import datetime
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,9 +131,7 @@ def album_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def album_month_matrix_null_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month grid as the SQL version computes it: the unknown year stays NULL."""
-    view = f"album_rows_{table_name(data_dir, 'v')}"
-    album_rows_of(spark, data_dir).createOrReplaceTempView(view)
-    return sql_versions.album_month_matrix_sql(spark, view)
+    return _sql_over_view(spark, data_dir, sql_versions.album_month_matrix_sql, album=True)
 
 
 def albums_per_month_in_zone(spark: SparkSession, data_dir: str, zone: str = "-04:00") -> DataFrame:
@@ -207,9 +206,7 @@ def popular_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_artist_genres_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL version: popularity 70 included, sorted only within partitions."""
-    view = f"tracks_{table_name(data_dir, 'v')}"
-    cleaned(spark, data_dir).createOrReplaceTempView(view)
-    return sql_versions.popular_artist_genres_sql(spark, view)
+    return _sql_over_view(spark, data_dir, sql_versions.popular_artist_genres_sql, album=False)
 
 
 def top_genre_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,9 +256,7 @@ def longest_title_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_raw_title_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL version: the cleaned title's length as is, sorted by year."""
-    view = f"tracks_{table_name(data_dir, 'v')}"
-    cleaned(spark, data_dir).createOrReplaceTempView(view)
-    return sql_versions.longest_title_per_year_sql(spark, view)
+    return _sql_over_view(spark, data_dir, sql_versions.longest_title_per_year_sql, album=False)
 
 
 def popular_tracks_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,9 +271,7 @@ def feature_means_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_means_per_year_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL version: plain double-precision means."""
-    view = f"tracks_{table_name(data_dir, 'v')}"
-    cleaned(spark, data_dir).createOrReplaceTempView(view)
-    return sql_versions.feature_means_per_year_sql(spark, view)
+    return _sql_over_view(spark, data_dir, sql_versions.feature_means_per_year_sql, album=False)
 
 
 def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -636,10 +629,18 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sql_over_view(spark: SparkSession, data_dir: str, query, album: bool) -> DataFrame:
+    """Run a SQL version over a temporary view of album rows or cleaned tracks.
+
+    The view gets a name of its own for this call and is dropped once the query is analysed
+    (the DataFrame keeps its resolved plan), so concurrent calls never see each other's views.
+    """
     source = album_rows_of(spark, data_dir) if album else cleaned(spark, data_dir)
-    view = f"{'album_rows' if album else 'tracks'}_{table_name(data_dir, 'v')}"
+    view = f"{'album_rows' if album else 'tracks'}_{uuid.uuid4().hex}"
     source.createOrReplaceTempView(view)
-    return query(spark, view)
+    try:
+        return query(spark, view)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def albums_per_year_sql(spark: SparkSession, data_dir: str) -> DataFrame:
