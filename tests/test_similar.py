@@ -71,3 +71,20 @@ def test_kd_boxes_cover_the_sample():
     _, boxes = kd_boxes(sample, 40)
     inside = [sum(bool(np.all(lo <= p) and np.all(p < hi)) for lo, hi in boxes) for p in sample]
     assert all(n == 1 for n in inside)
+
+
+def test_tree_descent_reaches_every_leaf_the_ball_meets():
+    from trackstats.operators.neighbours import _reached_leaves
+
+    rng = np.random.default_rng(2)
+    sample = rng.random((400, 7))
+    tree, boxes = kd_boxes(sample, 30)
+    coords, bound = rng.random((50, 7)), rng.random(50) * 0.3
+    reached = _reached_leaves(tree, coords, bound)
+    for row in range(50):
+        meets = set()
+        for leaf, (lower, upper) in enumerate(boxes):
+            gap = np.maximum(0.0, np.maximum(lower - coords[row], coords[row] - upper))
+            if np.sqrt((gap * gap).sum()) <= bound[row]:
+                meets.add(leaf)
+        assert meets <= set(reached[row])
