@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackstats.functions import genre_family
 from trackstats.operators import sort_bounded, top_one_per_group
 from trackstats.plans import (
     albums,
@@ -210,11 +211,28 @@ def popular_artist_genres_inclusive(spark: SparkSession, data_dir: str) -> DataF
 
 
 def top_genre_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top family per year from 1900, each stage stored as a catalog table."""
+    """Top family per year from 1900, each stage stored as a catalog table.
+
+    Stages: rows per (year, label) of known labels, those labels classified and summed per
+    (year, family), and the winner per year.
+    """
     tracks_table = _cleaned_table(spark, data_dir)
     known = tracks_table.where((F.col("year_of_release") >= 1900) & (F.col("genre_id") != "unknown"))
-    counts = _stored(spark, data_dir, "genre_family_counts_1900", genres.family_row_counts(known, ["year_of_release"]))
-    top = top_one_per_group(counts, ["year_of_release"], [F.col("count").desc(), F.col("final_genre")])
+    per_label = _stored(
+        spark,
+        data_dir,
+        "genre_label_counts_1900",
+        known.groupBy("year_of_release", "genre_id").agg(F.count(F.lit(1)).alias("rows")),
+    )
+    per_family = _stored(
+        spark,
+        data_dir,
+        "genre_family_counts_1900",
+        per_label.withColumn("final_genre", genre_family(F.col("genre_id")))
+        .groupBy("year_of_release", "final_genre")
+        .agg(F.sum("rows").alias("count")),
+    )
+    top = top_one_per_group(per_family, ["year_of_release"], [F.col("count").desc(), F.col("final_genre")])
     return _stored(spark, data_dir, "top_genre_per_year", top.select("year_of_release", "final_genre", "count"))
 
 
