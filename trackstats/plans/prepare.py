@@ -60,6 +60,11 @@ FROM ({CLEAN_TRACKS_SQL})
 """
 
 
+def clean_tracks_sql_over(source: str) -> str:
+    """The cleaned-tracks DuckDB statement over another relation with the export columns."""
+    return CLEAN_TRACKS_SQL.replace("FROM raw_tracks", f"FROM ({source})")
+
+
 def with_tracks(body: str) -> str:
     """Prefix a DuckDB statement with a ``tracks`` CTE of cleaned tracks."""
     return f"WITH tracks AS ({CLEAN_TRACKS_SQL})\n{body}"
