@@ -25,7 +25,9 @@ CHUNK_LINES = 1 << 16
 # One field of a record, matched after a comma put in front of the record so that no match is
 # empty: unquoted characters and quoted sections (a doubled quote is two adjacent sections); an
 # unterminated quoted section runs to the end of the record.
-FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+# The same field rule without possessive quantifiers, for engines that lack them.
+PLAIN_FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
 
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -232,7 +234,7 @@ WITH l AS (
     FROM r GROUP BY 1, 2
 ), f AS (
     SELECT file_id, line_no,
-           list_transform(regexp_extract_all(',' || record, '{FIELD_PATTERN}', 1),
+           list_transform(regexp_extract_all(',' || record, '{PLAIN_FIELD_PATTERN}', 1),
                lambda x: CASE WHEN x = '' THEN NULL
                          WHEN starts_with(x, '"') AND length(x) >= 2 AND suffix(x, '"')
                              THEN replace(x[2:length(x) - 1], '""', '"')
