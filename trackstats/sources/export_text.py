@@ -1,10 +1,10 @@
 """Parsing export files held as text lines: (file_id, line_no, text), one row per physical line.
 
 A record may span lines when a quoted field holds a line break, so whether a line starts a record
-depends on the quotes of every earlier line of its file. That is a prefix sum over the file, done
-in two levels so no task ever holds a whole file: quote counts are summed per chunk of lines, the
-chunk sums are prefixed per file (a table a chunk-length smaller than the lines), and each chunk is
-finished with a window over its own lines. Record starts are found the same way with a prefix max.
+depends on the quotes of every earlier line of its file. That is a prefix scan over the file, done
+in two levels so no task ever holds a whole file: each chunk of lines is scanned on its own for
+both ways it can be entered (outside or inside quotes), and a scan over the per-chunk summaries
+(a table a chunk-length smaller than the lines) decides how each chunk is entered.
 
 A line inside quotes continues the record above it. Outside quotes, a blank line or a repeat of the
 header is skipped and any other line starts a record. Fields split at commas outside quotes; in a
@@ -47,14 +47,14 @@ def _count_of(text: Column, char: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
 
-def _exclusive_prefix(df: DataFrame, partition: list[str], order: str, value: str, how: str) -> Column:
-    window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (F.sum if how == "sum" else F.max)(value).over(window)
-
-
 def record_lines(lines: DataFrame, schema: StructType = RAW_TRACKS_SCHEMA, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Lines that belong to records: file_id, record_line (first line of the record), line_no,
-    text (carriage return dropped) and commas, the commas of the line outside quotes."""
+    text (carriage return dropped) and commas, the commas of the line outside quotes.
+
+    One window over each chunk's own lines finds, for both ways the chunk can be entered (outside
+    or inside quotes), where its records start. A scan over the small chunk table then fixes how
+    each chunk is entered and the last record start before it, so the lines shuffle only once.
+    """
     header = header_line(schema)
     prepared = lines.select(
         "file_id",
@@ -63,32 +63,49 @@ def record_lines(lines: DataFrame, schema: StructType = RAW_TRACKS_SCHEMA, chunk
         F.floor(F.col("line_no") / chunk_lines).alias("chunk"),
     ).withColumn("quotes", _count_of(F.col("text"), '"'))
 
-    chunk_quotes = prepared.groupBy("file_id", "chunk").agg(F.sum("quotes").alias("chunk_quotes"))
-    offsets = chunk_quotes.select(
-        "file_id",
-        "chunk",
-        F.coalesce(_exclusive_prefix(chunk_quotes, ["file_id"], "chunk", "chunk_quotes", "sum"), F.lit(0)).alias(
-            "quotes_before_chunk"
-        ),
-    )
     in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-    before = F.col("quotes_before_chunk") + F.coalesce(
-        F.sum("quotes").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    odd_before = F.coalesce(F.sum("quotes").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1
+    filler = (F.col("text") == "") | (F.col("text") == header)
+    # A line starts a record when it is outside quotes and not filler. Entered outside quotes, a
+    # line is outside when an even number of quotes precede it in the chunk; entered inside, odd.
+    local = prepared.select(
+        "*",
+        odd_before.alias("odd_before"),
+        filler.alias("filler"),
+    ).select(
+        "*",
+        F.when(~F.col("odd_before") & ~F.col("filler"), F.col("line_no")).alias("start_if_outside"),
+        F.when(F.col("odd_before") & ~F.col("filler"), F.col("line_no")).alias("start_if_inside"),
+    ).select(
+        "*",
+        F.max("start_if_outside").over(so_far).alias("last_if_outside"),
+        F.max("start_if_inside").over(so_far).alias("last_if_inside"),
     )
-    located = prepared.join(offsets, ["file_id", "chunk"]).withColumn("inside", before % 2 == 1)
-    skipped = ~F.col("inside") & ((F.col("text") == "") | (F.col("text") == header))
-    located = located.where(~skipped).withColumn(
-        "start_line", F.when(~F.col("inside"), F.col("line_no"))
+
+    chunks = local.groupBy("file_id", "chunk").agg(
+        F.sum("quotes").alias("chunk_quotes"),
+        F.max("start_if_outside").alias("chunk_last_outside"),
+        F.max("start_if_inside").alias("chunk_last_inside"),
+    )
+    over_chunks = Window.partitionBy("file_id").orderBy("chunk")
+    before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    entered_inside = F.coalesce(F.sum("chunk_quotes").over(before), F.lit(0)) % 2 == 1
+    entries = chunks.withColumn("entered_inside", entered_inside).withColumn(
+        "chunk_last",
+        F.when(F.col("entered_inside"), F.col("chunk_last_inside")).otherwise(F.col("chunk_last_outside")),
+    )
+    entries = entries.select(
+        "file_id", "chunk", "entered_inside", F.max("chunk_last").over(before).alias("start_before_chunk")
     )
 
-    chunk_starts = located.groupBy("file_id", "chunk").agg(F.max("start_line").alias("chunk_start"))
-    start_offsets = chunk_starts.select(
-        "file_id",
-        "chunk",
-        _exclusive_prefix(chunk_starts, ["file_id"], "chunk", "chunk_start", "max").alias("start_before_chunk"),
+    located = local.join(entries, ["file_id", "chunk"]).withColumn(
+        "inside", F.col("entered_inside") != F.col("odd_before")
     )
+    located = located.where(F.col("inside") | ~F.col("filler"))
     record_line = F.coalesce(
-        F.max("start_line").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)), F.col("start_before_chunk")
+        F.when(F.col("entered_inside"), F.col("last_if_inside")).otherwise(F.col("last_if_outside")),
+        F.col("start_before_chunk"),
     )
     # Commas outside quotes: split at quotes; outside segments alternate, starting with the first
     # segment when the line starts outside quotes and with the second when it starts inside.
@@ -100,7 +117,7 @@ def record_lines(lines: DataFrame, schema: StructType = RAW_TRACKS_SCHEMA, chunk
         F.lit(0),
         lambda acc, x: acc + x,
     )
-    return located.join(start_offsets, ["file_id", "chunk"]).select(
+    return located.select(
         "file_id",
         record_line.cast("int").alias("record_line"),
         "line_no",
@@ -149,36 +166,25 @@ def parse_records(lines: DataFrame, schema: StructType = RAW_TRACKS_SCHEMA) -> D
     by_record = Window.partitionBy("file_id", "record_line")
     counted = per_line.withColumn("n_fields", F.sum("commas").over(by_record) + 1)
 
-    wrong = (
-        counted.where(F.col("n_fields") != width)
-        .select("file_id", F.col("record_line").alias("line_no"), "n_fields")
-        .distinct()
-        .select("file_id", "line_no", "n_fields", F.lit(None).cast("array<string>").alias("fields"))
+    # One aggregate per record (already grouped by the window's shuffle); only records with the
+    # right field count collect their lines, so an unterminated quote never gathers a whole file.
+    fits = F.col("n_fields") == width
+    grouped = counted.groupBy("file_id", "record_line").agg(
+        F.max("n_fields").alias("n_fields"),
+        F.array_sort(F.collect_list(F.when(fits, F.struct("line_no", "text")))).alias("parts"),
+    )
+    text = F.concat(F.lit(","), F.array_join(F.transform("parts", lambda p: p["text"]), "\n"))
+    fields = F.when(
+        F.col("n_fields") == width, F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), _field_value)
     )
-    right = (
-        counted.where(F.col("n_fields") == width)
-        .groupBy("file_id", "record_line")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
-        .select(
-            "file_id",
-            F.col("record_line").alias("line_no"),
-            F.lit(width).cast("bigint").alias("n_fields"),
-            F.regexp_extract_all(
-                F.concat(F.lit(","), F.array_join(F.transform("parts", lambda p: p["text"]), "\n")),
-                F.lit(FIELD_PATTERN),
-                1,
-            ).alias("raw_fields"),
-        )
-        # The fields come out of a one-element explode: a generator's output is a plain column to
-        # the optimizer, so the extraction runs once per record instead of once per reference.
-        .select(
-            "file_id",
-            "line_no",
-            "n_fields",
-            F.explode(F.array(F.transform("raw_fields", _field_value))).alias("fields"),
-        )
+    # The fields come out of a one-element explode: a generator's output is a plain column to
+    # the optimizer, so the extraction runs once per record instead of once per reference.
+    records = grouped.select(
+        "file_id",
+        F.col("record_line").alias("line_no"),
+        "n_fields",
+        F.explode(F.array(fields)).alias("fields"),
     )
-    records = wrong.unionByName(right)
 
     checks = []
     for i, f in enumerate(schema.fields):
