@@ -137,8 +137,9 @@ def explicit_share_per_year(tracks: DataFrame) -> DataFrame:
 
 
 def popularity_histogram_per_year(tracks: DataFrame, width: int = 10) -> DataFrame:
-    """Rows per year and popularity bucket (``popularity div width * width``)."""
-    bucket = (F.floor(F.col("popularity") / width) * width).cast("int")
+    """Rows per year and popularity bucket (``popularity div width * width``, truncating)."""
+    popularity = F.col("popularity")
+    bucket = (popularity - popularity % width).cast("int")
     return (
         tracks.where(F.col("popularity").isNotNull())
         .groupBy("year_of_release", bucket.alias("bucket"))
