@@ -106,3 +106,19 @@ def test_small_chunks_give_the_same_records(spark):
     wide = export_text.record_lines(lines).collect()
     narrow = export_text.record_lines(lines, chunk_lines=2).collect()
     assert sorted(map(tuple, wide)) == sorted(map(tuple, narrow))
+
+
+def test_inferred_export_schema(spark, data_root):
+    import os
+
+    from trackstats import jobs
+
+    df = jobs.infer_export_schema(spark, os.path.join(data_root, "sf0.01"))
+    types = dict(df.dtypes)
+    assert df.columns == RAW_TRACK_COLUMNS
+    assert types["id"] == "string" and types["track_name"] == "string"
+    assert types["release_date"] == "bigint" and types["acousticness"] == "double"
+    assert types["disc_number"] == "int"
+    # a column holding 'n/a' somewhere cannot be numeric
+    assert types["popularity"] == "string"
+    assert df.count() > 0

@@ -82,3 +82,20 @@ def test_hourly_update_stream_counts_late_rows_once(spark, data_root):
         reports.run_until_caught_up(reports.updates_per_export_hour_stream(stream, output, checkpoint))
     got = reports.hourly_totals(spark.read.parquet(output))
     assert same_rows(spark_rows(got), spark_rows(catalogue.updates_per_export_hour(updates)))
+
+
+def test_cleaning_stream_appends_each_row_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    raw = spark.read.schema(RAW_TRACKS_SCHEMA).parquet(os.path.join(data_dir, "raw_tracks.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    staging, landing = os.path.join(work, "staging"), os.path.join(work, "landing")
+    os.makedirs(landing)
+    parts = _deliveries(spark, raw, staging, "raw", "id", 3)
+    output, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for path in parts + [None]:
+        if path is not None:
+            _publish(spark, path + ".dir", landing, os.path.basename(path))
+        stream = read_table_stream(spark, landing, "raw-*.parquet", RAW_TRACKS_SCHEMA)
+        reports.run_until_caught_up(reports.clean_tracks_stream(stream, output, checkpoint))
+    got = reports.read_stream_output(spark, output)
+    assert same_rows(spark_rows(got), spark_rows(prepare.clean_tracks(raw)))
