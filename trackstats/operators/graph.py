@@ -1,16 +1,42 @@
 """Iterative graph algorithms over node and edge DataFrames.
 
-Each round is a few joins and aggregates over the whole graph; the round's result is checkpointed
-(a reliable checkpoint in the session's checkpoint folder) so lineage never grows with the number
-of rounds and a lost executor recomputes at most one round.
+Each round is a few joins and aggregates over the whole graph. Its result is written as a Parquet
+table in a folder this run creates under the session's checkpoint folder, and read back, so
+lineage never grows with the number of rounds and a lost executor recomputes at most one round.
+A round's table is deleted as soon as the next one is written, so a run leaves only its result.
 """
 
-from pyspark.sql import DataFrame
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.session import checkpoint_dir
 
 
+class RoundTables:
+    """Tables of one iterative run, kept under a folder created for the run."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.root = posixpath.join(checkpoint_dir(spark), f"rounds-{uuid.uuid4().hex}")
+        self.count = 0
+
+    def write(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+        """Write ``df`` as a new table of this run; returns it read back and its folder."""
+        self.count += 1
+        path = posixpath.join(self.root, f"{name}-{self.count:05d}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path), path
+
+    def remove(self, path: str) -> None:
+        """Delete a table this run wrote."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of each (src, dst) edge, without self-loops or repeats."""
     forward = edges.select("src", "dst")
@@ -24,9 +50,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Each round a node takes the smallest label among itself and its neighbours, then jumps to its
     label's label; rounds stop when no label changes.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = undirected(edges).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    rounds = RoundTables(nodes.sparkSession)
+    both, both_path = rounds.write(undirected(edges), "edges")
+    labels, labels_path = rounds.write(nodes.select("node", F.col("node").alias("label")), "labels")
     for _ in range(max_rounds):
         neighbour_labels = labels.select(F.col("node").alias("dst"), F.col("label").alias("offered"))
         offered = both.join(neighbour_labels, "dst").groupBy(F.col("src").alias("node")).agg(
@@ -36,15 +62,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "node", F.least("label", F.coalesce("offered", "label")).alias("label")
         )
         targets = smallest.select(F.col("node").alias("label"), F.col("label").alias("target_label"))
-        jumped = (
-            smallest.join(targets, "label", "left")
-            .select("node", F.least("label", F.coalesce("target_label", "label")).alias("label"))
-            .checkpoint()
+        jumped, jumped_path = rounds.write(
+            smallest.join(targets, "label", "left").select(
+                "node", F.least("label", F.coalesce("target_label", "label")).alias("label")
+            ),
+            "labels",
         )
         changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
+        rounds.remove(labels_path)
+        labels, labels_path = jumped, jumped_path
         if changed == 0:
             break
+    rounds.remove(both_path)
     return labels.withColumnRenamed("label", "component")
 
 
@@ -61,21 +90,21 @@ def random_walk_scores(
     score held by nodes without neighbours; scores sum to 1. Rounds start from scores
     proportional to degree + 1 (close to the answer on undirected graphs) and stop when no score
     moves by more than ``tolerance`` relative to itself; the remaining error is then below
-    ``tolerance * damping / (1 - damping)`` relative. Each round is checkpointed (a round reads
-    the previous scores twice, so without a cut the plan would double every round) and runs one
-    action, which also yields the next round's dangling score.
+    ``tolerance * damping / (1 - damping)`` relative. Each round is written as a table (a round
+    reads the previous scores twice, so without a cut the plan would double every round) and runs
+    one action, which also yields the next round's dangling score.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    both = undirected(edges).checkpoint()
+    rounds = RoundTables(nodes.sparkSession)
+    both, both_path = rounds.write(undirected(edges), "edges")
     degrees = both.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     graph = nodes.join(degrees.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce("degree", F.lit(0)).alias("degree")
-    ).checkpoint()
+    )
     totals = graph.agg(F.count(F.lit(1)), F.sum(F.col("degree") + 1), F.count_if(F.col("degree") == 0)).first()
     n, weight, isolated = totals[0], totals[1], totals[2]
-    scores = graph.select("node", "degree", ((F.col("degree") + 1) / F.lit(float(weight))).alias("score"))
-    scores = scores.checkpoint()
+    scores, scores_path = rounds.write(
+        graph.select("node", "degree", ((F.col("degree") + 1) / F.lit(float(weight))).alias("score")), "scores"
+    )
     dangling = float(isolated) / float(weight)
     for _ in range(max_rounds):
         shares = both.join(
@@ -85,19 +114,23 @@ def random_walk_scores(
             "src",
         ).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("incoming"))
         teleport = (1 - damping) / n + damping * dangling / n
-        updated = scores.join(shares, "node", "left").select(
-            "node",
-            "degree",
-            (F.lit(teleport) + damping * F.coalesce("incoming", F.lit(0.0))).alias("score"),
-            F.col("score").alias("_previous"),
+        updated, updated_path = rounds.write(
+            scores.join(shares, "node", "left").select(
+                "node",
+                "degree",
+                (F.lit(teleport) + damping * F.coalesce("incoming", F.lit(0.0))).alias("score"),
+                F.col("score").alias("_previous"),
+            ),
+            "scores",
         )
-        updated = updated.checkpoint()
+        rounds.remove(scores_path)
         summary = updated.agg(
             F.max(F.abs(F.col("score") - F.col("_previous")) / F.col("score")),
             F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("score"))), F.lit(0.0)),
         ).first()
-        scores = updated.drop("_previous")
+        scores, scores_path = updated.drop("_previous"), updated_path
         dangling = summary[1]
         if summary[0] is not None and summary[0] <= tolerance:
             break
+    rounds.remove(both_path)
     return scores.select("node", "score")
