@@ -38,7 +38,7 @@ from trackstats.schemas import (
     RAW_TRACKS_SCHEMA,
     TRACK_UPDATES_SCHEMA,
 )
-from trackstats.session import checkpoint_dir, job_path, table_name
+from trackstats.session import job_path, table_name
 from trackstats.sources import export_text, files
 from trackstats.streaming import catalogue as streaming_catalogue
 from trackstats.streaming import reports as streaming_reports
@@ -403,13 +403,15 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(posixpath.join(data_dir, "export_lines.parquet"))
 
 
-def _export_records(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
-    """Parsed export records; with ``reuse`` they are checkpointed once for several outputs."""
+def _export_records(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+    """Parsed export records; for a named ``job`` they are written once to that job's records
+    folder (replacing its previous run) and read back, so its outputs share one parse."""
     records = export_text.parse_records(read_export_lines(spark, data_dir), RAW_TRACKS_SCHEMA)
-    if reuse:
-        checkpoint_dir(spark)
-        records = records.checkpoint()
-    return records
+    if job is None:
+        return records
+    path = job_path(spark, data_dir, "export_records", job)
+    records.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _quarantine(spark: SparkSession, data_dir: str, records: DataFrame) -> None:
@@ -419,7 +421,7 @@ def _quarantine(spark: SparkSession, data_dir: str, records: DataFrame) -> None:
 
 def parse_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed 31-column rows of the good export records; bad records go to the quarantine folder."""
-    records = _export_records(spark, data_dir, reuse=True)
+    records = _export_records(spark, data_dir, "parse_track_export")
     _quarantine(spark, data_dir, records)
     return export_text.typed_rows(records, RAW_TRACKS_SCHEMA)
 
@@ -430,7 +432,7 @@ def export_record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files end to end: parse, quarantine bad records, clean, write the cleaned rows."""
-    records = _export_records(spark, data_dir, reuse=True)
+    records = _export_records(spark, data_dir, "clean_track_export")
     _quarantine(spark, data_dir, records)
     rows = export_text.typed_rows(records, RAW_TRACKS_SCHEMA).select(*RAW_TRACK_COLUMNS)
     path = job_path(spark, data_dir, "clean_track_export")

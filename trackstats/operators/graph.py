@@ -6,35 +6,10 @@ lineage never grows with the number of rounds and a lost executor recomputes at
 A round's table is deleted as soon as the next one is written, so a run leaves only its result.
 """
 
-import posixpath
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackstats.session import checkpoint_dir
-
-
-class RoundTables:
-    """Tables of one iterative run, kept under a folder created for the run."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
-        self.root = posixpath.join(checkpoint_dir(spark), f"rounds-{uuid.uuid4().hex}")
-        self.count = 0
-
-    def write(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
-        """Write ``df`` as a new table of this run; returns it read back and its folder."""
-        self.count += 1
-        path = posixpath.join(self.root, f"{name}-{self.count:05d}")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path), path
-
-    def remove(self, path: str) -> None:
-        """Delete a table this run wrote."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+from trackstats.sources.scratch import RunTables
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -50,7 +25,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Each round a node takes the smallest label among itself and its neighbours, then jumps to its
     label's label; rounds stop when no label changes.
     """
-    rounds = RoundTables(nodes.sparkSession)
+    rounds = RunTables(nodes.sparkSession, "rounds")
     both, both_path = rounds.write(undirected(edges), "edges")
     labels, labels_path = rounds.write(nodes.select("node", F.col("node").alias("label")), "labels")
     for _ in range(max_rounds):
@@ -94,7 +69,7 @@ def random_walk_scores(
     reads the previous scores twice, so without a cut the plan would double every round) and runs
     one action, which also yields the next round's dangling score.
     """
-    rounds = RoundTables(nodes.sparkSession)
+    rounds = RunTables(nodes.sparkSession, "rounds")
     both, both_path = rounds.write(undirected(edges), "edges")
     degrees = both.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     graph = nodes.join(degrees.withColumnRenamed("src", "node"), "node", "left").select(

@@ -8,7 +8,8 @@ snapshot can arrive over several batches), an older one is ignored, and exact re
 So late, reordered and redelivered rows end where a batch merge of everything would put them.
 
 The table is partitioned by a hash bucket of the id. A micro-batch reads only the buckets its ids
-fall in, merges them, checkpoints the result (so the write never reads its own target) and
+fall in, merges them, stages the result in a table of its own (so the write never reads its
+own target; the staging table is deleted afterwards) and
 replaces just those bucket folders with Spark's dynamic partition overwrite. The merge is
 idempotent, so a batch replayed after a stop, even one whose earlier attempt replaced some of
 its buckets, ends in the same table.
@@ -23,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackstats.plans.catalogue import instant, latest_snapshots
 from trackstats.schemas import RAW_TRACK_COLUMNS
-from trackstats.session import checkpoint_dir
 from trackstats.sources.files import path_exists
+from trackstats.sources.scratch import RunTables
 
 _STATE = RAW_TRACK_COLUMNS + ["_exported_at", "_deleted"]
 
@@ -107,16 +108,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, buckets: int =
     touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
     if not touched:
         return
-    checkpoint_dir(spark)
     current = read_state(spark, root).where(F.col("_bucket").isin(touched))
     merged = merge_snapshots(current.drop("_bucket"), keyed.drop("_bucket"))
-    replaced = merged.withColumn("_bucket", bucket_of(F.col("id"), buckets)).checkpoint()
-    (
-        replaced.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(root)
-    )
+    staging = RunTables(spark, "catalogue-merge")
+    try:
+        replaced, _ = staging.write(merged.withColumn("_bucket", bucket_of(F.col("id"), buckets)), "buckets")
+        (
+            replaced.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(root)
+        )
+    finally:
+        staging.close()
 
 
 def apply_updates_stream(

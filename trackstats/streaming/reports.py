@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from trackstats.plans import prepare, tracks
 from trackstats.plans.catalogue import utc_day
 from trackstats.schemas import CLEAN_TRACKS_SCHEMA
-from trackstats.session import checkpoint_dir
 from trackstats.sources.files import path_exists
+from trackstats.sources.scratch import RunTables
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -79,7 +79,8 @@ def updates_per_export_hour_stream(update_stream: DataFrame, output: str, checkp
 
     The aggregate runs in update mode, so a micro-batch emits only the (hour, track) totals it
     changed; they replace their old values in a table partitioned by export day, and only the
-    days a batch touches are rewritten (dynamic partition overwrite after a checkpoint). A replayed
+    days a batch touches are rewritten (dynamic partition overwrite from a staging table that is
+    deleted afterwards). A replayed
     batch carries the same totals, so it rewrites the same values.
     """
     per_track = update_stream.groupBy(F.window("exported_at", "1 hour").alias("w"), "id").agg(
@@ -99,14 +100,17 @@ def updates_per_export_hour_stream(update_stream: DataFrame, output: str, checkp
             merged = kept.unionByName(changed)
         else:
             merged = changed
-        checkpoint_dir(spark)
-        (
-            merged.checkpoint()
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("export_day")
-            .parquet(output)
-        )
+        staging = RunTables(spark, "hourly-merge")
+        try:
+            staged, _ = staging.write(merged, "days")
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("export_day")
+                .parquet(output)
+            )
+        finally:
+            staging.close()
 
     return (
         per_track.writeStream.outputMode("update")
