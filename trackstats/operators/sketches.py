@@ -28,29 +28,29 @@ def misra_gries_counts(values: DataFrame, column: str, capacity: int) -> DataFra
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        counts = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
-            col = batch[column].dropna()
-            total += len(col)
-            for value, n in col.value_counts().items():
-                counts[value] = counts.get(value, 0) + int(n)
+            values = batch[column].dropna()
+            total += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
             if len(counts) > 2 * capacity:
                 counts = _shrink(counts, capacity)
         counts = _shrink(counts, capacity)
-        kept = pd.DataFrame({"value": list(counts), "count": list(counts.values()), "total": 0})
+        kept = pd.DataFrame({"value": counts.index.astype(object), "count": counts.to_numpy(), "total": 0})
         task = pd.DataFrame({"value": [None], "count": [0], "total": [total]})
         yield pd.concat([kept, task], ignore_index=True)
 
     return values.select(column).mapInPandas(summarize, "value string, count long, total long")
 
 
-def _shrink(counts: dict, capacity: int) -> dict:
+def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
     """Keep at most ``capacity`` counters, subtracting the (capacity+1)-th largest from all."""
     if len(counts) <= capacity:
         return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {v: n - cut for v, n in counts.items() if n - cut > 0}
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
 
 
 def heavy_hitters(values: DataFrame, column: str, rank: int, error: float, limit: int) -> DataFrame:
