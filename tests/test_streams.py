@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows, spark_rows
-from trackstats.plans import albums, catalogue, prepare
+from trackstats.plans import albums, catalogue, prepare, tracks
 from trackstats.schemas import RAW_TRACKS_SCHEMA, TRACK_UPDATES_SCHEMA
 from trackstats.streaming import catalogue as streaming_catalogue
 from trackstats.streaming import reports
@@ -99,3 +99,19 @@ def test_cleaning_stream_appends_each_row_once(spark, data_root):
         reports.run_until_caught_up(reports.clean_tracks_stream(stream, output, checkpoint))
     got = reports.read_stream_output(spark, output)
     assert same_rows(spark_rows(got), spark_rows(prepare.clean_tracks(raw)))
+
+
+def test_word_count_stream_merges_changed_words(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    raw = spark.read.schema(RAW_TRACKS_SCHEMA).parquet(os.path.join(data_dir, "raw_tracks.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    staging, landing = os.path.join(work, "staging"), os.path.join(work, "landing")
+    os.makedirs(landing)
+    parts = _deliveries(spark, raw, staging, "raw", "id", 3)
+    output, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for path in parts:
+        _publish(spark, path + ".dir", landing, os.path.basename(path))
+        stream = read_table_stream(spark, landing, "raw-*.parquet", RAW_TRACKS_SCHEMA)
+        reports.run_until_caught_up(reports.title_word_counts_stream(stream, output, checkpoint))
+    got = reports.read_partitioned_output(spark, output)
+    assert same_rows(spark_rows(got), spark_rows(tracks.title_word_counts(prepare.clean_tracks(raw))))

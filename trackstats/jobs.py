@@ -537,7 +537,11 @@ def albums_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _aggregate_stream(spark, data_dir, "title_word_counts", streaming_reports.title_word_counts_stream)
+    output, checkpoint = _stream_paths(spark, data_dir, "title_word_totals")
+    streaming_reports.run_until_caught_up(
+        streaming_reports.title_word_counts_stream(_raw_stream(spark, data_dir), output, checkpoint)
+    )
+    return streaming_reports.read_partitioned_output(spark, output)
 
 
 def popular_tracks_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,7 +552,7 @@ def popular_tracks_per_year_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def updates_per_export_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tracks and deletes per export hour, kept exact while updates stream in."""
-    output, checkpoint = _stream_paths(spark, data_dir, "hour_track_totals")
+    output, checkpoint = _stream_paths(spark, data_dir, "hour_track_counts")
     streaming_reports.run_until_caught_up(
         streaming_reports.updates_per_export_hour_stream(_update_stream(spark, data_dir), output, checkpoint)
     )
