@@ -19,37 +19,65 @@ def undirected(edges: DataFrame) -> DataFrame:
     return forward.unionByName(backward).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node, itself included.
 
-    Each round a node takes the smallest label among itself and its neighbours, then jumps to its
-    label's label; rounds stop when no label changes.
+    Alternates two steps until the edges stop changing. The large step links every node's larger
+    neighbours to the smallest node it sees; the small step does the same for the node itself and
+    its smaller neighbours. Paths fold in half, so a chain of n nodes needs about log n rounds, and
+    what remains is one star per component around its smallest node. Edges with a NULL end link
+    nothing. A node's edges are only ever joined to its one minimum, a join that adaptive execution
+    can split, so a node with very many neighbours does not end in one task.
     """
-    rounds = RunTables(nodes.sparkSession, "rounds")
-    both, both_path = rounds.write(undirected(edges), "edges")
-    labels, labels_path = rounds.write(nodes.select("node", F.col("node").alias("label")), "labels")
-    for _ in range(max_rounds):
-        neighbour_labels = labels.select(F.col("node").alias("dst"), F.col("label").alias("offered"))
-        offered = both.join(neighbour_labels, "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("offered").alias("offered")
-        )
-        smallest = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offered", "label")).alias("label")
-        )
-        targets = smallest.select(F.col("node").alias("label"), F.col("label").alias("target_label"))
-        jumped, jumped_path = rounds.write(
-            smallest.join(targets, "label", "left").select(
-                "node", F.least("label", F.coalesce("target_label", "label")).alias("label")
-            ),
-            "labels",
-        )
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        rounds.remove(labels_path)
-        labels, labels_path = jumped, jumped_path
-        if changed == 0:
+    rounds = RunTables(nodes.sparkSession, "components")
+    links, path = rounds.write(
+        edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+        .distinct(),
+        "links",
+    )
+    state = _checksum(links)
+    while state[0]:
+        folded, folded_path = rounds.write(_small_step(_large_step(links)), "links")
+        rounds.remove(path)
+        links, path = folded, folded_path
+        previous, state = state, _checksum(links)
+        if state == previous:
             break
-    rounds.remove(both_path)
-    return labels.withColumnRenamed("label", "component")
+    return nodes.join(links.withColumnRenamed("high", "node"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component")
+    )
+
+
+def _large_step(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among it and its neighbours."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    smallest = both.groupBy("node").agg(F.min("other").alias("least_other"))
+    return (
+        both.where(F.col("other") > F.col("node"))
+        .join(smallest, "node")
+        .select(F.col("other").alias("high"), F.least("node", "least_other").alias("low"))
+        .distinct()
+    )
+
+
+def _small_step(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("least_low"))
+    moved = links.join(smallest, "high").where(F.col("low") != F.col("least_low"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("least_low").alias("low"))
+        .unionByName(smallest.withColumnRenamed("least_low", "low"))
+        .distinct()
+    )
+
+
+def _checksum(links: DataFrame) -> tuple:
+    """Row count and an order-free digest of the links; equal digests mean nothing moved."""
+    digest = F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), digest).first())
 
 
 def random_walk_scores(
