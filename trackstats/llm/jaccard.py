@@ -7,8 +7,9 @@ join looks them up by:
 * small sets (light) post every subset left after removing the elements two similar sets may
   differ in; similar sets have such a subset in common;
 * larger sets (heavy) post their rarest elements, so few that a similar set must hold one of
-  them, and are found by scanning the list of every posted element. Shingles repeated all over the
-  corpus are counted first and come last in that order, so lists stay short.
+  them, and are found by scanning the list of every posted element. Shingles of frequent words come
+  late in that order and shingles repeated all over the corpus last, so lists stay short. Where two
+  sets first meet tells how many elements they cannot share, which settles most pairs.
 
 The size where light ends and heavy begins is the one with the least rows to read, counted over
 all small sets. Every candidate pair is then checked on whole sets.
@@ -21,63 +22,98 @@ missed.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.llm.words import Words, mix, shingles, spaced_words, text_chunks
 from trackstats.operators.graph import connected_components
 from trackstats.sources.scratch import RunTables
 
-COMMON_SHINGLES = 500_000
+COMMON_ROWS = 500_000
 PIVOTS = 16
 SMALL_JOIN_ROWS = 1_000_000
 
 
-def _distinct_shingles(column: pa.Array, size: int, words: Words) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """(first row, sorted distinct shingles of each row) for runs of rows."""
-    for first, end, data, offsets in text_chunks(column):
+def _word_rows(column: pa.Array, words: Words) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """(first row, word hashes of each row) for runs of rows."""
+    for first, _, data, offsets in text_chunks(column):
         hashes, bounds, _, _ = words(data, offsets)
-        yield first, [np.unique(shingles(hashes[a:b], size)) for a, b in zip(bounds, bounds[1:])]
+        yield first, [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 def _locally_repeated(size: int):
-    """Count shingles that several texts of one chunk share."""
+    """Count the words of a chunk, and its shingles that several texts share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
         for batch in batches:
-            for _, sets in _distinct_shingles(batch.column("text"), size, words):
-                found, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts > 2
-                yield pa.record_batch(
-                    {"shingle": found[often].view(np.int64), "texts": counts[often].astype(np.int64)}
-                )
+            for _, rows in _word_rows(batch.column("text"), words):
+                for is_word, values in ((True, rows), (False, [np.unique(shingles(x, size)) for x in rows])):
+                    found, counts = np.unique(np.concatenate(values), return_counts=True)
+                    often = counts > 2
+                    yield pa.record_batch(
+                        {
+                            "is_word": np.full(often.sum(), is_word),
+                            "hash": found[often].view(np.int64),
+                            "times": counts[often].astype(np.int64),
+                        }
+                    )
 
     return run
 
 
-def common_shingles(texts: DataFrame, size: int, scratch: RunTables) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of widely shared shingles and their approximate number of texts.
+class Rarity:
+    """Orders shingles from rare to common; any two sets order the elements they share alike."""
+
+    def __init__(self, counted) -> None:
+        def table(rows) -> tuple[np.ndarray, np.ndarray]:
+            keys, times = rows["hash"].to_numpy(np.int64).view(np.uint64), rows["times"].to_numpy(float)
+            order = np.argsort(keys)
+            return keys[order], np.log(times[order])
+
+        self.words = table(counted[counted["is_word"]])
+        self.shingles = table(counted[~counted["is_word"]])
+
+    @staticmethod
+    def _find(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+        keys, values = table
+        if not len(keys):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        return np.where(keys[at] == hashes, values[at], 0.0)
 
-    Only the order in which sets post elements depends on them, never the result. At most
-    ``COMMON_SHINGLES`` are kept: a total of n repeats holds at most n / t shingles of t or more.
+    def order(self, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """(distinct shingles of a text in the order of their hashes, their ranks by rarity)."""
+        elements, firsts = np.unique(shingles(words, size), return_index=True)
+        single = self._find(self.words, words)
+        span = min(size, len(words))
+        expected = sum(single[firsts + k] for k in range(span))
+        repeated = self._find(self.shingles, elements)
+        return elements, np.argsort(np.where(repeated > 0, 1000 + repeated, expected), kind="stable")
+
+
+def count_common(texts: DataFrame, size: int, scratch: RunTables) -> Rarity:
+    """Frequent words and widely shared shingles with their approximate counts.
+
+    Only the order in which sets post elements depends on them, never the result. At most about
+    twice ``COMMON_ROWS`` are kept: a total of n repeats holds at most n / t values of t or more.
     """
     counted, path = scratch.write(
-        texts.mapInArrow(_locally_repeated(size), "shingle long, texts long")
-        .groupBy("shingle")
-        .agg(F.sum("texts").alias("texts"))
-        .where(F.col("texts") >= 16),
+        texts.mapInArrow(_locally_repeated(size), "is_word boolean, hash long, times long")
+        .groupBy("is_word", "hash")
+        .agg(F.sum("times").alias("times"))
+        .where(F.col("times") >= 16),
         "common",
     )
-    total = counted.agg(F.sum("texts")).first()[0] or 0
-    kept = counted.where(F.col("texts") >= max(16, -(-total // COMMON_SHINGLES))).toPandas()
+    totals = counted.groupBy("is_word").agg(F.sum("times").alias("total"))
+    kept = counted.join(F.broadcast(totals), "is_word").where(F.col("times") * COMMON_ROWS >= F.col("total"))
+    rarity = Rarity(kept.select("is_word", "hash", "times").toPandas())
     scratch.remove(path)
-    keys = kept["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], kept["texts"].to_numpy(np.int64)[order]
+    return rarity
 
 
 def _may_miss(n: int, similarity: Fraction) -> int:
@@ -90,33 +126,22 @@ def _posted_sets(size: int, similarity: Fraction, common):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
-        keys, counts = common.value
         for batch in batches:
-            for first, sets in _distinct_shingles(batch.column("text"), size, words):
-                digests, rare, subsets = [], [], []
-                for elements in sets:
-                    n = len(elements)
+            for first, rows in _word_rows(batch.column("text"), words):
+                sizes, digests, rare, subsets = [], [], [], []
+                for row in rows:
+                    elements, order = common.value.order(row, size) if len(row) else (row, row)
                     spread = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
                     digest = spread.sum(dtype=np.uint64)
+                    missing = _may_miss(len(elements), similarity)
+                    sizes.append(len(elements))
                     digests.append(digest)
-                    missing = _may_miss(n, similarity)
-                    if not missing:
-                        rare.append(None)
-                        subsets.append(None)
-                        continue
-                    rank = np.zeros(n, np.int64)
-                    if len(keys):
-                        at = np.minimum(np.searchsorted(keys, elements), len(keys) - 1)
-                        rank = np.where(keys[at] == elements, counts[at], 0)
-                    order = np.argsort(rank, kind="stable")[: missing + 1]
-                    rare.append(elements[order].view(np.int64))
-                    subsets.append(
-                        mix(np.append(digest - spread, digest)).view(np.int64) if missing == 1 else None
-                    )
+                    rare.append(elements[order[: missing + 1]].view(np.int64) if missing else None)
+                    subsets.append(mix(np.append(digest - spread, digest)).view(np.int64) if missing == 1 else None)
                 yield pa.record_batch(
                     {
-                        "doc_id": batch.column("doc_id")[first : first + len(sets)],
-                        "n": pa.array([len(x) for x in sets], pa.int64()),
+                        "doc_id": batch.column("doc_id")[first : first + len(rows)],
+                        "n": pa.array(sizes, pa.int64()),
                         "digest": mix(np.array(digests, np.uint64)).view(np.int64),
                         "rare": pa.array(rare, pa.list_(pa.int64())),
                         "subsets": pa.array(subsets, pa.list_(pa.int64())),
@@ -132,11 +157,12 @@ def _whole_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
         for batch in batches:
-            for first, sets in _distinct_shingles(batch.column("text"), size, words):
+            for first, rows in _word_rows(batch.column("text"), words):
+                sets = [np.unique(shingles(x, size)).view(np.int64) for x in rows]
                 yield pa.record_batch(
                     {
-                        "digest": batch.column("digest")[first : first + len(sets)],
-                        "elements": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                        "digest": batch.column("digest")[first : first + len(rows)],
+                        "elements": pa.array(sets, pa.list_(pa.int64())),
                     }
                 )
 
@@ -163,39 +189,68 @@ def _light_limit(sets: DataFrame) -> int:
     return limit
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The (a, b) pairs whose whole sets reach the similarity."""
-    left = sets.select(F.col("digest").alias("a"), F.col("elements").alias("a_elements"))
-    right = sets.select(F.col("digest").alias("b"), F.col("elements").alias("b_elements"))
-    shared = F.size(F.array_intersect("a_elements", "b_elements"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", F.size("a_elements").alias("a_n"), F.size("b_elements").alias("b_n"), shared.alias("both"))
-        .where(
-            F.col("both") * similarity.denominator
-            >= (F.col("a_n") + F.col("b_n") - F.col("both")) * similarity.numerator
-        )
-        .select("a", "b")
-    )
+def _reaches(shared: Column, a_n: Column, b_n: Column, similarity: Fraction) -> Column:
+    return shared * similarity.denominator >= (a_n + b_n - shared) * similarity.numerator
+
 
+def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
+    """(a, b), a < b, that share a list, may reach the similarity, and one of which is ``leading``.
 
-def _pairs(left: DataFrame, right: DataFrame, similarity: Fraction) -> DataFrame:
-    """Distinct (a, b), a < b, of members on one list whose sizes allow the similarity."""
-    a, b = left.alias("l"), right.alias("r")
+    All sets post in one order, so whatever two sets post before the first element they share is
+    missing from the other set. A similar pair therefore meets on a list where both stand early, and
+    only such meetings count.
+    """
+    left, right = lists.where("leading").alias("l"), lists.alias("r")
     small, large = F.least("l.n", "r.n"), F.greatest("l.n", "r.n")
+    over, under = similarity.denominator, similarity.numerator
     return (
-        a.join(
-            b,
+        left.join(
+            right,
             (F.col("l.post") == F.col("r.post"))
             & (F.col("l.digest") != F.col("r.digest"))
-            & (small * similarity.denominator >= large * similarity.numerator),
+            & ((F.col("l.digest") < F.col("r.digest")) | ~F.col("r.leading"))
+            & (small * over >= large * under)
+            & ((F.col("l.at") + F.col("r.at")) * (over + under) <= (F.col("l.n") + F.col("r.n")) * (over - under)),
         )
         .select(F.least("l.digest", "r.digest").alias("a"), F.greatest("l.digest", "r.digest").alias("b"))
         .distinct()
     )
 
 
+def _similar(
+    pairs: DataFrame, texts: DataFrame, firsts: DataFrame, size: int, similarity: Fraction, scratch: RunTables
+) -> DataFrame:
+    """The (a, b) pairs whose whole sets reach the similarity, as a written table."""
+    pairs, pairs_path = scratch.write(pairs, "pairs")
+    wanted, wanted_path = scratch.write(
+        pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(firsts, "digest")
+        .select("digest", F.col("first_id").alias("doc_id")),
+        "wanted",
+    )
+    chosen = F.broadcast(wanted) if wanted.count() <= SMALL_JOIN_ROWS else wanted
+    sets, sets_path = scratch.write(
+        texts.join(chosen, "doc_id").select("digest", "text")
+        .mapInArrow(_whole_sets(size), "digest long, elements array<long>"),
+        "elements",
+    )
+    left = sets.select(F.col("digest").alias("a"), F.col("elements").alias("a_elements"))
+    right = sets.select(F.col("digest").alias("b"), F.col("elements").alias("b_elements"))
+    links, _ = scratch.write(
+        pairs.join(left, "a")
+        .join(right, "b")
+        .select(
+            "a", "b", F.size("a_elements").alias("a_n"), F.size("b_elements").alias("b_n"),
+            F.size(F.array_intersect("a_elements", "b_elements")).alias("shared"),
+        )
+        .where(_reaches(F.col("shared"), F.col("a_n"), F.col("b_n"), similarity))
+        .select("a", "b").distinct(),
+        "links",
+    )
+    for path in (pairs_path, wanted_path, sets_path):
+        scratch.remove(path)
+    return links
+
+
 def _labels(links: DataFrame) -> DataFrame:
     """(digest, label) of every linked set."""
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -218,7 +273,7 @@ def similar_text_groups(
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     scratch = RunTables(spark, "jaccard")
-    common = spark.sparkContext.broadcast(common_shingles(texts.select("text"), shingle_words, scratch))
+    common = spark.sparkContext.broadcast(count_common(texts.select("text"), shingle_words, scratch))
     sets, _ = scratch.write(
         texts.mapInArrow(
             _posted_sets(shingle_words, similarity, common),
@@ -228,56 +283,46 @@ def similar_text_groups(
     )
 
     limit = _light_limit(sets)
-    light_posts = sets.where(F.col("n") <= limit).select(F.explode("subsets").alias("post"), "digest", "n")
+    light_posts = sets.where(F.col("n") <= limit).select(
+        F.explode("subsets").alias("post"), F.lit(0).alias("at"), "digest", "n"
+    )
     meets_heavy = F.col("n") * similarity.denominator >= (limit + 1) * similarity.numerator
-    heavy_posts = sets.where(meets_heavy).select(F.explode("rare").alias("post"), "digest", "n")
-    posts = light_posts.unionByName(heavy_posts)
+    heavy_posts = sets.where(meets_heavy).select(F.posexplode("rare").alias("at", "post"), "digest", "n")
+    posts = light_posts.unionByName(heavy_posts.select("post", "at", "digest", "n"))
     shared = (
         posts.groupBy("post")
         .agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
         .where(F.col("least") != F.col("most"))
         .select("post")
     )
-    members, _ = scratch.write(posts.join(shared, "post").distinct(), "members")
-
+    members, members_path = scratch.write(posts.join(shared, "post").distinct(), "members")
+    lengths = members.groupBy("post").agg(F.count(F.lit(1)).alias("length"))
+    long_lists = members.join(lengths.where(F.col("length") > PIVOTS), "post")
     firsts = sets.where(F.col("n") > 0).groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    wanted, _ = scratch.write(
-        members.select("digest").distinct().join(firsts, "digest").select("digest", F.col("first_id").alias("doc_id")),
-        "wanted",
-    )
-    chosen = F.broadcast(wanted) if wanted.count() <= SMALL_JOIN_ROWS else wanted
-    elements, _ = scratch.write(
-        texts.dropna(subset=["doc_id"]).join(chosen, "doc_id").select("digest", "text")
-        .mapInArrow(_whole_sets(shingle_words), "digest long, elements array<long>")
-        .dropDuplicates(["digest"]),
-        "elements",
-    )
 
-    lengths = members.groupBy("post").agg(F.count(F.lit(1)).alias("length"))
-    pivots = members.join(lengths, "post").where(
-        F.pmod(F.xxhash64("digest"), F.ceil(F.col("length") / PIVOTS)) == 0
-    )
-    links, _ = scratch.write(_similar(_pairs(pivots, members, similarity), elements, similarity), "links")
-    labels, _ = scratch.write(_labels(links), "labels")
+    is_pivot = F.pmod(F.xxhash64("digest"), F.ceil(F.col("length") / PIVOTS)) == 0
+    pivoted = members.join(lengths, "post").withColumn("leading", is_pivot)
+    check = partial(_similar, texts=texts, firsts=firsts, size=shingle_words, similarity=similarity, scratch=scratch)
+    links = check(_pairs(pivoted, similarity))
+    labels, labels_path = scratch.write(_labels(links), "labels")
 
-    long_lists = members.join(lengths.where(F.col("length") > PIVOTS), "post")
     labelled = long_lists.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
     main = (
         labelled.groupBy("post", "label").count()
         .groupBy("post").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     )
-    apart = labelled.join(main, "post").where(F.col("label") != F.col("main"))
-    more = _similar(_pairs(apart, long_lists, similarity), elements, similarity)
-    all_links, _ = scratch.write(links.unionByName(more).distinct(), "links")
-    groups = _labels(all_links).join(firsts, "digest")
+    apart = labelled.join(main, "post").withColumn("leading", F.col("label") != F.col("main"))
+    more = check(_pairs(apart, similarity).join(links, ["a", "b"], "left_anti"))
+    groups, _ = scratch.write(_labels(links.unionByName(more)).join(firsts, "digest"), "groups")
+    for path in (members_path, labels_path):
+        scratch.remove(path)
     smallest = groups.groupBy("label").agg(F.min("first_id").alias("group_id"))
     linked = groups.join(smallest, "label").select("digest", "group_id")
-    ids, _ = scratch.write(
-        firsts.join(linked, "digest", "left").select("digest", F.coalesce("group_id", "first_id").alias("group_id")),
-        "groups",
+    ids = firsts.join(linked, "digest", "left").select(
+        "digest", F.coalesce("group_id", "first_id").alias("group_id")
     )
-    return sets.join(ids, "digest", "left").select(
+    return sets.select("doc_id", "n", "digest").join(ids, "digest", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("group_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("group_id", "doc_id").alias("component_id"),
     )
