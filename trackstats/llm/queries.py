@@ -11,7 +11,17 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstats.llm import contamination, jaccard, pieces, pseudonyms, toxicity
+from trackstats.llm import (
+    contamination,
+    crossentropy,
+    fingerprints,
+    jaccard,
+    pages,
+    pieces,
+    pseudonyms,
+    resampling,
+    toxicity,
+)
 
 KEY_CONF = "trackstats.pseudonym.key"
 
@@ -71,3 +81,31 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are nine tenths the same."""
     return jaccard.similar_text_groups(read(spark, folder, "documents"))
+
+
+def recognised_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of the same text with its last quarter replaced."""
+    return fingerprints.edited_fingerprints(read(spark, folder, "documents"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents labelled as good, outside the held-out fifth."""
+    return read(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn to resemble the good ones, as many as the labels' share of good documents."""
+    known = read(spark, folder, "labels").where(~held_out())
+    share = known.agg(F.avg("quality")).first()[0] or 0.0
+    return resampling.resample(read(spark, folder, "documents"), good_documents(spark, folder), float(share))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-entropy of every document under models of good and of all documents."""
+    return crossentropy.cross_entropy_difference(read(spark, folder, "documents"), good_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = pages.main_text(read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
