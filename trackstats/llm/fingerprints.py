@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackstats.llm.joins import sized
 from trackstats.sources.scratch import RunTables
 
 BITS = 64
@@ -83,7 +84,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     before = heads.select(
         "doc_id", F.coalesce(F.lag("_range").over(by_range), F.last("_range").over(whole)).alias("_range")
     )
-    guards = docs.join(before, "doc_id").select(*docs.columns, "_range", F.lit(True).alias("_guard"))
+    guards = docs.join(sized(before), "doc_id").select(*docs.columns, "_range", F.lit(True).alias("_guard"))
     order = Window.partitionBy("_range").orderBy("_guard", "doc_id", "text")
     return (
         ranged.unionByName(guards)
