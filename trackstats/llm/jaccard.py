@@ -29,13 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackstats.llm.joins import sized
 from trackstats.llm.words import Words, mix, shingles, spaced_words, text_chunks
 from trackstats.operators.graph import connected_components
 from trackstats.sources.scratch import RunTables
 
 COMMON_ROWS = 500_000
 PIVOTS = 16
-SMALL_JOIN_ROWS = 1_000_000
+PROFILE = 128
 
 
 def _word_rows(column: pa.Array, words: Words) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -122,13 +123,13 @@ def _may_miss(n: int, similarity: Fraction) -> int:
 
 
 def _posted_sets(size: int, similarity: Fraction, common):
-    """Per text: set size, set digest, rarest elements and, for small sets, subset digests."""
+    """Per text: set size, digest, elements per profile bucket, rarest elements, digests of subsets if small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
         for batch in batches:
             for first, rows in _word_rows(batch.column("text"), words):
-                sizes, digests, rare, subsets = [], [], [], []
+                sizes, digests, profiles, rare, subsets = [], [], [], [], []
                 for row in rows:
                     elements, order = common.value.order(row, size) if len(row) else (row, row)
                     spread = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
@@ -136,6 +137,7 @@ def _posted_sets(size: int, similarity: Fraction, common):
                     missing = _may_miss(len(elements), similarity)
                     sizes.append(len(elements))
                     digests.append(digest)
+                    profiles.append(np.bincount((elements % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE))
                     rare.append(elements[order[: missing + 1]].view(np.int64) if missing else None)
                     subsets.append(mix(np.append(digest - spread, digest)).view(np.int64) if missing == 1 else None)
                 yield pa.record_batch(
@@ -143,6 +145,7 @@ def _posted_sets(size: int, similarity: Fraction, common):
                         "doc_id": batch.column("doc_id")[first : first + len(rows)],
                         "n": pa.array(sizes, pa.int64()),
                         "digest": mix(np.array(digests, np.uint64)).view(np.int64),
+                        "profile": pa.array(profiles, pa.list_(pa.int32())),
                         "rare": pa.array(rare, pa.list_(pa.int64())),
                         "subsets": pa.array(subsets, pa.list_(pa.int64())),
                     }
@@ -218,35 +221,43 @@ def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _similar(
-    pairs: DataFrame, texts: DataFrame, firsts: DataFrame, size: int, similarity: Fraction, scratch: RunTables
+    pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, similarity: Fraction, scratch: RunTables
 ) -> DataFrame:
-    """The (a, b) pairs whose whole sets reach the similarity, as a written table."""
+    """The (a, b) pairs whose whole sets reach the similarity, as a written table.
+
+    First the sets' profiles, their numbers of elements per bucket, are compared: two sets differ in
+    at least as many elements as their profiles do. Whole sets are made for the remaining pairs only.
+    """
     pairs, pairs_path = scratch.write(pairs, "pairs")
-    wanted, wanted_path = scratch.write(
-        pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(firsts, "digest")
-        .select("digest", F.col("first_id").alias("doc_id")),
-        "wanted",
+
+    def members(of: DataFrame) -> DataFrame:
+        return sized(of.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
+
+    profiles = sets.select("digest", "n", "profile").join(members(pairs), "digest")
+    apart = F.aggregate(F.zip_with("a_profile", "b_profile", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    close, close_path = scratch.write(
+        pairs.join(profiles.toDF("a", "a_n", "a_profile"), "a")
+        .join(profiles.toDF("b", "b_n", "b_profile"), "b")
+        .where(_reaches(F.floor((F.col("a_n") + F.col("b_n") - apart) / 2), F.col("a_n"), F.col("b_n"), similarity))
+        .select("a", "b"),
+        "close",
     )
-    chosen = F.broadcast(wanted) if wanted.count() <= SMALL_JOIN_ROWS else wanted
-    sets, sets_path = scratch.write(
-        texts.join(chosen, "doc_id").select("digest", "text")
+    wanted = sized(sets.select("digest", "doc_id").join(members(close), "digest"))
+    elements, elements_path = scratch.write(
+        texts.join(wanted, "doc_id").select("digest", "text")
         .mapInArrow(_whole_sets(size), "digest long, elements array<long>"),
         "elements",
     )
-    left = sets.select(F.col("digest").alias("a"), F.col("elements").alias("a_elements"))
-    right = sets.select(F.col("digest").alias("b"), F.col("elements").alias("b_elements"))
+    shared = F.size(F.array_intersect("a_elements", "b_elements"))
     links, _ = scratch.write(
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select(
-            "a", "b", F.size("a_elements").alias("a_n"), F.size("b_elements").alias("b_n"),
-            F.size(F.array_intersect("a_elements", "b_elements")).alias("shared"),
-        )
+        close.join(elements.toDF("a", "a_elements"), "a")
+        .join(elements.toDF("b", "b_elements"), "b")
+        .select("a", "b", F.size("a_elements").alias("a_n"), F.size("b_elements").alias("b_n"), shared.alias("shared"))
         .where(_reaches(F.col("shared"), F.col("a_n"), F.col("b_n"), similarity))
         .select("a", "b").distinct(),
         "links",
     )
-    for path in (pairs_path, wanted_path, sets_path):
+    for path in (pairs_path, close_path, elements_path):
         scratch.remove(path)
     return links
 
@@ -277,32 +288,29 @@ def similar_text_groups(
     sets, _ = scratch.write(
         texts.mapInArrow(
             _posted_sets(shingle_words, similarity, common),
-            "doc_id long, n long, digest long, rare array<long>, subsets array<long>",
+            "doc_id long, n long, digest long, profile array<int>, rare array<long>, subsets array<long>",
         ),
         "sets",
     )
 
-    limit = _light_limit(sets)
-    light_posts = sets.where(F.col("n") <= limit).select(
+    firsts, _ = scratch.write(
+        sets.where(F.col("n") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "firsts"
+    )
+    distinct_sets = sets.join(sized(firsts), ["digest", "doc_id"])
+    limit = _light_limit(distinct_sets)
+    light_posts = distinct_sets.where(F.col("n") <= limit).select(
         F.explode("subsets").alias("post"), F.lit(0).alias("at"), "digest", "n"
     )
     meets_heavy = F.col("n") * similarity.denominator >= (limit + 1) * similarity.numerator
-    heavy_posts = sets.where(meets_heavy).select(F.posexplode("rare").alias("at", "post"), "digest", "n")
+    heavy_posts = distinct_sets.where(meets_heavy).select(F.posexplode("rare").alias("at", "post"), "digest", "n")
     posts = light_posts.unionByName(heavy_posts.select("post", "at", "digest", "n"))
-    shared = (
-        posts.groupBy("post")
-        .agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
-        .where(F.col("least") != F.col("most"))
-        .select("post")
-    )
-    members, members_path = scratch.write(posts.join(shared, "post").distinct(), "members")
+    shared = posts.groupBy("post").count().where(F.col("count") > 1).select("post")
+    members, members_path = scratch.write(posts.join(shared, "post"), "members")
     lengths = members.groupBy("post").agg(F.count(F.lit(1)).alias("length"))
     long_lists = members.join(lengths.where(F.col("length") > PIVOTS), "post")
-    firsts = sets.where(F.col("n") > 0).groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-
     is_pivot = F.pmod(F.xxhash64("digest"), F.ceil(F.col("length") / PIVOTS)) == 0
     pivoted = members.join(lengths, "post").withColumn("leading", is_pivot)
-    check = partial(_similar, texts=texts, firsts=firsts, size=shingle_words, similarity=similarity, scratch=scratch)
+    check = partial(_similar, texts=texts, sets=distinct_sets, size=shingle_words, similarity=similarity, scratch=scratch)
     links = check(_pairs(pivoted, similarity))
     labels, labels_path = scratch.write(_labels(links), "labels")
 
@@ -316,10 +324,10 @@ def similar_text_groups(
     groups, _ = scratch.write(_labels(links.unionByName(more)).join(firsts, "digest"), "groups")
     for path in (members_path, labels_path):
         scratch.remove(path)
-    smallest = groups.groupBy("label").agg(F.min("first_id").alias("group_id"))
+    smallest = groups.groupBy("label").agg(F.min("doc_id").alias("group_id"))
     linked = groups.join(smallest, "label").select("digest", "group_id")
     ids = firsts.join(linked, "digest", "left").select(
-        "digest", F.coalesce("group_id", "first_id").alias("group_id")
+        "digest", F.coalesce("group_id", "doc_id").alias("group_id")
     )
     return sets.select("doc_id", "n", "digest").join(ids, "digest", "left").select(
         "doc_id",
