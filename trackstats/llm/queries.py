@@ -19,6 +19,7 @@ from trackstats.llm import (
     pages,
     pieces,
     pseudonyms,
+    repeats,
     resampling,
     toxicity,
 )
@@ -109,3 +110,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     texts = pages.main_text(read(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occurred before."""
+    return repeats.remove_repeats(read(spark, folder, "documents"))
