@@ -12,7 +12,7 @@ from trackstats.sources import files
 def test_refresh_writes_every_report(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     summary = {r.report: r for r in jobs.refresh_all_reports(spark, data_dir).collect()}
-    assert set(summary) >= set(jobs.ALBUM_REPORTS) | set(jobs.TRACK_REPORTS) | set(jobs.GENRE_REPORTS)
+    assert set(summary) >= set(jobs.ALBUM_REPORTS) | set(jobs.TRACK_REPORTS) | set(jobs.GENRE_REPORTS) | set(jobs.RAW_REPORTS)
     cleaned = prepare.clean_tracks(jobs.read_raw_tracks(spark, data_dir))
     direct = albums.albums_per_year(prepare.album_rows(cleaned))
     written = files.read_json_lines(spark, summary["albums_per_year"].path, direct.schema)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from trackstats.vocab import GENRE_FAMILIES
 
-WORD_PATTERN = r"(?:[\p{L}\p{N}]|(?<=\p{L})-(?=\p{L}))+"
+# Possessive runs, so that a label of any length is read without recursion.
+WORD_PATTERN = r"[\p{L}\p{N}]++(?:(?<=\p{L})-(?=\p{L})[\p{L}\p{N}]++)*+"
 
 
 def label_words(label: Column) -> Column:

@@ -460,6 +460,15 @@ def clean_tracks_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame
     return files.read_csv(spark, path, CLEAN_TRACKS_SCHEMA, lossless=True)
 
 
+def clean_raw_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw export from its CSV files, the form in which exports are delivered."""
+    export = job_path(spark, data_dir, "raw_export_csv")
+    files.write_csv(read_raw_tracks(spark, data_dir), export, lossless=True)
+    path = job_path(spark, data_dir, "clean_raw_csv_export")
+    prepare.clean_tracks(files.read_raw_export_csv(spark, export)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(CLEAN_TRACKS_SCHEMA).parquet(path)
+
+
 def infer_cleaned_schema_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned tracks written as default CSV and read back with types inferred from the values."""
     path = job_path(spark, data_dir, "cleaned_tracks_default_csv")
@@ -579,19 +588,42 @@ ALBUM_REPORTS = {
     "albums_per_weekday": albums.albums_per_weekday,
     "albums_per_type": albums.albums_per_type,
     "album_month_matrix": albums.album_month_matrix,
+    "albums_per_year_by_type_matrix": albums.albums_per_year_by_type_matrix,
+    "album_count_change_per_year": albums.album_count_change_per_year,
+    "peak_weekday_per_year": albums.peak_weekday_per_year,
+    "peak_day_per_year": albums.peak_day_per_year,
 }
 
 TRACK_REPORTS = {
     "longest_title_per_year": tracks.longest_title_per_year,
     "popular_tracks_per_year": tracks.popular_tracks_per_year,
     "feature_means_per_year": tracks.feature_means_per_year,
+    "feature_means_per_decade": tracks.feature_means_per_decade,
+    "explicit_share_per_year": tracks.explicit_share_per_year,
+    "popularity_histogram_per_year": tracks.popularity_histogram_per_year,
+    "duration_stats_per_year": tracks.duration_stats_per_year,
+    "year_overview": tracks.year_overview,
+    "longest_titles_per_year": tracks.longest_titles_per_year,
     "title_word_counts": tracks.title_word_counts,
+    "title_word_counts_per_decade": tracks.title_word_counts_per_decade,
+    "top_title_words_per_decade": tracks.top_title_words_per_decade,
 }
+# Titles and words may be empty, which only lossless CSV keeps apart from NULL.
+TEXT_REPORTS = {n for n in TRACK_REPORTS if "title" in n and n != "longest_title_per_year"}
 
 GENRE_REPORTS = {
     "popular_artist_genres": genres.popular_artist_genres,
     "top_genre_per_year": genres.top_genre_per_year,
     "genre_profile_by_decade": genres.genre_profile_by_decade,
+    "genre_family_counts_per_year": genres.genre_family_counts_per_year,
+    "top_genre_per_decade": genres.top_genre_per_decade,
+    "genre_family_share_by_decade": genres.genre_family_share_by_decade,
+    "feature_means_per_genre_family": genres.feature_means_per_genre_family,
+}
+# Reports that need rows or columns that cleaning drops.
+RAW_REPORTS = {
+    "genre_label_families": genres.genre_label_families,
+    "artists_per_genre_family": genres.artists_per_genre_family,
 }
 
 
@@ -629,12 +661,15 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, report in TRACK_REPORTS.items():
         path = posixpath.join(base, name)
         df = report(tracks_df)
-        lossless = name == "title_word_counts"
+        lossless = name in TEXT_REPORTS
         files.write_csv(df, path, lossless=lossless)
         written.append((name, "csv", path, files.read_csv(spark, path, df.schema, lossless=lossless)))
-    for name, report in GENRE_REPORTS.items():
+    raw = read_raw_tracks(spark, data_dir)
+    genre_results = {name: report(tracks_df) for name, report in GENRE_REPORTS.items()}
+    genre_results |= {name: report(raw) for name, report in RAW_REPORTS.items()}
+    for name, result in genre_results.items():
         path = posixpath.join(base, "tables", name)
-        stored = files.store_table(report(tracks_df), table_name(data_dir, f"refresh_{name}"), path)
+        stored = files.store_table(result, table_name(data_dir, f"refresh_{name}"), path)
         written.append((name, "table", path, stored))
 
     summaries = [

@@ -85,7 +85,6 @@ def random_walk_scores(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """(node, score): stationary damped random-walk scores on an undirected, unweighted graph.
 
@@ -109,7 +108,7 @@ def random_walk_scores(
         graph.select("node", "degree", ((F.col("degree") + 1) / F.lit(float(weight))).alias("score")), "scores"
     )
     dangling = float(isolated) / float(weight)
-    for _ in range(max_rounds):
+    while True:
         shares = both.join(
             scores.where(F.col("degree") > 0).select(
                 F.col("node").alias("src"), F.try_divide(F.col("score"), F.col("degree")).alias("share")
@@ -133,7 +132,7 @@ def random_walk_scores(
         ).first()
         scores, scores_path = updated.drop("_previous"), updated_path
         dangling = summary[1]
-        if summary[0] is not None and summary[0] <= tolerance:
+        if summary[0] is None or summary[0] <= tolerance:
             break
     rounds.remove(both_path)
     return scores.select("node", "score")

@@ -29,8 +29,8 @@ FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 # The same field rule without possessive quantifiers, for engines that lack them.
 PLAIN_FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
 
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 _INT_RANGES = {IntegerType(): (-(2**31), 2**31 - 1), LongType(): (-(2**63), 2**63 - 1)}
 
@@ -142,19 +142,16 @@ def _field_value(field: Column) -> Column:
 def _valid_number(value: Column, data_type) -> Column:
     """Whether non-NULL text is a number in decimal or exponent notation that fits ``data_type``."""
     if isinstance(data_type, DoubleType):
-        return value.rlike(NUMBER_PATTERN)
-    low, high = _INT_RANGES[data_type]
-    whole = value.rlike(INTEGER_PATTERN) & value.try_cast(data_type).isNotNull()
-    number = value.try_cast("double")
-    integral = value.rlike(NUMBER_PATTERN) & (F.floor(number) == number) & number.between(float(low), float(high))
-    return whole | integral
+        return value.rlike(NUMBER_PATTERN) & (F.abs(value.try_cast("double")) < float("inf"))
+    low, high = (F.lit(x).cast("decimal(38,15)") for x in _INT_RANGES[data_type])
+    number = value.try_cast("decimal(38,15)")
+    return value.rlike(NUMBER_PATTERN) & F.coalesce((F.floor(number) == number) & number.between(low, high), F.lit(False))
 
 
 def _typed(value: Column, data_type) -> Column:
     if isinstance(data_type, DoubleType):
         return value.try_cast("double")
-    exact = value.try_cast(data_type)
-    return F.coalesce(exact, value.try_cast("double").try_cast(data_type))
+    return value.try_cast("decimal(38,15)").try_cast(data_type)
 
 
 def parse_records(lines: DataFrame, schema: StructType = RAW_TRACKS_SCHEMA) -> DataFrame:
@@ -252,12 +249,12 @@ WITH l AS (
 
 def _duckdb_check(value: str, data_type) -> str:
     if isinstance(data_type, DoubleType):
-        return f"regexp_full_match({value}, '{NUMBER_PATTERN[1:-1]}')"
+        return f"regexp_full_match({value}, '{NUMBER_PATTERN[1:-2]}')"
     sql_type = "INTEGER" if isinstance(data_type, IntegerType) else "BIGINT"
     low, high = _INT_RANGES[data_type]
     return (
-        f"((regexp_full_match({value}, '{INTEGER_PATTERN[1:-1]}') AND TRY_CAST({value} AS {sql_type}) IS NOT NULL)"
-        f" OR (regexp_full_match({value}, '{NUMBER_PATTERN[1:-1]}')"
+        f"((regexp_full_match({value}, '{INTEGER_PATTERN[1:-2]}') AND TRY_CAST({value} AS {sql_type}) IS NOT NULL)"
+        f" OR (regexp_full_match({value}, '{NUMBER_PATTERN[1:-2]}')"
         f" AND floor(TRY_CAST({value} AS DOUBLE)) = TRY_CAST({value} AS DOUBLE)"
         f" AND TRY_CAST({value} AS DOUBLE) BETWEEN {float(low)} AND {float(high)}))"
     )

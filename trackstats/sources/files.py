@@ -46,16 +46,11 @@ def restore_empty_strings(df: DataFrame) -> DataFrame:
 def read_raw_export_csv(spark: SparkSession, path: str, schema: StructType = RAW_TRACKS_SCHEMA) -> DataFrame:
     """Read the raw export CSV: header line, declared schema, quotes escaped by doubling.
 
-    Quoted values may hold line breaks, so records may span lines.
+    Quoted values may hold line breaks, so records may span lines. An unquoted empty field is NULL, a
+    quoted one the empty string; a record that does not fit the schema fails the job.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .csv(path)
-    )
+    reader = spark.read.schema(schema).options(**_lossless_read_options())
+    return restore_empty_strings(reader.csv(path))
 
 
 def read_csv(
@@ -130,6 +125,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder; patterns do not."""
+    jvm = spark.sparkContext._jvm
+    if any(c in path for c in "*?[{"):
+        return False
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     hadoop_path, fs = _hadoop_path(spark, path)

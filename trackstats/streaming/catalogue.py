@@ -89,12 +89,19 @@ def catalogue_view(state: DataFrame) -> DataFrame:
     return state.where(~F.col("_deleted")).select(*RAW_TRACK_COLUMNS)
 
 
-def initialise_state(spark: SparkSession, raw: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the original export as the first state, unless a state already exists."""
+def initialise_state(spark: SparkSession, raw: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> int:
+    """Write the original export as the first state, unless a state already exists.
+
+    Returns the number of buckets of the state, which is fixed when it is first written and kept
+    beside it.
+    """
+    settings = root.rstrip("/") + "-settings"
     if path_exists(spark, posixpath.join(root, "_SUCCESS")):
-        return
+        return spark.read.parquet(settings).first()["buckets"]
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(settings)
     state = _initial_state(raw).withColumn("_bucket", bucket_of(F.col("id"), buckets))
     state.write.mode("overwrite").partitionBy("_bucket").parquet(root)
+    return buckets
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +139,7 @@ def apply_updates_stream(
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start merging streamed snapshots into the bucketed catalogue state under ``root``."""
-    initialise_state(spark, raw, root, buckets)
+    buckets = initialise_state(spark, raw, root, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, root, buckets)
