@@ -146,7 +146,8 @@ def _count_terms(only=None):
             for text in frame["text"]:
                 found = _text_terms(text)
                 counts.update(found if only is None else found & only.value)
-        yield pd.DataFrame({"term": list(counts.keys()), "texts": list(counts.values())})
+        terms = pd.Series(list(counts.keys()), dtype=object)
+        yield pd.DataFrame({"term": terms, "texts": pd.Series(list(counts.values()), dtype="int64")})
 
     return run
 
@@ -163,7 +164,7 @@ def _term_neighbours(only):
                     for term in (word, *(word[:k] + "*" for k in PREFIXES)):
                         if term in only.value:
                             found.add((term, before))
-            yield pd.DataFrame(list(found), columns=["term", "before"])
+            yield pd.DataFrame(list(found), columns=["term", "before"], dtype=object)
 
     return run
 
