@@ -137,7 +137,8 @@ def _posted_sets(size: int, similarity: Fraction, common):
                     missing = _may_miss(len(elements), similarity)
                     sizes.append(len(elements))
                     digests.append(digest)
-                    profiles.append(np.bincount((elements % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE))
+                    buckets = np.bincount((elements % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+                    profiles.append(buckets.astype(np.uint8).view(np.int8))
                     rare.append(elements[order[: missing + 1]].view(np.int64) if missing else None)
                     subsets.append(mix(np.append(digest - spread, digest)).view(np.int64) if missing == 1 else None)
                 yield pa.record_batch(
@@ -145,7 +146,7 @@ def _posted_sets(size: int, similarity: Fraction, common):
                         "doc_id": batch.column("doc_id")[first : first + len(rows)],
                         "n": pa.array(sizes, pa.int64()),
                         "digest": mix(np.array(digests, np.uint64)).view(np.int64),
-                        "profile": pa.array(profiles, pa.list_(pa.int32())),
+                        "profile": pa.array(profiles, pa.list_(pa.int8())),
                         "rare": pa.array(rare, pa.list_(pa.int64())),
                         "subsets": pa.array(subsets, pa.list_(pa.int64())),
                     }
@@ -197,7 +198,7 @@ def _reaches(shared: Column, a_n: Column, b_n: Column, similarity: Fraction) ->
 
 
 def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
-    """(a, b), a < b, that share a list, may reach the similarity, and one of which is ``leading``.
+    """(a, b), a < b, of different labels that share a list, may reach the similarity, and one of which is ``leading``.
 
     All sets post in one order, so whatever two sets post before the first element they share is
     missing from the other set. A similar pair therefore meets on a list where both stand early, and
@@ -210,7 +211,7 @@ def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
         left.join(
             right,
             (F.col("l.post") == F.col("r.post"))
-            & (F.col("l.digest") != F.col("r.digest"))
+            & (F.col("l.label") != F.col("r.label"))
             & ((F.col("l.digest") < F.col("r.digest")) | ~F.col("r.leading"))
             & (small * over >= large * under)
             & ((F.col("l.at") + F.col("r.at")) * (over + under) <= (F.col("l.n") + F.col("r.n")) * (over - under)),
@@ -225,8 +226,9 @@ def _similar(
 ) -> DataFrame:
     """The (a, b) pairs whose whole sets reach the similarity, as a written table.
 
-    First the sets' profiles, their numbers of elements per bucket, are compared: two sets differ in
-    at least as many elements as their profiles do. Whole sets are made for the remaining pairs only.
+    First the sets' profiles, their numbers of elements per bucket modulo 256, are compared: two sets
+    differ in at least as many elements as their profiles do, going round the 256 the shorter way.
+    Whole sets are made for the remaining pairs only.
     """
     pairs, pairs_path = scratch.write(pairs, "pairs")
 
@@ -234,7 +236,12 @@ def _similar(
         return sized(of.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
 
     profiles = sets.select("digest", "n", "profile").join(members(pairs), "digest")
-    apart = F.aggregate(F.zip_with("a_profile", "b_profile", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+
+    def bucket_gap(x: Column, y: Column) -> Column:
+        gap = F.abs(x.cast("int") - y.cast("int"))
+        return F.least(gap, 256 - gap)
+
+    apart = F.aggregate(F.zip_with("a_profile", "b_profile", bucket_gap), F.lit(0), lambda x, y: x + y)
     close, close_path = scratch.write(
         pairs.join(profiles.toDF("a", "a_n", "a_profile"), "a")
         .join(profiles.toDF("b", "b_n", "b_profile"), "b")
@@ -288,7 +295,7 @@ def similar_text_groups(
     sets, _ = scratch.write(
         texts.mapInArrow(
             _posted_sets(shingle_words, similarity, common),
-            "doc_id long, n long, digest long, profile array<int>, rare array<long>, subsets array<long>",
+            "doc_id long, n long, digest long, profile array<tinyint>, rare array<long>, subsets array<long>",
         ),
         "sets",
     )
@@ -308,8 +315,9 @@ def similar_text_groups(
     members, members_path = scratch.write(posts.join(shared, "post"), "members")
     lengths = members.groupBy("post").agg(F.count(F.lit(1)).alias("length"))
     long_lists = members.join(lengths.where(F.col("length") > PIVOTS), "post")
-    is_pivot = F.pmod(F.xxhash64("digest"), F.ceil(F.col("length") / PIVOTS)) == 0
-    pivoted = members.join(lengths, "post").withColumn("leading", is_pivot)
+    # a pivot of a long list also leads the shorter lists it is on, so near copies meet the same few pivots everywhere
+    is_pivot = F.pmod(F.xxhash64("digest"), F.lit(1 << 32)) * F.col("length") <= PIVOTS << 32
+    pivoted = members.join(lengths, "post").withColumns({"leading": is_pivot, "label": F.col("digest")})
     check = partial(_similar, texts=texts, sets=distinct_sets, size=shingle_words, similarity=similarity, scratch=scratch)
     links = check(_pairs(pivoted, similarity))
     labels, labels_path = scratch.write(_labels(links), "labels")
@@ -320,7 +328,7 @@ def similar_text_groups(
         .groupBy("post").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     )
     apart = labelled.join(main, "post").withColumn("leading", F.col("label") != F.col("main"))
-    more = check(_pairs(apart, similarity).join(links, ["a", "b"], "left_anti"))
+    more = check(_pairs(apart, similarity))
     groups, _ = scratch.write(_labels(links.unionByName(more)).join(firsts, "digest"), "groups")
     for path in (members_path, labels_path):
         scratch.remove(path)
