@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackstats import jobs
 from trackstats.operators.graph import connected_components, random_walk_scores
+from trackstats.operators.sketches import heavy_hitters
 from trackstats.plans import albums, approx, artists, prepare, tracks
 
 
@@ -119,6 +120,14 @@ def test_top_words_within_bounds(catalogue):
     assert all(abs(got[w] - exact[w]) <= 0.001 * total for w in got)
 
 
+def test_heavy_hitters_of_few_values(spark):
+    rows = [("b",)] * 3 + [("a",)] * 5 + [("c",), (None,), (None,)]
+    values = spark.createDataFrame(rows, "word string")
+    assert dict(heavy_hitters(values, "word", 1, 0.001, 10).collect()) == {"a": 5}
+    assert dict(heavy_hitters(values, "word", 5, 0.001, 10).collect()) == {"a": 5, "b": 3, "c": 1}
+    assert heavy_hitters(values.limit(0), "word", 1, 0.001, 10).count() == 0
+
+
 def test_duration_quantiles_per_family_are_valid(catalogue):
     from trackstats.functions import genre_family
 

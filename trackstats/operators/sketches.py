@@ -2,16 +2,13 @@
 
 Distinct counts use HyperLogLog, quantiles KLL or Greenwald-Khanna summaries; all are built
 map-side and merged, so a hot group costs a few kilobytes of shuffle instead of its rows.
-Heavy hitters use Misra-Gries summaries: each task keeps at most ``capacity`` counters, which
-under-count any value by at most (task occurrences) / (capacity + 1); summed over tasks the error
-stays within (all occurrences) / (capacity + 1).
+Heavy hitters come from Spark's frequent-items sketch, which over-counts a value by at most
+3.5 / (tracked items) of all occurrences.
 """
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,67 +17,24 @@ def pair_key(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(a, b))
 
 
-def misra_gries_counts(values: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per task, a Misra-Gries summary of ``column`` as (value, count, total) rows.
-
-    Kept values carry ``total`` 0; one extra row per task with a NULL value carries the task's
-    number of non-NULL values in ``total``, so summing ``total`` gives all occurrences.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = _shrink(counts, capacity)
-        counts = _shrink(counts, capacity)
-        kept = pd.DataFrame({"value": counts.index.astype(object), "count": counts.to_numpy(), "total": 0})
-        task = pd.DataFrame({"value": [None], "count": [0], "total": [total]})
-        yield pd.concat([kept, task], ignore_index=True)
-
-    return values.select(column).mapInPandas(summarize, "value string, count long, total long")
-
-
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, subtracting the (capacity+1)-th largest from all."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def heavy_hitters(values: DataFrame, column: str, rank: int, error: float, limit: int) -> DataFrame:
     """Values whose count may reach the ``rank``-th greatest count, with estimated counts.
 
-    With ``capacity = ceil(2 / error)`` each estimate is below the exact count by at most
-    ``error / 2`` of all occurrences. Keeping estimates within ``error / 2`` of all occurrences
-    of the ``rank``-th greatest estimate returns every value whose exact count is ``error`` of
-    all occurrences above the ``rank``-th exact count, and none that far below it. The result is
-    a top report of at most ``limit`` rows, ``limit`` being at least twice ``rank``.
+    One aggregate over one scan. Enough items are tracked for each estimate to exceed the exact
+    count by at most ``error / 2`` of all occurrences. Keeping estimates within ``error / 2`` of all
+    occurrences of the ``rank``-th greatest estimate returns every value whose exact count is
+    ``error`` of all occurrences above the ``rank``-th exact count, and none that far below it. The
+    result is a top report of at most ``limit`` rows, ``limit`` being at least twice ``rank``. NULLs
+    are not counted.
     """
-    capacity = math.ceil(2 / error)
-    merged = (
-        misra_gries_counts(values, column, capacity)
-        .groupBy("value")
-        .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    )
-    top = merged.where(F.col("value").isNotNull()).orderBy(F.col("count").desc(), "value").limit(limit)
-    everything = Window.partitionBy()
-    ordered = Window.orderBy(F.col("count").desc(), "value")
-    candidates = top.unionByName(merged.where(F.col("value").isNull())).select(
-        "value",
-        "count",
-        F.sum("total").over(everything).alias("occurrences"),
-        F.when(F.col("value").isNotNull(), F.row_number().over(ordered)).alias("position"),
+    tracked = math.ceil(7 / error)
+    summary = values.where(F.col(column).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(column), F.lit(limit), F.lit(tracked)).alias("top"),
+        F.count(F.lit(1)).alias("occurrences"),
     )
-    at_rank = F.max(F.when(F.col("position") == rank, F.col("count"))).over(everything)
+    at_rank = F.get("top", F.lit(rank - 1))["count"]
     return (
-        candidates.withColumn("at_rank", at_rank)
-        .where(F.col("value").isNotNull())
-        .where(F.col("at_rank").isNull() | (F.col("count") >= F.col("at_rank") - F.col("occurrences") * (error / 2)))
-        .select(F.col("value").alias(column), "count")
+        summary.select(F.explode("top").alias("kept"), at_rank.alias("at_rank"), "occurrences")
+        .where(F.col("at_rank").isNull() | (F.col("kept.count") >= F.col("at_rank") - F.col("occurrences") * (error / 2)))
+        .select(F.col("kept.item").alias(column), F.col("kept.count").alias("count"))
     )
