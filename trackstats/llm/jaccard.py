@@ -9,7 +9,8 @@ join looks them up by:
 * larger sets (heavy) post their rarest elements, so few that a similar set must hold one of
   them, and are found by scanning the list of every posted element. Shingles of frequent words come
   late in that order and shingles repeated all over the corpus last, so lists stay short. Where two
-  sets first meet tells how many elements they cannot share, which settles most pairs.
+  sets first meet tells how many elements they cannot share, and so does a short sketch of each set, so
+the join itself drops most pairs that only come near the similarity.
 
 The size where light ends and heavy begins is the one with the least rows to read, counted over
 all small sets. Every candidate pair is then checked on whole sets.
@@ -36,7 +37,7 @@ from trackstats.sources.scratch import RunTables
 
 COMMON_ROWS = 500_000
 PIVOTS = 16
-PROFILE = 128
+SKETCH_WORDS = 8
 
 
 def _word_rows(column: pa.Array, words: Words) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -123,13 +124,17 @@ def _may_miss(n: int, similarity: Fraction) -> int:
 
 
 def _posted_sets(size: int, similarity: Fraction, common):
-    """Per text: set size, digest, elements per profile bucket, rarest elements, digests of subsets if small."""
+    """Per text: set size, digest, sketch, rarest elements, digests of subsets if small.
+
+    Bit k of a sketch tells whether the number of elements with hash k is odd. An element that only
+    one of two sets has turns one bit, so two sets differ in at least as many elements as bits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
         for batch in batches:
             for first, rows in _word_rows(batch.column("text"), words):
-                sizes, digests, profiles, rare, subsets = [], [], [], [], []
+                sizes, digests, sketches, rare, subsets = [], [], [], [], []
                 for row in rows:
                     elements, order = common.value.order(row, size) if len(row) else (row, row)
                     spread = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
@@ -137,8 +142,9 @@ def _posted_sets(size: int, similarity: Fraction, common):
                     missing = _may_miss(len(elements), similarity)
                     sizes.append(len(elements))
                     digests.append(digest)
-                    buckets = np.bincount((elements % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
-                    profiles.append(buckets.astype(np.uint8).view(np.int8))
+                    bits = (elements % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+                    odd = np.bincount(bits, minlength=64 * SKETCH_WORDS) & 1
+                    sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
                     rare.append(elements[order[: missing + 1]].view(np.int64) if missing else None)
                     subsets.append(mix(np.append(digest - spread, digest)).view(np.int64) if missing == 1 else None)
                 yield pa.record_batch(
@@ -146,7 +152,7 @@ def _posted_sets(size: int, similarity: Fraction, common):
                         "doc_id": batch.column("doc_id")[first : first + len(rows)],
                         "n": pa.array(sizes, pa.int64()),
                         "digest": mix(np.array(digests, np.uint64)).view(np.int64),
-                        "profile": pa.array(profiles, pa.list_(pa.int8())),
+                        "sketch": pa.array(sketches, pa.list_(pa.int64())),
                         "rare": pa.array(rare, pa.list_(pa.int64())),
                         "subsets": pa.array(subsets, pa.list_(pa.int64())),
                     }
@@ -202,11 +208,16 @@ def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
 
     All sets post in one order, so whatever two sets post before the first element they share is
     missing from the other set. A similar pair therefore meets on a list where both stand early, and
-    only such meetings count.
+    only such meetings count. Nor do meetings of sets whose sketches differ in too many bits.
     """
     left, right = lists.where("leading").alias("l"), lists.alias("r")
     small, large = F.least("l.n", "r.n"), F.greatest("l.n", "r.n")
     over, under = similarity.denominator, similarity.numerator
+    turned = sum(F.bit_count(F.col("l.sketch")[k].bitwiseXOR(F.col("r.sketch")[k])) for k in range(SKETCH_WORDS))
+
+    def may_differ_in(elements: Column) -> Column:
+        return elements * (over + under) <= (F.col("l.n") + F.col("r.n")) * (over - under)
+
     return (
         left.join(
             right,
@@ -214,7 +225,8 @@ def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
             & (F.col("l.label") != F.col("r.label"))
             & ((F.col("l.digest") < F.col("r.digest")) | ~F.col("r.leading"))
             & (small * over >= large * under)
-            & ((F.col("l.at") + F.col("r.at")) * (over + under) <= (F.col("l.n") + F.col("r.n")) * (over - under)),
+            & may_differ_in(F.col("l.at") + F.col("r.at"))
+            & may_differ_in(turned),
         )
         .select(F.least("l.digest", "r.digest").alias("a"), F.greatest("l.digest", "r.digest").alias("b"))
         .distinct()
@@ -224,32 +236,10 @@ def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
 def _similar(
     pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, similarity: Fraction, scratch: RunTables
 ) -> DataFrame:
-    """The (a, b) pairs whose whole sets reach the similarity, as a written table.
-
-    First the sets' profiles, their numbers of elements per bucket modulo 256, are compared: two sets
-    differ in at least as many elements as their profiles do, going round the 256 the shorter way.
-    Whole sets are made for the remaining pairs only.
-    """
+    """The (a, b) pairs whose whole sets reach the similarity, as a written table."""
     pairs, pairs_path = scratch.write(pairs, "pairs")
-
-    def members(of: DataFrame) -> DataFrame:
-        return sized(of.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
-
-    profiles = sets.select("digest", "n", "profile").join(members(pairs), "digest")
-
-    def bucket_gap(x: Column, y: Column) -> Column:
-        gap = F.abs(x.cast("int") - y.cast("int"))
-        return F.least(gap, 256 - gap)
-
-    apart = F.aggregate(F.zip_with("a_profile", "b_profile", bucket_gap), F.lit(0), lambda x, y: x + y)
-    close, close_path = scratch.write(
-        pairs.join(profiles.toDF("a", "a_n", "a_profile"), "a")
-        .join(profiles.toDF("b", "b_n", "b_profile"), "b")
-        .where(_reaches(F.floor((F.col("a_n") + F.col("b_n") - apart) / 2), F.col("a_n"), F.col("b_n"), similarity))
-        .select("a", "b"),
-        "close",
-    )
-    wanted = sized(sets.select("digest", "doc_id").join(members(close), "digest"))
+    paired = sized(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
+    wanted = sized(sets.select("digest", "doc_id").join(paired, "digest"))
     elements, elements_path = scratch.write(
         texts.join(wanted, "doc_id").select("digest", "text")
         .mapInArrow(_whole_sets(size), "digest long, elements array<long>"),
@@ -257,14 +247,14 @@ def _similar(
     )
     shared = F.size(F.array_intersect("a_elements", "b_elements"))
     links, _ = scratch.write(
-        close.join(elements.toDF("a", "a_elements"), "a")
+        pairs.join(elements.toDF("a", "a_elements"), "a")
         .join(elements.toDF("b", "b_elements"), "b")
         .select("a", "b", F.size("a_elements").alias("a_n"), F.size("b_elements").alias("b_n"), shared.alias("shared"))
         .where(_reaches(F.col("shared"), F.col("a_n"), F.col("b_n"), similarity))
         .select("a", "b").distinct(),
         "links",
     )
-    for path in (pairs_path, close_path, elements_path):
+    for path in (pairs_path, elements_path):
         scratch.remove(path)
     return links
 
@@ -295,7 +285,7 @@ def similar_text_groups(
     sets, _ = scratch.write(
         texts.mapInArrow(
             _posted_sets(shingle_words, similarity, common),
-            "doc_id long, n long, digest long, profile array<tinyint>, rare array<long>, subsets array<long>",
+            "doc_id long, n long, digest long, sketch array<long>, rare array<long>, subsets array<long>",
         ),
         "sets",
     )
@@ -312,7 +302,8 @@ def similar_text_groups(
     heavy_posts = distinct_sets.where(meets_heavy).select(F.posexplode("rare").alias("at", "post"), "digest", "n")
     posts = light_posts.unionByName(heavy_posts.select("post", "at", "digest", "n"))
     shared = posts.groupBy("post").count().where(F.col("count") > 1).select("post")
-    members, members_path = scratch.write(posts.join(shared, "post"), "members")
+    sketches = distinct_sets.select("digest", "sketch")
+    members, members_path = scratch.write(posts.join(shared, "post").join(sketches, "digest"), "members")
     lengths = members.groupBy("post").agg(F.count(F.lit(1)).alias("length"))
     long_lists = members.join(lengths.where(F.col("length") > PIVOTS), "post")
     # a pivot of a long list also leads the shorter lists it is on, so near copies meet the same few pivots everywhere
