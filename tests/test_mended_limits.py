@@ -12,7 +12,6 @@ from trackstats.operators.graph import connected_components
 from trackstats.plans import prepare
 from trackstats.schemas import RAW_TRACKS_SCHEMA
 from trackstats.sources.export_text import parse_records
-from trackstats.streaming.catalogue import initialise_state
 from trackstats.streaming.sources import read_table_stream
 
 
@@ -56,13 +55,6 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     assert spark.table("folder_rows").count() == raw.count()
 
 
-def test_the_state_keeps_its_number_of_buckets(spark, data_root, tmp_path):
-    raw = jobs.read_raw_tracks(spark, os.path.join(data_root, "sf0.001"))
-    root = str(tmp_path / "state")
-    assert initialise_state(spark, raw, root, 4) == 4
-    assert initialise_state(spark, raw, root, 8) == 4
-
-
 def test_the_csv_export_cleans_to_the_same_rows(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     want = prepare.clean_tracks(jobs.read_raw_tracks(spark, data_dir))

@@ -3,7 +3,8 @@
 import os
 import tempfile
 
-from pyspark.sql import Window
+import pytest
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows, spark_rows
@@ -43,10 +44,10 @@ def test_update_stream_survives_restarts_and_late_rows(spark, data_root):
         for path in group:
             _publish(spark, path + ".dir", landing, os.path.basename(path))
         stream = read_table_stream(spark, landing, "updates-*.parquet", TRACK_UPDATES_SCHEMA)
-        streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint, buckets=16).awaitTermination()
+        streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint).awaitTermination()
     # a rerun with nothing new changes nothing
     stream = read_table_stream(spark, landing, "updates-*.parquet", TRACK_UPDATES_SCHEMA)
-    streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint, buckets=16).awaitTermination()
+    streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint).awaitTermination()
     got = streaming_catalogue.catalogue_view(streaming_catalogue.read_state(spark, root))
     want = catalogue.apply_updates(raw, updates)
     assert same_rows(spark_rows(got), spark_rows(want))
@@ -80,7 +81,7 @@ def test_hourly_update_stream_counts_late_rows_once(spark, data_root):
         _publish(spark, path + ".dir", landing, os.path.basename(path))
         stream = read_table_stream(spark, landing, "updates-*.parquet", TRACK_UPDATES_SCHEMA)
         reports.run_until_caught_up(reports.updates_per_export_hour_stream(stream, output, checkpoint))
-    got = reports.hourly_totals(spark.read.parquet(output))
+    got = reports.read_hourly_totals(spark, output)
     assert same_rows(spark_rows(got), spark_rows(catalogue.updates_per_export_hour(updates)))
 
 
@@ -113,5 +114,53 @@ def test_word_count_stream_merges_changed_words(spark, data_root):
         _publish(spark, path + ".dir", landing, os.path.basename(path))
         stream = read_table_stream(spark, landing, "raw-*.parquet", RAW_TRACKS_SCHEMA)
         reports.run_until_caught_up(reports.title_word_counts_stream(stream, output, checkpoint))
-    got = reports.read_partitioned_output(spark, output)
+    got = reports.read_word_counts(spark, output)
     assert same_rows(spark_rows(got), spark_rows(tracks.title_word_counts(prepare.clean_tracks(raw))))
+
+
+def test_a_stop_between_any_two_writes_loses_nothing(spark, data_root, tmp_path, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    raw = spark.read.schema(RAW_TRACKS_SCHEMA).parquet(os.path.join(data_dir, "raw_tracks.parquet"))
+    updates = spark.read.schema(TRACK_UPDATES_SCHEMA).parquet(os.path.join(data_dir, "track_updates.parquet"))
+    parts = updates.randomSplit([0.5, 0.5], seed=1)
+    want = spark_rows(catalogue.apply_updates(raw, updates))
+    write = DataFrameWriter.parquet
+
+    class Stopped(Exception):
+        pass
+
+    def run(root, writes):
+        """Apply both batches, stopping instead of the write after ``writes``."""
+        left = [writes]
+
+        def parquet(self, *args, **kwargs):
+            if not left[0]:
+                raise Stopped
+            left[0] -= 1
+            return write(self, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+        table = streaming_catalogue.state_table(spark, root)
+        table.start(streaming_catalogue.initial_state(raw))
+        for number, part in enumerate(parts):
+            table.add(part, number)
+            table.compact()
+        return writes - left[0]
+
+    total = run(str(tmp_path / "whole"), 100)
+    assert total >= 3
+    for writes in range(total):
+        root = str(tmp_path / f"stopped-{writes}")
+        with pytest.raises(Stopped):
+            run(root, writes)
+        run(root, 100)
+        got = streaming_catalogue.catalogue_view(streaming_catalogue.read_state(spark, root))
+        assert same_rows(spark_rows(got), want)
+
+
+def test_newest_totals_count_across_merged_generations(spark, tmp_path):
+    table = reports.totals_table(spark, str(tmp_path / "totals"), ["word"])
+    for number, rows in enumerate([[("a", 1), (None, 1)], [("a", 2), ("b", 1)], [(None, 5)], [("a", 3)], [("a", 3)]]):
+        table.add(spark.createDataFrame(rows, "word string, count long"), min(number, 3))
+        table.compact()
+    assert {tuple(r) for r in table.read().collect()} == {("a", 3), ("b", 1), (None, 5)}

@@ -546,11 +546,11 @@ def albums_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    output, checkpoint = _stream_paths(spark, data_dir, "title_word_totals")
+    output, checkpoint = _stream_paths(spark, data_dir, "title_word_changes")
     streaming_reports.run_until_caught_up(
         streaming_reports.title_word_counts_stream(_raw_stream(spark, data_dir), output, checkpoint)
     )
-    return streaming_reports.read_partitioned_output(spark, output)
+    return streaming_reports.read_word_counts(spark, output)
 
 
 def popular_tracks_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -561,16 +561,16 @@ def popular_tracks_per_year_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def updates_per_export_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tracks and deletes per export hour, kept exact while updates stream in."""
-    output, checkpoint = _stream_paths(spark, data_dir, "hour_track_counts")
+    output, checkpoint = _stream_paths(spark, data_dir, "hour_track_changes")
     streaming_reports.run_until_caught_up(
         streaming_reports.updates_per_export_hour_stream(_update_stream(spark, data_dir), output, checkpoint)
     )
-    return streaming_reports.hourly_totals(spark.read.parquet(output))
+    return streaming_reports.read_hourly_totals(spark, output)
 
 
 def apply_track_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream snapshots into the bucketed catalogue state and return its current rows."""
-    root, checkpoint = _stream_paths(spark, data_dir, "catalogue_state")
+    """Stream snapshots into the catalogue state and return its current rows."""
+    root, checkpoint = _stream_paths(spark, data_dir, "catalogue_changes")
     streaming_reports.run_until_caught_up(
         streaming_catalogue.apply_updates_stream(
             spark, read_raw_tracks(spark, data_dir), _update_stream(spark, data_dir), root, checkpoint

@@ -141,6 +141,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    hadoop_path, fs = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or ()]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``, 0 if there is none."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength() if fs.exists(hadoop_path) else 0
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def input_fingerprint(spark: SparkSession, *dfs: DataFrame) -> str:
     """A digest of the files behind ``dfs`` (paths, sizes, modification times)."""
     import hashlib

@@ -7,16 +7,12 @@ snapshots by id: a newer snapshot replaces the id's rows, an equally new one add
 snapshot can arrive over several batches), an older one is ignored, and exact repeats collapse.
 So late, reordered and redelivered rows end where a batch merge of everything would put them.
 
-The table is partitioned by a hash bucket of the id. A micro-batch reads only the buckets its ids
-fall in, merges them, stages the result in a table of its own (so the write never reads its
-own target; the staging table is deleted afterwards) and
-replaces just those bucket folders with Spark's dynamic partition overwrite. The merge is
-idempotent, so a batch replayed after a stop, even one whose earlier attempt replaced some of
-its buckets, ends in the same table.
+A micro-batch only stores its rows; they are merged when the table is read, and into a new base once
+they have outgrown half the old one (``streaming.changes``). The merge is idempotent and does not
+depend on the order of batches, so a replayed batch ends in the same table.
 """
 
 import datetime
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackstats.plans.catalogue import instant, latest_snapshots
 from trackstats.schemas import RAW_TRACK_COLUMNS
-from trackstats.sources.files import path_exists
-from trackstats.sources.scratch import RunTables
+from trackstats.streaming.changes import ChangedTable
 
 _STATE = RAW_TRACK_COLUMNS + ["_exported_at", "_deleted"]
 
@@ -33,15 +28,7 @@ _STATE = RAW_TRACK_COLUMNS + ["_exported_at", "_deleted"]
 _ORIGINAL = datetime.datetime(1, 1, 1, tzinfo=datetime.timezone.utc)
 
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(id_column, buckets: int):
-    """The state bucket of a track id."""
-    return F.pmod(F.xxhash64(id_column), F.lit(buckets)).cast("int")
-
-
-def _initial_state(raw: DataFrame) -> DataFrame:
+def initial_state(raw: DataFrame) -> DataFrame:
     return raw.select(
         *RAW_TRACK_COLUMNS, F.lit(None).cast("timestamp").alias("_exported_at"), F.lit(False).alias("_deleted")
     )
@@ -89,60 +76,26 @@ def catalogue_view(state: DataFrame) -> DataFrame:
     return state.where(~F.col("_deleted")).select(*RAW_TRACK_COLUMNS)
 
 
-def initialise_state(spark: SparkSession, raw: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Write the original export as the first state, unless a state already exists.
-
-    Returns the number of buckets of the state, which is fixed when it is first written and kept
-    beside it.
-    """
-    settings = root.rstrip("/") + "-settings"
-    if path_exists(spark, posixpath.join(root, "_SUCCESS")):
-        return spark.read.parquet(settings).first()["buckets"]
-    spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(settings)
-    state = _initial_state(raw).withColumn("_bucket", bucket_of(F.col("id"), buckets))
-    state.write.mode("overwrite").partitionBy("_bucket").parquet(root)
-    return buckets
+def state_table(spark: SparkSession, root: str) -> ChangedTable:
+    """The catalogue state under ``root``."""
+    return ChangedTable(spark, root, lambda base, changes: merge_snapshots(base, changes.drop("batch")))
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     """The whole state table (catalogue rows, tombstones and bookkeeping columns)."""
-    return spark.read.parquet(root)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of update rows into the buckets of the state table it touches."""
-    keyed = batch.withColumn("_bucket", bucket_of(F.col("id"), buckets))
-    touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_state(spark, root).where(F.col("_bucket").isin(touched))
-    merged = merge_snapshots(current.drop("_bucket"), keyed.drop("_bucket"))
-    staging = RunTables(spark, "catalogue-merge")
-    try:
-        replaced, _ = staging.write(merged.withColumn("_bucket", bucket_of(F.col("id"), buckets)), "buckets")
-        (
-            replaced.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(root)
-        )
-    finally:
-        staging.close()
+    return state_table(spark, root).read()
 
 
 def apply_updates_stream(
-    spark: SparkSession,
-    raw: DataFrame,
-    update_stream: DataFrame,
-    root: str,
-    checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, raw: DataFrame, update_stream: DataFrame, root: str, checkpoint: str
 ) -> StreamingQuery:
-    """Start merging streamed snapshots into the bucketed catalogue state under ``root``."""
-    buckets = initialise_state(spark, raw, root, buckets)
+    """Start merging streamed snapshots into the catalogue state under ``root``, first filled from ``raw``."""
+    table = state_table(spark, root)
+    table.start(initial_state(raw))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, root, buckets)
+        table.add(batch, batch_id)
+        table.compact()
 
     return (
         update_stream.writeStream.foreachBatch(merge)

@@ -4,21 +4,19 @@ Progress and aggregation state live in a checkpoint folder, so a stopped job res
 left off: each micro-batch is recorded before its output is committed, and a replayed batch
 rewrites the same output. Stateless cleaning appends to a Parquet folder through the exactly-once
 file sink. Aggregates whose result is bounded by the calendar run in complete mode and each batch
-replaces the result folder; word counts and hourly totals run in update mode and each batch
-replaces only the rows it changed, rewriting only the partitions they fall in. Either way a
-replay cannot double count. Distinct album counts keep every (year, artist, album) key in state,
+replaces the result folder; word counts and hourly totals run in update mode and each batch adds
+only the rows it changed, the newest of which counts (``streaming.changes``). Either way a replay
+cannot double count. Distinct album counts keep every (year, artist, album) key in state,
 which is what an exact distinct count over an unbounded stream needs.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackstats.plans import prepare, tracks
-from trackstats.plans.catalogue import utc_day
 from trackstats.schemas import CLEAN_TRACKS_SCHEMA
-from trackstats.sources.files import path_exists
-from trackstats.sources.scratch import RunTables
+from trackstats.streaming.changes import ChangedTable
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -57,42 +55,24 @@ def _replace_each_batch(result: DataFrame, output: str, checkpoint: str) -> Stre
     )
 
 
-def replace_changed_rows(spark: SparkSession, changed: DataFrame, output: str, keys: list[str], partition: str) -> None:
-    """Replace the rows of ``output`` whose ``keys`` appear in ``changed`` with the changed rows.
+def totals_table(spark: SparkSession, output: str, keys: list[str]) -> ChangedTable:
+    """Totals per ``keys`` under ``output``, of which the newest batch's value counts."""
+
+    def newest(base: DataFrame | None, changes: DataFrame) -> DataFrame:
+        rows = changes if base is None else changes.unionByName(base.withColumn("batch", F.lit(-1)))
+        values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch")])
+        return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("_values")).select(*keys, "_values.*")
+
+    return ChangedTable(spark, output, newest)
 
-    ``output`` is partitioned by ``partition``; only partitions that ``changed`` touches are read
-    and rewritten (dynamic partition overwrite from a staging table deleted afterwards).
-    Rewriting the same changed rows again gives the same table, so replays are safe.
-    """
-    touched = [r[0] for r in changed.select(partition).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, output):
-        current = spark.read.parquet(output).where(F.col(partition).isin(touched))
-        merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    else:
-        merged = changed
-    staging = RunTables(spark, "stream-merge")
-    try:
-        staged, _ = staging.write(merged, "rows")
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(output)
-        )
-    finally:
-        staging.close()
-
-
-def _merge_changed(
-    result: DataFrame, output: str, checkpoint: str, keys: list[str], partition: Column
-) -> StreamingQuery:
-    """Run an aggregate in update mode, merging each batch's changed rows into ``output``."""
-    spark = result.sparkSession
+
+def _merge_changed(result: DataFrame, output: str, checkpoint: str, keys: list[str]) -> StreamingQuery:
+    """Run an aggregate in update mode, adding each batch's changed rows to the totals in ``output``."""
+    table = totals_table(result.sparkSession, output, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_changed_rows(spark, batch.withColumn("_part", partition), output, keys, "_part")
+        table.add(batch, batch_id)
+        table.compact()
 
     return (
         result.writeStream.outputMode("update")
@@ -112,23 +92,18 @@ def albums_per_year_stream(raw_stream: DataFrame, output: str, checkpoint: str)
     return _replace_each_batch(result, output, checkpoint)
 
 
-WORD_BUCKETS = 64
+WORD_KEYS = ["word"]
+HOUR_KEYS = ["w", "id"]
 
 
 def title_word_counts_stream(raw_stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Occurrences of every non-stop title word, kept current as batches arrive.
-
-    Only the words a batch changes are written: the output is partitioned by a hash bucket of the
-    word, and each batch rewrites just the buckets its words fall in.
-    """
-    counts = tracks.title_word_counts(prepare.clean_tracks(raw_stream))
-    bucket = F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)).cast("int")
-    return _merge_changed(counts, output, checkpoint, ["word"], bucket)
+    """Occurrences of every non-stop title word, kept current as batches arrive."""
+    return _merge_changed(tracks.title_word_counts(prepare.clean_tracks(raw_stream)), output, checkpoint, WORD_KEYS)
 
 
-def read_partitioned_output(spark: SparkSession, output: str) -> DataFrame:
-    """A merged stream output without its partition column."""
-    return spark.read.parquet(output).drop("_part")
+def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The word counts that ``title_word_counts_stream`` keeps."""
+    return totals_table(spark, output, WORD_KEYS).read()
 
 
 def popular_tracks_per_year_stream(raw_stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -139,20 +114,18 @@ def popular_tracks_per_year_stream(raw_stream: DataFrame, output: str, checkpoin
 def updates_per_export_hour_stream(update_stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Per (export hour, track): rows and deletes, late arrivals included (no watermark).
 
-    The aggregate runs in update mode, so a micro-batch emits only the (hour, track) totals it
-    changed; they replace their old values in a table partitioned by export day, and only the
-    days a batch touches are rewritten (dynamic partition overwrite from a staging table that is
-    deleted afterwards). A replayed batch carries the same totals, so it rewrites the same values.
+    A micro-batch emits only the (hour, track) totals it changed, and these replace their old values.
+    A replayed batch carries the same totals.
     """
     per_track = update_stream.groupBy(F.window("exported_at", "1 hour").alias("w"), "id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("change_kind") == "delete").alias("deletes"),
     )
-    return _merge_changed(per_track, output, checkpoint, ["w", "id"], utc_day(F.col("w.start")))
+    return _merge_changed(per_track, output, checkpoint, HOUR_KEYS)
 
 
-def hourly_totals(per_track: DataFrame) -> DataFrame:
-    """Rows, distinct tracks and deletes per export hour from the per-(hour, track) totals."""
-    return per_track.drop("_part").groupBy("w").agg(
+def read_hourly_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Rows, distinct tracks and deletes per export hour from the stream's (hour, track) totals."""
+    return totals_table(spark, output, HOUR_KEYS).read().groupBy("w").agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("tracks"), F.sum("deletes").alias("deletes")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "tracks", "deletes")
