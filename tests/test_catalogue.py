@@ -73,7 +73,7 @@ def test_batched_merge_ends_like_the_batch_merge(spark):
     ]
     updates = spark.createDataFrame(rows, TRACK_UPDATES_SCHEMA)
     want = sorted(tuple(r) for r in catalogue.apply_updates(raw, updates).collect())
-    state = streaming._initial_state(raw)
+    state = streaming.initial_state(raw)
     for start in range(0, len(rows), 3):
         batch = updates.where(F.col("received_at").between(rows[start][-1], rows[min(start + 2, len(rows) - 1)][-1]))
         state = streaming.merge_snapshots(state, batch)

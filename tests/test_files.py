@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from trackstats.schemas import RAW_TRACK_COLUMNS, RAW_TRACKS_SCHEMA
 from trackstats.sources import files
 
@@ -26,3 +28,22 @@ def test_raw_export_dialect(spark):
         handle.write(",".join(RAW_TRACK_COLUMNS) + "\n" + line + "\n")
     row = files.read_raw_export_csv(spark, folder, RAW_TRACKS_SCHEMA).first()
     assert row.id == "t1" and row.track_name == 'The "Best", Live' and row.genre_id is None
+
+
+def test_a_csv_table_rejects_malformed_rows(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, "")], "i int, s string")
+    files.write_csv(df, str(tmp_path / "good"), lossless=True)
+    table = files.register_csv_table(spark, "csv_table_test", str(tmp_path / "good"), df.schema, lossless=True)
+    assert sorted(map(tuple, files.restore_empty_strings(table).collect())) == [(1, "a"), (2, "")]
+    (tmp_path / "bad.csv").write_text("i,s\nnone,a\n")
+    table = files.register_csv_table(spark, "csv_table_test", str(tmp_path / "bad.csv"), df.schema, lossless=True)
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|Malformed|FAILED_READ"):
+        table.collect()
+    spark.sql("DROP TABLE csv_table_test")
+
+
+def test_each_publication_replaces_the_table(spark, tmp_path):
+    for rows in (3, 5):
+        got = files.publish_table(spark, spark.range(rows), "published_test", str(tmp_path))
+        assert got.count() == rows == spark.table("published_test").count()
+    spark.sql("DROP TABLE published_test")

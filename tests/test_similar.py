@@ -1,11 +1,12 @@
 """Nearest tracks against a brute-force ranking, including identical profiles and distance ties."""
 
+import itertools
 import os
 
 import numpy as np
 
 from trackstats import jobs
-from trackstats.operators.neighbours import kd_boxes
+from trackstats.operators.neighbours import _numbered, _reached_leaves, learn_leaves, nearest_vectors, split_tree
 from trackstats.plans import similar
 from trackstats.schemas import RAW_TRACKS_SCHEMA
 
@@ -66,25 +67,32 @@ def test_catalogue_matches_brute_force(spark, data_root):
     _check(spark, raw, leaf_size=64)
 
 
-def test_kd_boxes_cover_the_sample():
-    sample = np.random.default_rng(1).random((500, 7))
-    _, boxes = kd_boxes(sample, 40)
-    inside = [sum(bool(np.all(lo <= p) and np.all(p < hi)) for lo, hi in boxes) for p in sample]
-    assert all(n == 1 for n in inside)
+def test_leaves_are_split_until_none_is_too_large(spark):
+    columns = [f"x{i}" for i in range(3)]
+    points = np.random.default_rng(1).random((5000, 3))
+    points[:2500, 0] = 0.25  # half of the points differ in two dimensions only
+    rows = [(f"p{i:04d}", *map(float, p)) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "key string, x0 double, x1 double, x2 double")
+    tree = learn_leaves(vectors, columns, leaf_size=5, sample_rows=500)
+    leaves = [reached[0] for reached in _reached_leaves(tree, points, np.zeros(len(points)))]
+    assert max(np.bincount(leaves)) <= 10
 
+    got: dict[str, set] = {}
+    for r in nearest_vectors(vectors, columns, 2, leaf_size=100, sample_rows=500).collect():
+        got.setdefault(r["key"], set()).add(r["neighbour"])
+    for i in range(0, 5000, 50):
+        order = np.argsort(((points - points[i]) ** 2).sum(axis=1))
+        assert got[f"p{i:04d}"] == {f"p{j:04d}" for j in order[1:3]}
 
-def test_tree_descent_reaches_every_leaf_the_ball_meets():
-    from trackstats.operators.neighbours import _reached_leaves
 
+def test_tree_descent_reaches_the_leaf_of_every_point_in_the_ball():
     rng = np.random.default_rng(2)
-    sample = rng.random((400, 7))
-    tree, boxes = kd_boxes(sample, 30)
-    coords, bound = rng.random((50, 7)), rng.random(50) * 0.3
+    points = rng.random((400, 7))
+    tree = _numbered(split_tree(points, 30), {}, itertools.count())
+    own = _reached_leaves(tree, points, np.zeros(len(points)))
+    assert all(len(leaves) == 1 for leaves in own)
+    coords, bound = rng.random((50, 7)), rng.random(50) * 0.6
     reached = _reached_leaves(tree, coords, bound)
     for row in range(50):
-        meets = set()
-        for leaf, (lower, upper) in enumerate(boxes):
-            gap = np.maximum(0.0, np.maximum(lower - coords[row], coords[row] - upper))
-            if np.sqrt((gap * gap).sum()) <= bound[row]:
-                meets.add(leaf)
-        assert meets <= set(reached[row])
+        inside = np.flatnonzero(np.sqrt(((points - coords[row]) ** 2).sum(axis=1)) <= bound[row])
+        assert {own[p][0] for p in inside} <= set(reached[row])

@@ -181,18 +181,8 @@ def peak_day_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned tracks written as lossless CSV and registered as a catalog table over the files.
-
-    The folder is named by a fingerprint of the raw files, so jobs over the same export share one
-    written copy and a changed export gets a fresh one.
-    """
-    version = files.input_fingerprint(spark, read_raw_tracks(spark, data_dir))
-    path = job_path(spark, data_dir, "cleaned_csv", version)
-    if not files.path_exists(spark, posixpath.join(path, "_SUCCESS")):
-        files.write_csv(cleaned(spark, data_dir), path, lossless=True)
-    name = table_name(data_dir, "cleaned_tracks")
-    files.register_csv_table(spark, name, path, CLEAN_TRACKS_SCHEMA, lossless=True)
-    return files.restore_empty_strings(spark.table(name))
+    """Cleaned tracks as a catalog table over Parquet files, written anew."""
+    return _stored(spark, data_dir, "cleaned_tracks", cleaned(spark, data_dir))
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -346,10 +336,9 @@ def apply_track_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all snapshots and publish the catalogue as a table, replacing it atomically."""
     raw = read_raw_tracks(spark, data_dir)
     updates = read_track_updates(spark, data_dir)
-    version = files.input_fingerprint(spark, raw, updates)
     merged = catalogue.apply_updates(raw, updates)
     base = job_path(spark, data_dir, "catalogue")
-    return files.publish_table(spark, merged, table_name(data_dir, "catalogue"), base, version)
+    return files.publish_table(spark, merged, table_name(data_dir, "catalogue"), base)
 
 
 def catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

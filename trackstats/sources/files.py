@@ -9,6 +9,8 @@ maps it back to the empty string, so only a value made of that single NUL charac
 trip. Multi-line reads cannot split one file across tasks, so lossless writers keep many files.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -103,7 +105,6 @@ def register_csv_table(
     """Register CSV files as an external catalog table (metadata only) and return it."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     options = _lossless_read_options() if lossless else {"header": "true"}
-    options.pop("mode", None)
     return spark.catalog.createTable(name, path=path, source="csv", schema=schema, **options)
 
 
@@ -159,27 +160,16 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
-def input_fingerprint(spark: SparkSession, *dfs: DataFrame) -> str:
-    """A digest of the files behind ``dfs`` (paths, sizes, modification times)."""
-    import hashlib
-
-    entries = []
-    for df in dfs:
-        for path in sorted(df.inputFiles()):
-            hadoop_path, fs = _hadoop_path(spark, path)
-            status = fs.getFileStatus(hadoop_path)
-            entries.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(entries).encode("utf-8")).hexdigest()[:16]
-
-
-def publish_table(spark: SparkSession, df: DataFrame, name: str, base: str, version: str) -> DataFrame:
+def publish_table(spark: SparkSession, df: DataFrame, name: str, base: str, version: str | None = None) -> DataFrame:
     """Replace the contents of catalog table ``name`` atomically with ``df``.
 
-    ``df`` is written once into ``base/version`` (skipped when that version is already complete),
-    then the table is pointed at it in one catalog operation, so readers see the old or the new
-    contents, never a mix. The same version published again changes nothing.
+    ``df`` is written into ``base/version``, then the table is pointed at it in one catalog
+    operation, so readers see the old or the new contents, never a mix. Without a ``version`` every
+    call writes a new one. A caller that can name its input's version, such as a table snapshot, may
+    pass it: a version that is already complete is not written again. Older versions stay for readers
+    that still use them; delete their folders by the age your readers need.
     """
-    target = f"{base.rstrip('/')}/{version}"
+    target = f"{base.rstrip('/')}/{version or uuid.uuid4().hex}"
     if not path_exists(spark, f"{target}/_SUCCESS"):
         df.write.mode("overwrite").parquet(target)
     if spark.catalog.tableExists(name):
