@@ -5,7 +5,8 @@ sets collapse first. Two different sets can only reach the similarity when they
 join looks them up by:
 
 * small sets (light) post every subset left after removing the elements two similar sets may
-  differ in; similar sets have such a subset in common;
+  differ in; similar sets have such a subset in common. A set that may miss nothing posts itself,
+  since a set of one element more may still be similar;
 * larger sets (heavy) post their rarest elements, so few that a similar set must hold one of
   them, and are found by scanning the list of every posted element. Shingles of frequent words come
   late in that order and shingles repeated all over the corpus last, so lists stay short. Where two
@@ -145,8 +146,9 @@ def _posted_sets(size: int, similarity: Fraction, common):
                     bits = (elements % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
                     odd = np.bincount(bits, minlength=64 * SKETCH_WORDS) & 1
                     sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
-                    rare.append(elements[order[: missing + 1]].view(np.int64) if missing else None)
-                    subsets.append(mix(np.append(digest - spread, digest)).view(np.int64) if missing == 1 else None)
+                    rare.append(elements[order[: missing + 1]].view(np.int64))
+                    smaller = digest - spread if missing else spread[:0]
+                    subsets.append(mix(np.append(smaller, digest)).view(np.int64) if missing <= 1 else None)
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id")[first : first + len(rows)],
