@@ -4,6 +4,9 @@ A target model and a background model, both of words given the word before, are
 whole corpus and share one vocabulary and one smoothing. A word that the target model finds less
 surprising than the background model lowers a text's difference, so texts like the target score
 low.
+
+The models hold every word and every pair of words, however rare. Pairs frequent enough to make up
+most of any text are few and go to every task; all others stay in a table that texts are joined to.
 """
 
 from collections.abc import Iterator
@@ -17,21 +20,16 @@ from trackstats.llm.joins import sized
 from trackstats.llm.words import Words, mix, spaced_words, text_chunks
 from trackstats.sources.scratch import RunTables
 
-VOCABULARY_WORDS = 200_000
-MODEL_PAIRS = 2_000_000
+FREQUENT_PAIRS = 2_000_000
 SMOOTHING = 20.0
 TASK_TOKENS = 2_000_000
-UNKNOWN = np.uint64(1)
 START = np.uint64(2)
 
 
-def _tokens(column: pa.Array, words: Words, vocabulary: np.ndarray | None) -> Iterator[tuple]:
+def _tokens(column: pa.Array, words: Words) -> Iterator[tuple]:
     """(first row, end row, words, row of each word, word before each word) for runs of rows."""
     for first, end, data, offsets in text_chunks(column):
         hashes, bounds, _, _ = words(data, offsets)
-        if vocabulary is not None and len(hashes):
-            at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-            hashes = np.where(vocabulary[at] == hashes, hashes, UNKNOWN) if len(vocabulary) else np.full_like(hashes, UNKNOWN)
         before = np.empty_like(hashes)
         before[1:] = hashes[:-1]
         starts = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -43,84 +41,71 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Counts of keys: all of them, and those from target texts."""
-    keys, wanted = np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts])
-    found, place = np.unique(keys, return_inverse=True)
+def _summed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Counts of pairs: all of them, and those from target texts."""
+    before, words, wanted = (np.concatenate(x) for x in zip(*parts))
+    _, firsts, place = np.unique(pair_key(before, words), return_index=True, return_inverse=True)
     every, target = np.bincount(place), np.bincount(place, wanted)
-    return pa.record_batch({"key": found.view(np.int64), "all": every.astype(np.int64), "target": target.astype(np.int64)})
+    return pa.record_batch(
+        {
+            "before": before[firsts].view(np.int64),
+            "word": words[firsts].view(np.int64),
+            "all": every.astype(np.int64),
+            "target": target.astype(np.int64),
+        }
+    )
+
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count pairs of words, summing over many texts before they leave."""
+    words, parts, size = Words(spaced_words()), [], 0
+    for batch in batches:
+        wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
+        for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
+            parts.append((before, hashes, wanted[first:end][rows]))
+            size += len(hashes)
+            if size >= TASK_TOKENS:
+                yield _summed(parts)
+                parts, size = [], 0
+    if size:
+        yield _summed(parts)
 
-def _count(vocabulary=None):
-    """Count words, or with a vocabulary pairs of words, summing over many texts before they leave."""
+
+def _surprise(totals: dict[str, int], vocabulary: int):
+    """Negative log probability of each pair's word under the target and the background model."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, parts, size = Words(spaced_words()), [], 0
-        known = None if vocabulary is None else vocabulary.value
         for batch in batches:
-            wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-            for first, end, hashes, rows, before in _tokens(batch.column("text"), words, known):
-                parts.append((hashes if known is None else pair_key(before, hashes), wanted[first:end][rows]))
-                size += len(hashes)
-                if size >= TASK_TOKENS:
-                    yield _summed(parts)
-                    parts, size = [], 0
-        if size:
-            yield _summed(parts)
+            column = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+            out = {"key": pair_key(column["before"].view(np.uint64), column["word"].view(np.uint64)).view(np.int64)}
+            for model in ("target", "all"):
+                chance = (column[f"word_{model}"] + 1) / (totals[model] + vocabulary)
+                context = column[f"before_{model}"]
+                seen = np.minimum(column[model], context)
+                out[f"{model}_surprise"] = -np.log((seen + SMOOTHING * chance) / (context + SMOOTHING))
+            yield pa.record_batch(out)
 
     return run
 
 
-def _kept(counted: DataFrame, most: int) -> np.ndarray:
-    """Sorted keys with their counts, at most ``most`` of them; rare keys go first."""
-    total = counted.agg(F.sum("all")).first()[0] or 0
-    rows = counted.where(F.col("all") >= max(2, -(-total // most))).toPandas()
-    order = np.argsort(rows["key"].to_numpy(np.int64).view(np.uint64))
-    return rows.iloc[order]
-
-
-class Models:
-    """Both models over one vocabulary: word and pair counts, all and target."""
-
-    def __init__(self, words, pairs, totals: tuple[float, float]) -> None:
-        self.words = words["key"].to_numpy(np.int64).view(np.uint64)
-        self.pairs = pairs["key"].to_numpy(np.int64).view(np.uint64)
-        self.word_counts = [words[c].to_numpy(np.float32) for c in ("target", "all")]
-        self.pair_counts = [pairs[c].to_numpy(np.float32) for c in ("target", "all")]
-        self.totals = totals
-        self.unknown = [max(t - float(c.sum(dtype=float)), 1.0) for t, c in zip(totals, self.word_counts)]
-
-    @staticmethod
-    def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return np.zeros(len(wanted))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], 0.0)
-
-    def surprise(self, before: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Negative log probability of each word under the target and the background model."""
-        out = []
-        pairs = pair_key(before, words)
-        for k in range(2):
-            single = np.where(words == UNKNOWN, self.unknown[k], self._look_up(self.words, self.word_counts[k], words))
-            context = np.where(before == UNKNOWN, self.unknown[k], self._look_up(self.words, self.word_counts[k], before))
-            chance = (single + 1) / (self.totals[k] + len(self.words) + 1)
-            seen = np.minimum(self._look_up(self.pairs, self.pair_counts[k], pairs), context)
-            out.append(-np.log((seen + SMOOTHING * chance) / (context + SMOOTHING)))
-        return out[0], out[1]
-
-
-def _score(models):
+def _score(frequent):
+    """Per text: its summed surprise over frequent pairs, and the keys of its other pairs."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
+        keys, surprises = frequent.value
         for batch in batches:
-            for first, end, hashes, rows, before in _tokens(batch.column("text"), words, models.value.words):
-                count = np.bincount(rows, minlength=end - first)
-                sums = [np.bincount(rows, x, end - first) for x in models.value.surprise(before, hashes)]
-                target, background = (x / np.maximum(count, 1) for x in sums)
+            for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
+                wanted, size = pair_key(before, hashes), end - first
+                at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+                known = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+                sums = [np.bincount(rows[known], x[at[known]], size).astype(float) for x in surprises]
+                ends = np.append(0, np.cumsum(np.bincount(rows[~known], minlength=size)))
+                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wanted[~known].view(np.int64)))
+                count = pa.array(np.bincount(rows, minlength=size), pa.int64())
                 yield pa.record_batch(
-                    [batch.column("doc_id")[first:end], pa.array(count, pa.int64()), *map(pa.array, (target, background, target - background))],
-                    ["doc_id", "n_words", "target", "background", "difference"],
+                    [*(batch.column(c)[first:end] for c in ("row", "doc_id")), count, *map(pa.array, sums), rare],
+                    ["row", "doc_id", "n_words", "target", "background", "rare"],
                 )
 
     return run
@@ -129,10 +114,9 @@ def _score(models):
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, target and background cross-entropy and their difference.
 
-    ``targets`` (doc_id) names the target texts; the background is every text. The vocabulary holds
-    at most ``VOCABULARY_WORDS`` words and the models ``MODEL_PAIRS`` pairs, counted over all texts;
-    rarer words count as one unknown word and rarer pairs fall back to their word. Texts without
-    words score 0. Repeated rows count repeatedly and score alike. Other columns are not read.
+    ``targets`` (doc_id) names the target texts; the background is every text. Both models count
+    every word and every pair of words of all texts. Texts without words score 0. Repeated rows
+    count repeatedly and score alike. Other columns are not read.
     """
     spark = docs.sparkSession
     scratch = RunTables(spark, "crossentropy")
@@ -140,19 +124,53 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left").select(
         "text", F.coalesce("is_target", F.lit(False)).alias("is_target")
     )
-    schema = "key long, all long, target long"
-
-    def summed(vocabulary=None) -> DataFrame:
-        counted = marked.mapInArrow(_count(vocabulary), schema).groupBy("key")
-        return scratch.write(counted.agg(F.sum("all").alias("all"), F.sum("target").alias("target")), "counts")[0]
-
-    words = summed()
-    totals = tuple(float(x or 0) for x in words.agg(F.sum("target"), F.sum("all")).first())
-    vocabulary = _kept(words, VOCABULARY_WORDS)
-    keys = vocabulary["key"].to_numpy(np.int64).view(np.uint64)
-    pairs = _kept(summed(spark.sparkContext.broadcast(keys)), MODEL_PAIRS)
-    scratch.close()
-    models = spark.sparkContext.broadcast(Models(vocabulary, pairs, totals))
-    return docs.select("doc_id", "text").mapInArrow(
-        _score(models), "doc_id long, n_words long, target double, background double, difference double"
+    sums = [F.sum(c).alias(c) for c in ("all", "target")]
+    pairs, pairs_path = scratch.write(
+        marked.mapInArrow(_count, "before long, word long, all long, target long").groupBy("before", "word").agg(*sums),
+        "pairs",
+    )
+    words, words_path = scratch.write(pairs.groupBy("word").agg(*sums), "words")
+    size, *totals = words.agg(F.count(F.lit(1)), *(F.coalesce(x, F.lit(0)) for x in sums)).first()
+    surprise = _surprise(dict(zip(("all", "target"), totals)), size)
+    known = sized(words)
+
+    def modelled(some: DataFrame) -> DataFrame:
+        counted = some.join(known.toDF("word", "word_all", "word_target"), "word").join(
+            known.toDF("before", "before_all", "before_target"), "before", "left"
+        )
+        return counted.na.fill(0, ["before_all", "before_target"]).mapInArrow(
+            surprise, "key long, target_surprise double, all_surprise double"
+        )
+
+    is_frequent = F.col("all") >= max(2, -(-totals[0] // FREQUENT_PAIRS))
+    rows = modelled(pairs.where(is_frequent)).toPandas()
+    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    surprises = [rows[c].to_numpy(float)[order] for c in ("target_surprise", "all_surprise")]
+    frequent = spark.sparkContext.broadcast((keys[order], surprises))
+    texts, texts_path = scratch.write(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+            _score(frequent),
+            "row long, doc_id long, n_words long, target double, background double, rare array<long>",
+        ),
+        "texts",
+    )
+    rest = (
+        texts.select("row", F.explode("rare").alias("key"))
+        .join(modelled(pairs.where(~is_frequent)), "key")
+        .groupBy("row")
+        .agg(F.sum("target_surprise").alias("more_target"), F.sum("all_surprise").alias("more_background"))
+    )
+    target, background = (
+        (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))) / F.greatest("n_words", F.lit(1)) for c in ("target", "background")
+    )
+    scores, _ = scratch.write(
+        texts.drop("rare").join(rest, "row", "left").select(
+            "doc_id", "n_words", target.alias("target"), background.alias("background"),
+            (target - background).alias("difference"),
+        ),
+        "scores",
     )
+    for path in (pairs_path, words_path, texts_path):
+        scratch.remove(path)
+    return scores
