@@ -23,10 +23,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group sharing four fifths of its five-word shingles."""
-    groups = jaccard.similar_text_groups(docs, shingle_words=5, similarity=Fraction(4, 5))
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group sharing four fifths of its five-word shingles.
+
+    Rows are told apart by a number of their own, written down with them, so rows without a doc_id
+    or with the same one are grouped like any others. The smallest doc_id is first, none is last.
+    """
+    tables = RunTables(spark, "near-copies")
+    rows, _ = tables.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = jaccard.similar_text_groups(
+        rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, similarity=Fraction(4, 5)
+    ).select(F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
