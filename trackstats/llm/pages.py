@@ -4,10 +4,11 @@ Pages of a host share their frame: menus, notices, footers. Sorted by host and U
 page is the most alike one, so the lines that a page shares with it, in the same order, belong to
 the frame and are deleted. The alignment is a longest common subsequence of text lines.
 
-Markup overrides the comparison where it is explicit. Elements that say they are not content
+Markup narrows the comparison where it is explicit. Elements that say they are not content
 (navigation, forms, scripts, adverts, comments and the like) go even when their text is unique to
-the page, and text inside an ``article`` or ``main`` element stays even when a copy of the page
-lies under a neighbouring URL; such an element, when a page has one, is all of its content.
+the page. An ``article`` or ``main`` element, when a page has one, holds all of its content, less
+the lines that the neighbour's content repeats. Pages that have most of that content in common are
+copies of each other, which says nothing about the frame, so neither loses text to the other.
 """
 
 import html
@@ -16,9 +17,11 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackstats.sources.scratch import RunTables
+
 # Elements whose text is never content.
 SKIPPED = frozenset(
     "head title script style template noscript nav aside footer form button select textarea svg iframe object".split()
@@ -122,11 +125,14 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def _content(page: dict) -> list[str]:
+    """Lines of the page's main element, or all lines when it has none."""
+    return [x["line"] for x in page["lines"] if x["main"]] or [x["line"] for x in page["lines"]]
+
+
 def _main_text(page: dict, before: dict | None, after: dict | None) -> str:
     """The page's content lines, given its neighbours in URL order."""
-    lines = page["lines"]
-    if any(x["main"] for x in lines):
-        return " ".join(x["line"] for x in lines if x["main"])
+    own, has_main = _content(page), any(x["main"] for x in page["lines"])
 
     def alike(other: dict | None) -> int:
         if other is None or other["host"] != page["host"]:
@@ -136,11 +142,15 @@ def _main_text(page: dict, before: dict | None, after: dict | None) -> str:
             min(len(page["path"]), len(other["path"])),
         )
 
-    nearest = max((before, after), key=alike)
-    shared: set[int] = set()
-    if alike(nearest) >= 0 and nearest["path"] != page["path"]:
-        shared = shared_lines([x["line"] for x in lines], [x["line"] for x in nearest["lines"]])
-    return " ".join(x["line"] for k, x in enumerate(lines) if k not in shared)
+    for other in sorted((before, after), key=alike, reverse=True):
+        if alike(other) < 0 or other["path"] == page["path"]:
+            if has_main:
+                continue
+            break
+        shared = shared_lines(own, _content(other) if has_main else [x["line"] for x in other["lines"]])
+        if not has_main or 2 * sum(len(own[k]) for k in shared) <= sum(map(len, own)):
+            return " ".join(x for k, x in enumerate(own) if k not in shared)
+    return " ".join(own)
 
 
 _LINES = pa.list_(pa.struct([("line", pa.string()), ("main", pa.bool_())]))
@@ -155,8 +165,19 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*batch.drop_columns(["html"]).columns, pa.array(lines, _LINES)], [*batch.schema.names[:-1], "lines"])
 
 
+_PAGE = pa.struct([("host", pa.string()), ("path", pa.string()), ("lines", _LINES)])
+_WALKED = pa.schema(
+    [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("is_last", pa.bool_())]
+    + [(name, _PAGE) for name in ("before", "page", "after")]
+)
+
+
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk pages in URL order, each with the page before and after it."""
+    """Walk a range's pages in URL order, each with the page before and after it.
+
+    The first and the last page have a neighbour in another range, so they leave without text but
+    with their lines and those of the neighbour they have.
+    """
 
     def pages() -> Iterator[dict | None]:
         for batch in batches:
@@ -167,25 +188,33 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before, page, done = None, None, []
     for after in pages():
         if page is not None:
-            done.append((page["page_id"], page["url"], _main_text(page, before, after)))
+            row = {"page_id": page["page_id"], "url": page["url"]}
+            if before is None or after is None:
+                row |= {"is_last": before is not None, "before": before, "page": page, "after": after}
+            else:
+                row["text"] = _main_text(page, before, after)
+            done.append(row)
         before, page = page, after
         if done and (len(done) >= ROWS_OUT or after is None):
-            ids, urls, texts = zip(*done)
-            yield pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
-                ["page_id", "url", "text"],
-            )
+            yield pa.RecordBatch.from_pylist(done, _WALKED)
             done = []
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of pages that come with both neighbours."""
+    for batch in batches:
+        texts = [_main_text(x["page"], x["before"], x["after"]) for x in batch.to_pylist()]
+        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     White space inside a block becomes one space and blocks are joined by one space. NULL and empty
     pages have empty text; a page alone on its host is compared with nothing; repeated rows and
     pages of one path are not compared with each other. Pages are dealt out by ranges of host and
-    path, so a very large host spreads over many tasks; the first and last page of a range are
-    compared with their neighbour inside it. Other columns are not read.
+    path, so a very large host spreads over many tasks; the first and last page of a range then meet
+    their neighbours in the ranges beside it. Other columns are not read.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://", "")
     placed = pages.select(
@@ -197,8 +226,28 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = placed.mapInArrow(
         _parse, "page_id long, url string, host string, path string, lines array<struct<line:string,main:boolean>>"
     )
-    return (
+    page = "struct<host:string,path:string,lines:array<struct<line:string,main:boolean>>>"
+    walked, _ = RunTables(pages.sparkSession, "pages").write(
         parsed.repartitionByRange("host", "path", "page_id")
         .sortWithinPartitions("host", "path", "page_id")
-        .mapInArrow(_difference, "page_id long, url string, text string")
+        .mapInArrow(
+            _difference,
+            f"page_id long, url string, text string, is_last boolean, before {page}, page {page}, after {page}",
+        )
+        .withColumn("place", F.spark_partition_id() * 2 + F.col("is_last").cast("int")),
+        "walked",
+    )
+    edges = walked.where(F.col("place").isNotNull())
+    order = Window.orderBy("place")  # two short rows per range
+    beside = edges.select("place", F.lag("place").over(order).alias("place_before"), F.lead("place").over(order).alias("place_after"))
+    finished = (
+        edges.join(beside, "place")
+        .join(edges.select(F.col("place").alias("place_before"), F.col("page").alias("page_before")), "place_before", "left")
+        .join(edges.select(F.col("place").alias("place_after"), F.col("page").alias("page_after")), "place_after", "left")
+        .select(
+            "page_id", "url", "page",
+            F.coalesce("before", "page_before").alias("before"), F.coalesce("after", "page_after").alias("after"),
+        )
+        .mapInArrow(_finish, "page_id long, url string, text string")
     )
+    return walked.where(F.col("place").isNull()).select("page_id", "url", "text").unionByName(finished)
