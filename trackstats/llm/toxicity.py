@@ -3,6 +3,7 @@
 Four small transducers read a clause word by word: one looks for a target ("you"), one for a
 negation, one for reported speech, and one for insults and threats. Their product is one automaton
 whose arcs emit how an insult or threat was meant: plain, aimed at someone, negated or reported.
+A target may also follow ("I will kill you"), so the target transducer first reads the clause backwards.
 A text's score comes from these weighted readings, so a quoted or denied insult weighs less than
 the same word thrown at a reader.
 
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -56,10 +58,10 @@ def _scope_machine(symbol: str, length: int) -> dict[tuple[int, str], int]:
     }
 
 
-def compose_grammar() -> dict[tuple[tuple[int, int, int], str], tuple[tuple[int, int, int], str | None]]:
+def compose_grammar() -> dict[tuple[tuple[int, int, int], str, bool], tuple[tuple[int, int, int], str | None]]:
     """Product of the target, negation and report machines with the insult and threat outputs.
 
-    Keys are (state, word kind); values (next state, emitted reading or None). Kinds: T target,
+    Keys are (state, word kind, whether a target follows); values (next state, emitted reading or None). Kinds: T target,
     N negation, R report, I insult, H threat, O other. Reports reach to the end of their clause.
     """
     target, negation = _scope_machine("T", SCOPE), _scope_machine("N", SCOPE)
@@ -68,18 +70,18 @@ def compose_grammar() -> dict[tuple[tuple[int, int, int], str], tuple[tuple[int,
     seen = set(frontier)
     while frontier:
         state = frontier.pop()
-        for kind in "TNRIHO":
+        for kind, ahead in product("TNRIHO", (False, True)):
             following = (target[state[0], kind], negation[state[1], kind], report[state[2], kind])
             reading = None
             if kind in "IH":
                 reading = (
                     "reported" if state[2] else "negated" if state[1]
-                    else "threat" if kind == "H" and state[0]
-                    else "targeted" if state[0] else "plain"
+                    else "threat" if kind == "H" and (state[0] or ahead)
+                    else "targeted" if state[0] or ahead else "plain"
                 )
                 if kind == "H" and reading in ("plain", "targeted"):
                     reading = None
-            arcs[state, kind] = (following, reading)
+            arcs[state, kind, ahead] = (following, reading)
             if following not in seen:
                 seen.add(following)
                 frontier.append(following)
@@ -96,6 +98,7 @@ class Grammar:
 
     def __post_init__(self) -> None:
         self.arcs = compose_grammar()
+        self.target = _scope_machine("T", SCOPE)
 
     def weight(self, word: str) -> float:
         """Weight of the most specific lexicon term matching a word; 0 when none does."""
@@ -114,16 +117,23 @@ class Grammar:
         if not weights and distinct.isdisjoint(THREATS):
             return totals
         for clause in CLAUSE.split(lowered):
+            words = WORD.findall(clause)
+            kinds = [
+                "I" if word in weights else "T" if word in TARGETS else "N" if word in NEGATIONS
+                else "R" if word in REPORTS else "H" if word in THREATS else "O"
+                for word in words
+            ]
+            if "I" not in kinds and "H" not in kinds:
+                continue
+            ahead, left = [], 0
+            for kind in reversed(kinds):
+                ahead.append(left > 0)
+                left = self.target[left, kind]
             state = (0, 0, 0)
-            for word in WORD.findall(clause):
-                weight = weights.get(word)
-                kind = (
-                    "I" if weight else "T" if word in TARGETS else "N" if word in NEGATIONS
-                    else "R" if word in REPORTS else "H" if word in THREATS else "O"
-                )
-                state, reading = self.arcs[state, kind]
+            for word, kind, follows in zip(words, kinds, reversed(ahead)):
+                state, reading = self.arcs[state, kind, follows]
                 if reading:
-                    totals[READINGS.index(reading)] += weight or 1.0
+                    totals[READINGS.index(reading)] += weights.get(word, 1.0)
         return np.log1p(totals)
 
     def score(self, text: str | None) -> float:
