@@ -19,19 +19,20 @@ from trackstats.sources.scratch import RunTables
 BITS = 64
 TWO_VOTES = (1 << 32) + 1
 ROWS_PER_RANGE = 2_000
+MOST_RANGES = 10_000
 
 
 def _weight(word: Column) -> Column:
-    """Votes of a word: none up to three characters, then ever more up to twelve."""
+    """Votes of a word: one up to three characters, then ever more up to twelve."""
     extra = F.greatest(F.least(F.char_length(word), F.lit(12)) - 3, F.lit(0))
-    return (extra * extra).cast("long")
+    return F.when(word == "", 0).otherwise(extra * extra + 1).cast("long")
 
 
 def fingerprints(texts: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
     """One row per distinct ``keys`` with a 64-bit fingerprint (long) for each text column.
 
-    ``columns`` maps text columns to the names of their fingerprints. NULL, empty texts and texts of
-    short words only have fingerprint 0. A text may weigh up to 2 ** 32 votes.
+    ``columns`` maps text columns to the names of their fingerprints. NULL, empty and blank
+    texts have fingerprint 0. A text may weigh up to 2 ** 32 votes.
     """
     names = list(columns)
     versions = F.array(*(F.struct(F.lit(k).alias("version"), F.col(c).alias("text")) for k, c in enumerate(names)))
@@ -66,18 +67,33 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.cos(differing * (3.141592653589793 / BITS)), F.lit(0.0))
 
 
+def id_range(docs: DataFrame) -> Column:
+    """Number of the range a doc_id lies in; ranges are cut at quantiles, so gaps between ids do not matter.
+
+    A range has about ``ROWS_PER_RANGE`` rows, more only when that would take over ``MOST_RANGES``.
+    """
+    ranges = min(docs.count() // ROWS_PER_RANGE + 1, MOST_RANGES)
+    shares = [k / ranges for k in range(1, ranges)]
+    cuts = docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] if shares else None
+    if not cuts:
+        return F.lit(0)
+    bounds = F.lit(sorted(set(cuts))).cast("array<long>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))))
+
+    def search(at: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), search)
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``next_id`` and ``next_text`` of the next larger doc_id.
 
     The largest doc_id is followed by the smallest. Ids are cut into ranges of about
-    ``ROWS_PER_RANGE`` rows; each range also gets a copy of the next range's first row, so no task
+    equal numbers of rows; each range also gets a copy of the next range's first row, so no task
     sorts more than its own range.
     """
-    least, most, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    width = max(1, ((most or 0) - (least or 0) + 1) * ROWS_PER_RANGE // max(rows, 1))
-    ranged = docs.withColumn("_range", F.floor((F.col("doc_id") - F.lit(least or 0)) / width)).withColumn(
-        "_guard", F.lit(False)
-    )
+    ranged = docs.withColumn("_range", id_range(docs)).withColumn("_guard", F.lit(False))
     heads = ranged.groupBy("_range").agg(F.min("doc_id").alias("doc_id"))
     by_range = Window.orderBy("_range")
     whole = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
