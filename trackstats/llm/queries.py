@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.llm import (
+    anomalies,
+    clusters,
     contamination,
     crossentropy,
     fingerprints,
+    interactions,
     jaccard,
     pages,
     pieces,
@@ -23,6 +26,7 @@ from trackstats.llm import (
     resampling,
     toxicity,
 )
+from trackstats.sources.scratch import RunTables
 
 KEY_CONF = "trackstats.pseudonym.key"
 
@@ -115,3 +119,38 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occurred before."""
     return repeats.remove_repeats(read(spark, folder, "documents"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of every document and whether it is kept, calibrated on four in five labels.
+
+    The counts are written once, so that texts are read once.
+    """
+    counts = anomalies.rule_statistics(read(spark, folder, "documents"))
+    statistics, _ = RunTables(spark, "rule-counts").write(counts, "counts")
+    judge = anomalies.fit_judge(statistics, read(spark, folder, "labels").where(~held_out()))
+    return anomalies.judge_documents(statistics, judge).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "anomaly"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, its squared distance, and digests and inertia of the clusters."""
+    found = clusters.cluster_vectors(read(spark, folder, "embeddings"))
+    per_cluster = found.centroids.select(
+        "cluster",
+        F.expr("try_cast(inertia AS long)").alias("cluster_inertia"),
+        F.expr("try_cast(total_inertia AS long)").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return found.assignments.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove at each step of each order, per language."""
+    cells = interactions.failure_cells(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return interactions.audit_filters(cells, "ABCDE")
