@@ -211,6 +211,16 @@ def anomaly_score(forest: Forest) -> Column:
     return score(*[F.col(name) for name in COUNTS])
 
 
+def _drawn(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, drawn by hash: the same ones however the table is partitioned.
+
+    A first cut at a hash value leaves a few more than needed, so tasks do not each send ``most`` rows.
+    """
+    place = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1 << 40))
+    share = min(1.0, 1.2 * most / max(rows.count(), 1))
+    return rows.where(place < int(share * (1 << 40))).orderBy(place, "doc_id", *COUNTS).limit(most)
+
+
 def fit_judge(
     statistics: DataFrame, labels: DataFrame, sample_rows: int = 20_000, bins: int = 1000, good_weight: float = 10.0
 ) -> Judge | None:
@@ -223,7 +233,7 @@ def fit_judge(
     there is no judge; without bad ones nothing is rejected.
     """
     passed = statistics.where(~base_failed())
-    drawn = passed.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows).toPandas()
+    drawn = _drawn(passed, sample_rows).toPandas()
     if drawn.empty:
         return None
     forest = Forest.fit(_ratios(drawn))

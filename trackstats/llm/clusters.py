@@ -228,9 +228,11 @@ def cluster_vectors(
     """
     spark = vectors.sparkSession
     whole = integer_vectors(vectors, size, scale)
-    drawn = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    first = whole.orderBy(drawn.asc_nulls_last(), "vector").limit(k).collect()
-    centroids = np.array([r["vector"] for r in first], np.int64).reshape(-1, size)
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    drawn = whole.select(F.coalesce(digest, F.lit("without id")).alias("drawn"), "vector")
+    # gathered by a task, as the driver would get ``k`` rows from every partition
+    first = drawn.orderBy("drawn", "vector").limit(k).agg(F.array_sort(F.collect_list(F.struct("drawn", "vector"))))
+    centroids = np.array([r["vector"] for r in first.first()[0]], np.int64).reshape(-1, size)
     blocks, _ = RunTables(spark, "vector-blocks").write(curve_blocks(whole, size, block_rows), "blocks")
     for _ in range(iterations):
         sizes, sums, _ = _totals(blocks, centroids)
