@@ -36,7 +36,7 @@ def plain_counts(text):
     return (
         len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
         len(lines) - len(set(lines)), len(repeated), failed,
-    )
+    )
 
 
 def test_counts_equal_plain_counting(spark, folder):

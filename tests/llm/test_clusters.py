@@ -53,7 +53,7 @@ def test_clusters_equal_plain_k_means(spark, folder, count):
     assert dict(result.dtypes) == {
         "vec_id": "bigint", "cluster": "int", "distance": "bigint",
         "cluster_inertia": "bigint", "inertia": "bigint", "centroid_sha256": "string",
-    }
+    }
     assert {tuple(r) for r in result.collect()} == plain_clusters(rows)
 
 

@@ -25,7 +25,7 @@ from trackstats.llm.words import Words, byte_codes, mix, shingles, text_chunks
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_distinct_words", "n_capitals", "n_marks",
-)
+)
 WINDOW = 5
 SYMBOLS, CAPITALS, MARKS = b"#*$%&|<>", bytes(range(65, 91)), b".,;:!?"
 SPACES = b" \t\n\x0b\x0c\r"
