@@ -6,6 +6,7 @@ import os
 import numpy as np
 
 from trackstats import jobs
+from trackstats.operators.approximate import approximate_neighbours
 from trackstats.operators.neighbours import _numbered, _reached_leaves, learn_leaves, nearest_vectors, split_tree
 from trackstats.plans import similar
 from trackstats.schemas import RAW_TRACKS_SCHEMA
@@ -96,3 +97,57 @@ def test_tree_descent_reaches_the_leaf_of_every_point_in_the_ball():
     for row in range(50):
         inside = np.flatnonzero(np.sqrt(((points - coords[row]) ** 2).sum(axis=1)) <= bound[row])
         assert {own[p][0] for p in inside} <= set(reached[row])
+
+
+def _recall(found, profiles, k=5):
+    """Share of rows no further than the true k-th nearest, after checking the rows' form."""
+    coords = {r.id: np.array([r[f] for f in similar.AUDIO_FEATURES]) for r in profiles}
+    points = np.array(list(coords.values()))
+    # each track is at distance 0 from itself, so the k-th other one comes after it
+    reach = {track: np.sort(np.sqrt(((points - own) ** 2).sum(axis=1)))[k] for track, own in coords.items()}
+    tracks = {}
+    for row in found:
+        assert row.id != row.neighbour
+        assert abs(row.distance - np.sqrt(((coords[row.id] - coords[row.neighbour]) ** 2).sum())) < 1e-12
+        tracks.setdefault(row.id, []).append((row.rank, row.distance, row.neighbour))
+    assert tracks.keys() == coords.keys()
+    for rows in tracks.values():
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(1, k + 1)) and len({r[2] for r in rows}) == k
+        assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+    return np.mean([row.distance <= reach[row.id] + 1e-12 for row in found])
+
+
+def test_approximate_neighbours_keep_their_recall(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    found = jobs.similar_tracks_approximate(spark, data_dir).collect()
+    assert _recall(found, similar.audio_profiles(jobs.read_raw_tracks(spark, data_dir)).collect()) >= 0.95
+
+
+def test_approximate_neighbours_of_crowded_profiles(spark):
+    # Made-up profiles: forty equal tracks, three equal ones and single ones.
+    rng = np.random.default_rng(6)
+    rows = [(f"dup{i:02d}", [0.5] * 7) for i in range(40)] + [(f"few{i}", [0.1] * 7) for i in range(3)]
+    raw = _raw_rows(spark, rows + [(f"r{i:03d}", rng.random(7).tolist()) for i in range(60)])
+    assert _recall(similar.similar_tracks_approximate(raw).collect(), similar.audio_profiles(raw).collect()) == 1
+
+
+def test_approximate_neighbours_of_few_tracks_are_all_others(spark):
+    raw = _raw_rows(spark, [("a", [0.0] * 7), ("b", [0.1] * 7), ("c", [0.3] * 7)])
+    got = sorted((r.id, r.rank, r.neighbour) for r in similar.similar_tracks_approximate(raw).collect())
+    assert got == [("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("b", 2, "c"), ("c", 1, "b"), ("c", 2, "a")]
+    assert similar.similar_tracks_approximate(_raw_rows(spark, [("a", [0.0] * 7)])).count() == 0
+    assert similar.similar_tracks_approximate(_raw_rows(spark, [])).count() == 0
+
+
+def test_trees_of_many_parts_are_added_until_the_recall_is_reached(spark):
+    points = np.random.default_rng(9).random((3000, 3))
+    rows = [(f"v{i:04d}", *map(float, p)) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "key string, x double, y double, z double")
+    found = approximate_neighbours(vectors, ["x", "y", "z"], 4, recall=0.99, leaf_size=30, part_rows=200, trees=1)
+    apart = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    reach = np.sort(apart, axis=1)[:, 3]
+    rows = found.collect()
+    assert len(rows) == 4 * 3000
+    assert np.mean([r.distance <= reach[int(r.key[1:])] + 1e-12 for r in rows]) >= 0.98

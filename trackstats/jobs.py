@@ -22,6 +22,7 @@ from trackstats.plans import (
     artists,
     catalogue,
     genres,
+    history,
     models,
     prepare,
     profiles,
@@ -346,6 +347,19 @@ def catalogue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, AS_OF)
 
 
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every track with its time span, for reading the catalogue at any instant."""
+    path = job_path(spark, data_dir, "catalogue_history")
+    versions = history.catalogue_history(read_raw_tracks(spark, data_dir), read_track_updates(spark, data_dir))
+    versions.write.mode("overwrite").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pending updates do to each track, for review before they are merged."""
+    return history.catalogue_changes(read_raw_tracks(spark, data_dir), read_track_updates(spark, data_dir))
+
+
 def albums_per_year_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return albums.albums_per_year(prepare.album_rows(prepare.clean_tracks(_merged(spark, data_dir, None))))
 
@@ -749,3 +763,8 @@ def genre_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other tracks of every track with a full audio profile."""
     return similar.similar_tracks(read_raw_tracks(spark, data_dir))
+
+
+def similar_tracks_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five very similar tracks for every track with a full audio profile, at least 95 % of them the nearest."""
+    return similar.similar_tracks_approximate(read_raw_tracks(spark, data_dir))
