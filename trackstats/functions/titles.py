@@ -32,3 +32,8 @@ def title_words(title: Column) -> Column:
     A NULL title gives NULL, so exploding it yields no word.
     """
     return F.split(normalize_letters(title), " ", -1)
+
+
+def plain_text(text: Column) -> Column:
+    """Lower case, without outer spaces and with each run of spaces made one (only U+0020 counts)."""
+    return F.trim(F.regexp_replace(F.lower(text), " +", " "))

@@ -21,11 +21,14 @@ from trackstats.plans import (
     approx,
     artists,
     catalogue,
+    clusters,
+    cube,
     genres,
     history,
     models,
     prepare,
     profiles,
+    records,
     similar,
     sql_versions,
     tracks,
@@ -399,6 +402,37 @@ def artist_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.artist_collaboration_rank(read_raw_tracks(spark, data_dir))
 
 
+def artist_collaboration_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.artist_collaboration_cores(read_raw_tracks(spark, data_dir))
+
+
+def misspelt_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.misspelt_artist_names(read_raw_tracks(spark, data_dir))
+
+
+def reissued_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.reissued_songs(read_raw_tracks(spark, data_dir))
+
+
+def related_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return artists.related_genres(read_raw_tracks(spark, data_dir))
+
+
+def track_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one nested record per track for serving and search."""
+    path = job_path(spark, data_dir, "track_records")
+    nested = records.track_records(read_raw_tracks(spark, data_dir))
+    nested.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def release_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cells of the full export and total those of all stored exports."""
+    folder = job_path(spark, data_dir, "release_cells")
+    cube.store_cells(cube.release_cells(read_raw_tracks(spark, data_dir)), folder, "full")
+    return cube.release_cube(spark.read.parquet(folder))
+
+
 # Export files ------------------------------------------------------------------------------
 
 
@@ -748,6 +782,10 @@ def track_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.track_feature_clusters(read_raw_tracks(spark, data_dir))
 
 
+def track_feature_clusters_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.track_feature_clusters_fixed(read_raw_tracks(spark, data_dir))
+
+
 def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.popularity_model(read_raw_tracks(spark, data_dir))
 

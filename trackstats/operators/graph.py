@@ -6,7 +6,7 @@ lineage never grows with the number of rounds and a lost executor recomputes at
 A round's table is deleted as soon as the next one is written, so a run leaves only its result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackstats.sources.scratch import RunTables
@@ -136,3 +136,44 @@ def random_walk_scores(
             break
     rounds.remove(both_path)
     return scores.select("node", "score")
+
+
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, degree, core): how many neighbours each node has and the deepest core it belongs to.
+
+    A node is in the k-core if it belongs to a set of nodes each joined to at least k others of it.
+    Every node starts with its degree as its bound. A round lowers it to the greatest number h such
+    that h of its neighbours have a bound of at least h; the bounds stop moving at the core numbers.
+    Neighbours are counted per bound before they reach their node, no bound above the node's own being
+    told apart, so a node with very many neighbours brings few rows to a task.
+    """
+    rounds = RunTables(nodes.sparkSession, "cores")
+    links, _ = rounds.write(undirected(edges), "links")
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+    bounds, path = rounds.write(degrees.withColumn("core", F.col("degree")), "bounds")
+    while True:
+        theirs = bounds.select(F.col("node").alias("dst"), F.col("core").alias("their_core"))
+        own = bounds.select(F.col("node").alias("src"), F.col("core").alias("own_core"))
+        counted = (
+            links.join(theirs, "dst")
+            .join(own, "src")
+            .groupBy("src", F.least("their_core", "own_core").alias("bound"))
+            .agg(F.count(F.lit(1)).alias("neighbours"))
+        )
+        downwards = Window.partitionBy("src").orderBy(F.col("bound").desc())
+        reached = counted.withColumn("at_least", F.sum("neighbours").over(downwards))
+        lowered = reached.groupBy(F.col("src").alias("node")).agg(F.max(F.least("bound", "at_least")).alias("lowered"))
+        moved, moved_path = rounds.write(
+            bounds.join(lowered, "node").select(
+                "node", "degree", F.col("lowered").alias("core"), (F.col("lowered") < F.col("core")).alias("_moved")
+            ),
+            "bounds",
+        )
+        rounds.remove(path)
+        bounds, path = moved.drop("_moved"), moved_path
+        if not moved.where("_moved").limit(1).count():
+            break
+    none = F.lit(0).cast("bigint")
+    return nodes.join(bounds, "node", "left").select(
+        "node", F.coalesce("degree", none).alias("degree"), F.coalesce("core", none).alias("core")
+    )

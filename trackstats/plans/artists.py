@@ -7,8 +7,9 @@ partial aggregate, so the huge compilation credit is spread over many tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackstats.functions import release_day
-from trackstats.operators.graph import connected_components, random_walk_scores
+from trackstats.functions import plain_text, release_day
+from trackstats.operators.graph import connected_components, core_numbers, random_walk_scores
+from trackstats.operators.spelling import close_texts
 
 
 def _release_year() -> F.Column:
@@ -82,6 +83,87 @@ def artist_collaboration_components(raw: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("node").alias("artist_name"), "component", "size")
 
 
+def reissued_songs(raw: DataFrame) -> DataFrame:
+    """Songs, titles of one artist, that are out on several albums, and where each first appeared.
+
+    Titles match regardless of case and stray spaces. Rows are first reduced per album, so a song on
+    very many albums, like the titles of the compilation credit, is counted from narrow rows.
+    """
+    per_album = (
+        raw.where(F.col("artist_name").isNotNull() & F.col("album_name").isNotNull())
+        .select("id", "artist_name", plain_text(F.col("track_name")).alias("title"), "album_name", "release_date")
+        .where("title <> ''")
+        .groupBy("artist_name", "title", "album_name", "id")
+        .agg(F.min("release_date").alias("first"), F.max("release_date").alias("last"))
+    )
+    place = F.struct(F.col("first").isNull(), "first", "album_name")
+    return (
+        per_album.groupBy("artist_name", "title")
+        .agg(
+            F.count_distinct("album_name").alias("albums"),
+            F.count_distinct("id").alias("tracks"),
+            F.year(release_day(F.min("first"))).alias("first_year"),
+            F.year(release_day(F.max("last"))).alias("last_year"),
+            F.min(place)["album_name"].alias("first_album"),
+        )
+        .where("albums >= 2")
+    )
+
+
+def related_genres(raw: DataFrame) -> DataFrame:
+    """Pairs of genre labels carried by the same artists, with the share of artists they have in common.
+
+    An artist's labels are paired, which is as many rows as the count being made.
+    """
+    carried = raw.where("artist_name IS NOT NULL AND genre_id IS NOT NULL").select("artist_name", "genre_id").distinct()
+    left, right = carried.withColumnRenamed("genre_id", "genre_a"), carried.withColumnRenamed("genre_id", "genre_b")
+    pairs = left.join(right, "artist_name").where("genre_a < genre_b").groupBy("genre_a", "genre_b")
+    artists = carried.groupBy("genre_id").agg(F.count(F.lit(1)).alias("artists"))
+    either = F.col("artists_a") + F.col("artists_b") - F.col("shared_artists")
+    return (
+        pairs.agg(F.count(F.lit(1)).alias("shared_artists"))
+        .join(artists.toDF("genre_a", "artists_a"), "genre_a")
+        .join(artists.toDF("genre_b", "artists_b"), "genre_b")
+        .withColumn("overlap", F.col("shared_artists") / either)
+        .select("genre_a", "genre_b", "shared_artists", "artists_a", "artists_b", "overlap")
+    )
+
+
+def misspelt_artist_names(raw: DataFrame) -> DataFrame:
+    """Pairs of artist names that are probably one artist spelt in two ways, with each one's tracks.
+
+    Names are compared in lower case and without stray spaces. Names that then agree differ by 0 edits;
+    others may differ by two, or by one if either has fewer than eight characters.
+    """
+    names = (
+        raw.where(F.col("artist_name").isNotNull())
+        .groupBy("artist_name")
+        .agg(F.count_distinct("id").alias("tracks"))
+        .select(plain_text(F.col("artist_name")).alias("form"), F.struct("artist_name", "tracks").alias("name"))
+    )
+    forms = names.select(F.col("form").alias("text")).distinct()
+    first, second = names.toDF("a", "first"), names.toDF("b", "second")
+    alike = first.join(second, F.col("a") == F.col("b")).where("first.artist_name < second.artist_name")
+    near = close_texts(forms).join(first, "a").join(second, "b")
+    pairs = alike.select("first", "second", F.lit(0).alias("edits")).unionByName(near.select("first", "second", "edits"))
+    return pairs.select(F.least("first", "second").alias("x"), F.greatest("first", "second").alias("y"), "edits").select(
+        F.col("x.artist_name").alias("name_a"),
+        F.col("y.artist_name").alias("name_b"),
+        "edits",
+        F.col("x.tracks").alias("tracks_a"),
+        F.col("y.tracks").alias("tracks_b"),
+    )
+
+
+def artist_collaboration_cores(raw: DataFrame) -> DataFrame:
+    """Per artist: the number of artists it shares a track with, and how deep in the graph's core it sits."""
+    nodes, _ = collaboration_graph(raw)
+    pairs = artist_collaborations(raw).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
+    return core_numbers(nodes, pairs).select(
+        F.col("node").alias("artist_name"), F.col("degree").alias("collaborators"), F.col("core").cast("int")
+    )
+
+
 def artist_collaboration_rank(raw: DataFrame) -> DataFrame:
     """Damped random-walk score of every artist in the collaboration graph (one edge per pair)."""
     nodes, _ = collaboration_graph(raw)
@@ -128,3 +210,29 @@ reach(node, other) AS (
 labels AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
 SELECT node AS artist_name, component, count(*) OVER (PARTITION BY component) AS size FROM labels
 """
+
+REISSUED_SONGS_SQL = f"""
+WITH songs AS (
+    SELECT *, trim(regexp_replace(lower(track_name), ' +', ' ', 'g'), ' ') AS title, {_YEAR_SQL} AS year
+    FROM raw_tracks WHERE artist_name IS NOT NULL AND album_name IS NOT NULL
+)
+SELECT artist_name, title, count(DISTINCT album_name) AS albums, count(DISTINCT id) AS tracks,
+       min(year) AS first_year, max(year) AS last_year,
+       first(album_name ORDER BY release_date NULLS LAST, album_name) AS first_album
+FROM songs WHERE title <> '' GROUP BY artist_name, title HAVING count(DISTINCT album_name) >= 2
+"""
+
+RELATED_GENRES_SQL = """
+WITH carried AS (
+    SELECT DISTINCT artist_name, genre_id FROM raw_tracks WHERE artist_name IS NOT NULL AND genre_id IS NOT NULL
+),
+totals AS (SELECT genre_id, count(*) AS artists FROM carried GROUP BY genre_id),
+pairs AS (
+    SELECT a.genre_id AS genre_a, b.genre_id AS genre_b, count(*) AS shared_artists
+    FROM carried a JOIN carried b ON a.artist_name = b.artist_name AND a.genre_id < b.genre_id
+    GROUP BY ALL
+)
+SELECT p.*, a.artists AS artists_a, b.artists AS artists_b,
+       shared_artists / (a.artists + b.artists - shared_artists) AS overlap
+FROM pairs p JOIN totals a ON a.genre_id = genre_a JOIN totals b ON b.genre_id = genre_b
+"""
