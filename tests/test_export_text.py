@@ -1,6 +1,7 @@
 """The export-text parser against Python's csv module on made-up files with every kind of dirt."""
 
 import csv
+import decimal
 import io
 import re
 
@@ -40,6 +41,12 @@ FILE_ONE = [
     _record("t7", _quoted("L" * 20_000)),
     _record("t8", "Wide", popularity="99999999999"),
     _record("t9", "Exp", duration="2.15e5"),
+    *(
+        _record(f"n{i}", "Number", duration=number)
+        for i, number in enumerate(
+            ["1.0000000000000001", "7.000000000000000000000", "120e-1", "12e-1", "0.0e-3", "1.25e1", ".5e1", "1e-30"]
+        )
+    ),
 ]
 FILE_TWO = [HEADER + "\r", _record("u1", "Crlf") + "\r", _record("u2", '"never closed') + "\r", "tail,of,file\r"]
 
@@ -55,7 +62,7 @@ def _valid(value, type_name):
     if INTEGER.fullmatch(value):
         return -LIMITS[type_name] <= int(value) < LIMITS[type_name]
     if NUMBER.fullmatch(value):
-        number = float(value)
+        number = decimal.Decimal(value)
         return number == int(number) and -LIMITS[type_name] <= number < LIMITS[type_name]
     return False
 

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from trackstats import jobs
 from trackstats.schemas import RAW_TRACK_COLUMNS, RAW_TRACKS_SCHEMA
 from trackstats.sources import files
 
@@ -47,3 +48,12 @@ def test_each_publication_replaces_the_table(spark, tmp_path):
         got = files.publish_table(spark, spark.range(rows), "published_test", str(tmp_path))
         assert got.count() == rows == spark.table("published_test").count()
     spark.sql("DROP TABLE published_test")
+
+
+def test_cleaned_files_read_with_inferred_types(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    inferred = jobs.infer_cleaned_schema_round_trip(spark, data_dir)
+    cleaned = jobs.cleaned(spark, data_dir)
+    assert inferred.columns == cleaned.columns and inferred.count() == cleaned.count()
+    types = dict(inferred.dtypes)
+    assert (types["artist_name"], types["popularity"], types["energy"]) == ("string", "int", "double")

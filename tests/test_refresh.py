@@ -13,6 +13,10 @@ def test_refresh_writes_every_report(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     summary = {r.report: r for r in jobs.refresh_all_reports(spark, data_dir).collect()}
     assert set(summary) >= set(jobs.ALBUM_REPORTS) | set(jobs.TRACK_REPORTS) | set(jobs.GENRE_REPORTS) | set(jobs.RAW_REPORTS)
+    in_zone = jobs.albums_per_month_in_zone(spark, data_dir)
+    assert same_rows(spark_rows(spark.read.parquet(summary["albums_per_month_in_zone"].path)), spark_rows(in_zone))
+    assert summary["album_track_counts"].rows == jobs.album_track_counts(spark, data_dir).count()
+    assert summary["popular_artist_genres_inclusive"].rows == jobs.popular_artist_genres_inclusive(spark, data_dir).count()
     cleaned = prepare.clean_tracks(jobs.read_raw_tracks(spark, data_dir))
     direct = albums.albums_per_year(prepare.album_rows(cleaned))
     written = files.read_json_lines(spark, summary["albums_per_year"].path, direct.schema)

@@ -10,6 +10,7 @@ Outputs live under :func:`trackstats.session.job_path`, one folder per input fol
 import datetime
 import posixpath
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,7 +140,10 @@ def album_month_matrix_null_year(spark: SparkSession, data_dir: str) -> DataFram
     return _sql_over_view(spark, data_dir, sql_versions.album_month_matrix_sql, album=True)
 
 
-def albums_per_month_in_zone(spark: SparkSession, data_dir: str, zone: str = "-04:00") -> DataFrame:
+REPORT_ZONE = "-04:00"
+
+
+def albums_per_month_in_zone(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Distinct albums per year and month with release dates read at a fixed UTC offset."""
     return albums.albums_per_month(prepare.album_rows(cleaned(spark, data_dir, zone)))
 
@@ -184,9 +188,9 @@ def peak_day_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # Genres ------------------------------------------------------------------------------------
 
 
-def _cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned tracks as a catalog table over Parquet files, written anew."""
-    return _stored(spark, data_dir, "cleaned_tracks", cleaned(spark, data_dir))
+def _cleaned_table(spark: SparkSession, data_dir: str, job: str, columns: list[str]) -> DataFrame:
+    """The columns of cleaned tracks that a job reads, as a catalog table of its own, written anew."""
+    return _stored(spark, data_dir, f"{job}_tracks", cleaned(spark, data_dir).select(*columns))
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -195,10 +199,20 @@ def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> Dat
 
 def popular_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre-family row counts of popular artists, from a catalog table, stored as a table."""
-    result = genres.popular_artist_genres(_cleaned_table(spark, data_dir))
+    known = _cleaned_table(spark, data_dir, "popular_artist_genres", ["artist_popularity", "genre_id"])
+    result = genres.popular_artist_genres(known)
     return _stored(spark, data_dir, "popular_artist_genres", result).orderBy(F.col("count").desc(), "final_genre")
 
 
+def popular_artist_genres_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre-family row counts of popular artists, read from CSV files through an external catalog table."""
+    path = job_path(spark, data_dir, "popular_artist_genres_csv")
+    columns = cleaned(spark, data_dir).select("artist_popularity", "genre_id")
+    files.write_csv(columns, path, lossless=True)
+    name = table_name(data_dir, "popular_artist_genres_csv")
+    return genres.popular_artist_genres(files.register_csv_table(spark, name, path, columns.schema, lossless=True))
+
+
 def popular_artist_genres_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL version: popularity 70 included, sorted only within partitions."""
     return _sql_over_view(spark, data_dir, sql_versions.popular_artist_genres_sql, album=False)
@@ -210,7 +224,7 @@ def top_genre_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Stages: rows per (year, label) of known labels, those labels classified and summed per
     (year, family), and the winner per year.
     """
-    tracks_table = _cleaned_table(spark, data_dir)
+    tracks_table = _cleaned_table(spark, data_dir, "top_genre_per_year", ["year_of_release", "genre_id"])
     known = tracks_table.where((F.col("year_of_release") >= 1900) & (F.col("genre_id") != "unknown"))
     per_label = _stored(
         spark,
@@ -625,6 +639,7 @@ ALBUM_REPORTS = {
     "albums_per_weekday": albums.albums_per_weekday,
     "albums_per_type": albums.albums_per_type,
     "album_month_matrix": albums.album_month_matrix,
+    "album_month_matrix_null_year": partial(albums.album_month_matrix, null_year_as=None),
     "albums_per_year_by_type_matrix": albums.albums_per_year_by_type_matrix,
     "album_count_change_per_year": albums.album_count_change_per_year,
     "peak_weekday_per_year": albums.peak_weekday_per_year,
@@ -633,8 +648,10 @@ ALBUM_REPORTS = {
 
 TRACK_REPORTS = {
     "longest_title_per_year": tracks.longest_title_per_year,
+    "longest_raw_title_per_year": partial(tracks.longest_title_per_year, normalize=False),
     "popular_tracks_per_year": tracks.popular_tracks_per_year,
     "feature_means_per_year": tracks.feature_means_per_year,
+    "feature_means_per_year_double": partial(tracks.feature_means_per_year, single_precision=False),
     "feature_means_per_decade": tracks.feature_means_per_decade,
     "explicit_share_per_year": tracks.explicit_share_per_year,
     "popularity_histogram_per_year": tracks.popularity_histogram_per_year,
@@ -646,10 +663,11 @@ TRACK_REPORTS = {
     "top_title_words_per_decade": tracks.top_title_words_per_decade,
 }
 # Titles and words may be empty, which only lossless CSV keeps apart from NULL.
-TEXT_REPORTS = {n for n in TRACK_REPORTS if "title" in n and n != "longest_title_per_year"}
+TEXT_REPORTS = {n for n in TRACK_REPORTS if "titles" in n or "title_word" in n}
 
 GENRE_REPORTS = {
     "popular_artist_genres": genres.popular_artist_genres,
+    "popular_artist_genres_inclusive": partial(genres.popular_artist_genres, inclusive=True),
     "top_genre_per_year": genres.top_genre_per_year,
     "genre_profile_by_decade": genres.genre_profile_by_decade,
     "genre_family_counts_per_year": genres.genre_family_counts_per_year,
@@ -657,8 +675,14 @@ GENRE_REPORTS = {
     "genre_family_share_by_decade": genres.genre_family_share_by_decade,
     "feature_means_per_genre_family": genres.feature_means_per_genre_family,
 }
-# Reports that need rows or columns that cleaning drops.
+# Reports that need rows or columns that cleaning drops, or dates read in another zone.
 RAW_REPORTS = {
+    "album_track_counts": artists.album_track_counts,
+    "albums_per_month_in_zone": lambda raw: albums.albums_per_month(
+        prepare.album_rows(prepare.clean_tracks(raw, REPORT_ZONE))
+    ),
+    "reissued_songs": artists.reissued_songs,
+    "related_genres": artists.related_genres,
     "genre_label_families": genres.genre_label_families,
     "artists_per_genre_family": genres.artists_per_genre_family,
 }

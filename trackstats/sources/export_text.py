@@ -31,6 +31,8 @@ PLAIN_FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
 
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+MANTISSA_PATTERN = r"^[+-]?([0-9]*)\.?([0-9]*)"
+EXPONENT_PATTERN = r"[eE](.*)$"
 
 _INT_RANGES = {IntegerType(): (-(2**31), 2**31 - 1), LongType(): (-(2**63), 2**63 - 1)}
 
@@ -144,8 +146,18 @@ def _valid_number(value: Column, data_type) -> Column:
     if isinstance(data_type, DoubleType):
         return value.rlike(NUMBER_PATTERN) & (F.abs(value.try_cast("double")) < float("inf"))
     low, high = (F.lit(x).cast("decimal(38,15)") for x in _INT_RANGES[data_type])
-    number = value.try_cast("decimal(38,15)")
-    return value.rlike(NUMBER_PATTERN) & F.coalesce((F.floor(number) == number) & number.between(low, high), F.lit(False))
+    fits = F.coalesce(value.try_cast("decimal(38,15)").between(low, high), F.lit(False))
+    return value.rlike(INTEGER_PATTERN) & fits | value.rlike(NUMBER_PATTERN) & _is_whole(value) & fits
+
+
+def _is_whole(value: Column) -> Column:
+    """Whether number text has no fraction, told from its digits: casts would round a long one away."""
+    whole, fraction = (F.regexp_extract(value, MANTISSA_PATTERN, i) for i in (1, 2))
+    digits = F.concat(whole, fraction)
+    exponent = F.regexp_extract(value, EXPONENT_PATTERN, 1)
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    return (zeros == F.length(digits)) | F.coalesce(shift - F.length(fraction) + zeros >= 0, F.lit(False))
 
 
 def _typed(value: Column, data_type) -> Column:
@@ -252,10 +264,13 @@ def _duckdb_check(value: str, data_type) -> str:
         return f"regexp_full_match({value}, '{NUMBER_PATTERN[1:-2]}')"
     sql_type = "INTEGER" if isinstance(data_type, IntegerType) else "BIGINT"
     low, high = _INT_RANGES[data_type]
+    whole, fraction = (f"regexp_extract({value}, '{MANTISSA_PATTERN}', {i})" for i in (1, 2))
+    exponent = f"coalesce(TRY_CAST(regexp_extract({value}, '{EXPONENT_PATTERN}', 1) AS INTEGER), 0)"
+    zeros = f"(length({whole} || {fraction}) - length(rtrim({whole} || {fraction}, '0')))"
     return (
         f"((regexp_full_match({value}, '{INTEGER_PATTERN[1:-2]}') AND TRY_CAST({value} AS {sql_type}) IS NOT NULL)"
         f" OR (regexp_full_match({value}, '{NUMBER_PATTERN[1:-2]}')"
-        f" AND floor(TRY_CAST({value} AS DOUBLE)) = TRY_CAST({value} AS DOUBLE)"
+        f" AND ({zeros} = length({whole} || {fraction}) OR {exponent} - length({fraction}) + {zeros} >= 0)"
         f" AND TRY_CAST({value} AS DOUBLE) BETWEEN {float(low)} AND {float(high)}))"
     )
 
