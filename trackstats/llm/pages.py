@@ -7,12 +7,13 @@ the frame and are deleted. The alignment is a longest common subsequence of text
 Markup narrows the comparison where it is explicit. Elements that say they are not content
 (navigation, forms, scripts, adverts, comments and the like) go even when their text is unique to
 the page. An ``article`` or ``main`` element, when a page has one, holds all of its content, less
-the lines that the neighbour's content repeats. Pages that have most of that content in common are
-copies of each other, which says nothing about the frame, so neither loses text to the other.
+the lines that the pages on both sides repeat; a paragraph or heading that only one of them shares is
+content. Copies of a page say nothing about the frame, so no page loses text for being copied.
 """
 
 import html
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -26,10 +27,10 @@ from trackstats.sources.scratch import RunTables
 SKIPPED = frozenset(
     "head title script style template noscript nav aside footer form button select textarea svg iframe object".split()
 )
-# Names in class, id or role that mark frame elements.
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+# Names that mark frame elements, as the first or last part of a name in class, id or role.
+FRAME_NAME = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter"
+    r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget",
     re.IGNORECASE,
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -41,8 +42,19 @@ MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>",
     re.DOTALL | re.IGNORECASE,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+TELLING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
+UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+def _skipped(attributes: str, named: bool) -> bool:
+    """Whether attributes hide an element or, where ``named`` counts, name it as part of the frame."""
+    values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or UNSEEN.search(values.get("style", "")):
+        return True
+    names = " ".join(values.get(x, "") for x in ("class", "id", "role")).split() if named else ()
+    parts = (re.split("[-_]+", name.strip("-_")) for name in names)
+    return any(FRAME_NAME.fullmatch(x[0]) or FRAME_NAME.fullmatch(x[-1]) for x in parts)
 
 
 def text_lines(page: str | None) -> list[tuple[str, bool]]:
@@ -66,7 +78,7 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
         closing, name, attributes = found.group(2), (found.group(3) or "").lower(), found.group(4)
         if not name:
             continue
-        if name in INLINE and not (attributes and NAMED.search(attributes)) and not (
+        if name in INLINE and not (attributes and TELLING.search(attributes)) and not (
             closing and any(x[0] == name for x in stack)
         ):
             continue
@@ -88,12 +100,9 @@ def text_lines(page: str | None) -> list[tuple[str, bool]]:
             stack.pop()  # a paragraph ends where the next block begins
         skipped, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
         main = main or name in ("article", "main")
-        names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
-        skipped = (
-            skipped or name in SKIPPED or (name == "header" and not main)
-            or bool(names and name not in ("html", "body", "article", "main") and FRAME_NAMES.search(names))
-            or bool(attributes and HIDDEN.search(attributes))
-        )
+        skipped = skipped or name in SKIPPED or (name == "header" and not main)
+        if not skipped and attributes and TELLING.search(attributes):
+            skipped = _skipped(attributes, named=name not in ("html", "body", "article", "main"))
         if skipped or main or name not in INLINE:
             stack.append((name, skipped, main))
     if not (stack and stack[-1][1]):
@@ -125,35 +134,48 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def _content(page: dict) -> list[str]:
-    """Lines of the page's main element, or all lines when it has none."""
-    return [x["line"] for x in page["lines"] if x["main"]] or [x["line"] for x in page["lines"]]
+def _packed(lines: list[tuple[str, bool]]) -> bytes:
+    """Lines as compressed text, a sign before each telling whether it lies in the main element."""
+    return zlib.compress("\n".join("-+"[main] + line for line, main in lines).encode("utf-8", "surrogatepass"), 1)
+
+
+def _content(page: dict) -> tuple[list[str], bool]:
+    """Lines of the page's main element, or all lines when it has none, and whether it has one."""
+    if "content" not in page:
+        lines = zlib.decompress(page["lines"]).decode("utf-8", "surrogatepass").split("\n")
+        main = [x[1:] for x in lines if x[:1] == "+"]
+        page["content"] = main or [x[1:] for x in lines if x], bool(main)
+    return page["content"]
 
 
 def _main_text(page: dict, before: dict | None, after: dict | None) -> str:
-    """The page's content lines, given its neighbours in URL order."""
-    own, has_main = _content(page), any(x["main"] for x in page["lines"])
-
-    def alike(other: dict | None) -> int:
-        if other is None or other["host"] != page["host"]:
-            return -1
-        return next(
-            (k for k, (a, b) in enumerate(zip(page["path"], other["path"])) if a != b),
-            min(len(page["path"]), len(other["path"])),
-        )
+    """The page's content lines, given its neighbours in URL order.
 
-    for other in sorted((before, after), key=alike, reverse=True):
-        if alike(other) < 0 or other["path"] == page["path"]:
-            if has_main:
-                continue
-            break
-        shared = shared_lines(own, _content(other) if has_main else [x["line"] for x in other["lines"]])
-        if not has_main or 2 * sum(len(own[k]) for k in shared) <= sum(map(len, own)):
-            return " ".join(x for k, x in enumerate(own) if k not in shared)
-    return " ".join(own)
+    In a main element, a line goes if it is shared with the pages on both sides. Elsewhere it goes if
+    the page with the most similar path shares it. A page that shares over half of a main element, or
+    all of a page without one, is a copy: it agrees with whatever the other neighbour says.
+    """
+    own, has_main = _content(page)
+
+    def alike(other: dict) -> int:
+        pairs = enumerate(zip(page["path"], other["path"]))
+        return next((k for k, (a, b) in pairs if a != b), min(len(page["path"]), len(other["path"])))
+
+    others = [x for x in (before, after) if x and x["host"] == page["host"]]
+    frames = []
+    for other in sorted(others, key=alike, reverse=True):
+        shared = shared_lines(own, _content(other)[0])
+        kept = sum(len(line) for k, line in enumerate(own) if k not in shared)
+        if other["path"] != page["path"] and (2 * kept >= sum(map(len, own)) if has_main else kept):
+            frames.append(shared)
+    frame = set()
+    if frames and has_main:
+        frame = set.intersection(*frames) if len(others) == 2 else frame
+    elif frames:
+        frame = frames[0]
+    return " ".join(line for k, line in enumerate(own) if k not in frame)
 
 
-_LINES = pa.list_(pa.struct([("line", pa.string()), ("main", pa.bool_())]))
 ROWS_OUT = 500
 
 
@@ -161,11 +183,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, ROWS_OUT):
             batch = whole.slice(start, ROWS_OUT)
-            lines = [[{"line": a, "main": b} for a, b in text_lines(x)] for x in batch.column("html").to_pylist()]
-            yield pa.record_batch([*batch.drop_columns(["html"]).columns, pa.array(lines, _LINES)], [*batch.schema.names[:-1], "lines"])
+            lines = pa.array([_packed(text_lines(x)) for x in batch.column("html").to_pylist()], pa.binary())
+            yield pa.record_batch([*batch.drop_columns(["html"]).columns, lines], [*batch.schema.names[:-1], "lines"])
 
 
-_PAGE = pa.struct([("host", pa.string()), ("path", pa.string()), ("lines", _LINES)])
+_PAGE = pa.struct([("host", pa.string()), ("path", pa.string()), ("lines", pa.binary())])
 _WALKED = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("is_last", pa.bool_())]
     + [(name, _PAGE) for name in ("before", "page", "after")]
@@ -212,22 +234,23 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space and blocks are joined by one space. NULL and empty
     pages have empty text; a page alone on its host is compared with nothing; repeated rows and
-    pages of one path are not compared with each other. Pages are dealt out by ranges of host and
-    path, so a very large host spreads over many tasks; the first and last page of a range then meet
+    pages of one address are copies. Pages are dealt out by ranges of host and path, so a very large host spreads over many tasks; the first and last page of a range then meet
     their neighbours in the ranges beside it. Other columns are not read.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://", "")
     placed = pages.select(
         "page_id", "url",
         F.lower(F.regexp_extract(address, r"^[^/?#]*", 0)).alias("host"),
-        F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path"),
+        F.regexp_extract(address, r"^[^/?#]*([^#]*)", 1).alias("path"),
         "html",
     )
-    parsed = placed.mapInArrow(
-        _parse, "page_id long, url string, host string, path string, lines array<struct<line:string,main:boolean>>"
+    tables = RunTables(pages.sparkSession, "pages")
+    # written first, as dealing out by ranges samples its input and would parse every page twice
+    parsed, parsed_path = tables.write(
+        placed.mapInArrow(_parse, "page_id long, url string, host string, path string, lines binary"), "parsed"
     )
-    page = "struct<host:string,path:string,lines:array<struct<line:string,main:boolean>>>"
-    walked, _ = RunTables(pages.sparkSession, "pages").write(
+    page = "struct<host:string,path:string,lines:binary>"
+    walked, _ = tables.write(
         parsed.repartitionByRange("host", "path", "page_id")
         .sortWithinPartitions("host", "path", "page_id")
         .mapInArrow(
@@ -237,6 +260,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         .withColumn("place", F.spark_partition_id() * 2 + F.col("is_last").cast("int")),
         "walked",
     )
+    tables.remove(parsed_path)
     edges = walked.where(F.col("place").isNotNull())
     order = Window.orderBy("place")  # two short rows per range
     beside = edges.select("place", F.lag("place").over(order).alias("place_before"), F.lead("place").over(order).alias("place_after"))

@@ -11,6 +11,7 @@ few chunks whose alternatives can be among a text's best.
 """
 
 import heapq
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -105,15 +106,24 @@ class Segmenter:
                 cost = self.v.byte_cost * len(raw)
                 arcs[start + 1].append((start, cost, raw))
                 best[start + 1] = max(best[start + 1], before + cost)
-        found = []
-        frontier = [(-best[size], (), size, 0.0)]
+        found: list[tuple[float, tuple[int, ...]]] = []
+        # An entry names its first piece and the entry it continues, so long chunks share their tails.
+        # Of equally good entries the furthest one goes first, or all ties would be followed at once;
+        # rounding makes sums that were added up in another order equal.
+        order = itertools.count()
+        frontier = [(-round(best[size], 6), size, next(order), 0.0, None)]
         while frontier and len(found) < n:
-            _, tail, at, score = heapq.heappop(frontier)
+            _, at, _, score, tail = heapq.heappop(frontier)
             if at == 0:
-                found.append((score, tail))
+                ids: list[int] = []
+                while tail:
+                    last, tail = tail
+                    ids += last
+                found.append((score, tuple(ids)))
                 continue
-            for start, cost, ids in arcs[at]:
-                heapq.heappush(frontier, (-(best[start] + cost + score), ids + tail, start, cost + score))
+            for start, cost, piece in arcs[at]:
+                entry = (-round(best[start] + cost + score, 6), start, next(order), cost + score, (piece, tail))
+                heapq.heappush(frontier, entry)
         return found
 
     def _chunk(self, chunk: str) -> tuple[tuple[int, ...], float, float]:
@@ -154,10 +164,11 @@ class Segmenter:
                     came[start + 1] = (start, raw)
                 else:
                     second[start + 1] = max(second[start + 1], before + cost)
-        ids, at = (), size
+        pieces, at = [], size
         while at:
             at, last = came[at]
-            ids = last + ids
+            pieces.append(last)
+        ids = tuple(itertools.chain.from_iterable(reversed(pieces)))
         out = (ids, best[size], best[size] - second[size])
         if size <= 40:
             if len(self.seen) >= CACHED_CHUNKS:

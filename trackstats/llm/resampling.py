@@ -18,7 +18,6 @@ from trackstats.llm.words import Words, shingles, spaced_words, text_chunks
 from trackstats.sources.scratch import RunTables
 
 BUCKETS = 10_000
-EFFECTIVE_NGRAMS = 100
 
 
 def _buckets(column: pa.Array, words: Words) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -43,26 +42,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": np.arange(BUCKETS), "target": target, "raw": raw})
 
 
-def _weigh(ratios):
+def _weigh(ratios, full_ngrams: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
         for batch in batches:
             for first, end, buckets, rows in _buckets(batch.column("text"), words):
                 total = np.bincount(rows, ratios.value[buckets], end - first)
-                count = np.bincount(rows, minlength=end - first)
-                weight = total / np.maximum(count, 1) * np.minimum(count, EFFECTIVE_NGRAMS)
+                if full_ngrams is not None:
+                    total *= np.minimum(1, full_ngrams / np.maximum(np.bincount(rows, minlength=end - first), 1))
                 yield pa.record_batch(
-                    [batch.column("doc_id")[first:end], pa.array(weight)], ["doc_id", "log_weight"]
+                    [batch.column("doc_id")[first:end], pa.array(total)], ["doc_id", "log_weight"]
                 )
 
     return run
 
 
-def log_weights(docs: DataFrame, targets: DataFrame) -> DataFrame:
+def log_weights(docs: DataFrame, targets: DataFrame, full_ngrams: int | None = None) -> DataFrame:
     """(doc_id, log_weight) of every row of ``docs``; ``targets`` (doc_id) names the target texts.
 
-    Each n-gram counts in full up to ``EFFECTIVE_NGRAMS``; longer texts weigh by their average, so
-    length alone does not decide. NULL and empty texts weigh 0. Without targets all weigh about 0.
+    The weight is the ratio of the text's whole probabilities. With ``full_ngrams``, a text of more
+    n-grams weighs like one of that many, so that length decides less. NULL and empty texts weigh 0. Without targets all weigh about 0.
     """
     spark = docs.sparkSession
     marks = sized(targets.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True)))
@@ -78,7 +77,7 @@ def log_weights(docs: DataFrame, targets: DataFrame) -> DataFrame:
         target, raw = (counts[c].to_numpy(float) + 1 for c in ("target", "raw"))
         ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
     shared = spark.sparkContext.broadcast(ratios)
-    return docs.select("doc_id", "text").mapInArrow(_weigh(shared), "doc_id long, log_weight double")
+    return docs.select("doc_id", "text").mapInArrow(_weigh(shared, full_ngrams), "doc_id long, log_weight double")
 
 
 def _kth_largest(keys: DataFrame, k: int, bins: int = 4096) -> float:
@@ -99,7 +98,9 @@ def _kth_largest(keys: DataFrame, k: int, bins: int = 4096) -> float:
     return low
 
 
-def resample(docs: DataFrame, targets: DataFrame, share: float, seed: int = 7) -> DataFrame:
+def resample(
+    docs: DataFrame, targets: DataFrame, share: float, seed: int = 7, full_ngrams: int | None = None
+) -> DataFrame:
     """(doc_id, log_weight, selected): draw ``share`` of the rows in proportion to their weights.
 
     The noise of a text depends on its doc_id and ``seed`` only, so a rerun selects the same texts.
@@ -107,7 +108,7 @@ def resample(docs: DataFrame, targets: DataFrame, share: float, seed: int = 7) -
     """
     noise = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keys, _ = RunTables(docs.sparkSession, "resampling").write(
-        log_weights(docs, targets).withColumn("key", F.col("log_weight") - F.log(-F.log(noise))), "keys"
+        log_weights(docs, targets, full_ngrams).withColumn("key", F.col("log_weight") - F.log(-F.log(noise))), "keys"
     )
     wanted = round(keys.count() * share)
     if not wanted:
