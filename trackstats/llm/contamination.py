@@ -229,7 +229,7 @@ def benchmark_hits(
 
     A word is hit when it lies in an occurrence of ``window`` consecutive words of an item, or of
     the whole item when that is shorter. ``with_text`` adds ``text`` and ``kept_text``, the text
-    without its hit spans. NULL and empty texts have no words; items without words match nothing;
+    without its hit spans. ``doc_id`` may be of any type, also a struct of all columns to be kept. NULL and empty texts have no words; items without words match nothing;
     repeated rows give repeated rows. Other columns of both tables are not read.
 
     One automaton never holds more than about ``block_words`` words of items. Larger benchmarks
@@ -246,7 +246,7 @@ def benchmark_hits(
     for k, block in enumerate(blocks, 1):
         last = k == len(blocks)
         keep_text = with_text or not last
-        kind = "doc_id long, " + "text string, " * keep_text + _SCHEMA + ", kept_text string" * keep_text
+        kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + "text string, " * keep_text + _SCHEMA + ", kept_text string" * keep_text
         found = found.mapInArrow(_match_block(spark.sparkContext.broadcast(block), keep_text, window), kind)
         if not last:
             found, _ = scratch.write(found.drop("kept_text"), "found")
