@@ -39,10 +39,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents of which benchmark passages make up a twentieth or more."""
-    hits = contamination.benchmark_hits(docs, queries.read(spark, sf_dir, "benchmark"))
-    bad = hits.where(contamination.contaminated()).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents of which benchmark passages make up a twentieth or more; cut them from others.
+
+    All columns travel with their text, so rows without a doc_id or with the same one are judged like
+    any others. Where a text was cut, n_chars is counted anew.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*others).alias("doc_id"), "text")
+    hits = contamination.benchmark_hits(rows, queries.read(spark, sf_dir, "benchmark"), with_text=True)
+    columns = {c: F.col("doc_id")[c] for c in others} | {"text": F.col("kept_text")}
+    if "n_chars" in columns:
+        known = docs.schema["n_chars"].dataType
+        columns["n_chars"] = F.when(F.col("n_hit") > 0, F.char_length("kept_text").cast(known)).otherwise(columns["n_chars"])
+    return hits.where(~contamination.contaminated()).select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def hide_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
