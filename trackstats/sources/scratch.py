@@ -21,11 +21,14 @@ class RunTables:
         self.root = posixpath.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
         self.count = 0
 
-    def write(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
-        """Write ``df`` as a new table of this run; returns it read back and its folder."""
+    def write(self, df: DataFrame, name: str, codec: str | None = None) -> tuple[DataFrame, str]:
+        """Write ``df`` as a new table of this run; returns it read back and its folder.
+
+        ``codec`` names a Parquet compression other than the session's, such as zstd for long texts.
+        """
         self.count += 1
         path = posixpath.join(self.root, f"{name}-{self.count:05d}")
-        df.write.parquet(path)
+        df.write.parquet(path, compression=codec)
         return self.spark.read.parquet(path), path
 
     def remove(self, path: str) -> None:
