@@ -134,17 +134,12 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def _packed(lines: list[tuple[str, bool]]) -> bytes:
-    """Lines as compressed text, a sign before each telling whether it lies in the main element."""
-    return zlib.compress("\n".join("-+"[main] + line for line, main in lines).encode("utf-8", "surrogatepass"), 1)
-
-
 def _content(page: dict) -> tuple[list[str], bool]:
     """Lines of the page's main element, or all lines when it has none, and whether it has one."""
     if "content" not in page:
-        lines = zlib.decompress(page["lines"]).decode("utf-8", "surrogatepass").split("\n")
-        main = [x[1:] for x in lines if x[:1] == "+"]
-        page["content"] = main or [x[1:] for x in lines if x], bool(main)
+        lines = [x if isinstance(x, tuple) else (x["line"], x["main"]) for x in page["lines"]]
+        main = [line for line, inside in lines if inside]
+        page["content"] = main or [line for line, _ in lines], bool(main)
     return page["content"]
 
 
@@ -179,15 +174,23 @@ def _main_text(page: dict, before: dict | None, after: dict | None) -> str:
 ROWS_OUT = 500
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each page, as dealing out moves and stores all of them."""
     for whole in batches:
         for start in range(0, whole.num_rows, ROWS_OUT):
             batch = whole.slice(start, ROWS_OUT)
-            lines = pa.array([_packed(text_lines(x)) for x in batch.column("html").to_pylist()], pa.binary())
-            yield pa.record_batch([*batch.drop_columns(["html"]).columns, lines], [*batch.schema.names[:-1], "lines"])
+            small = [zlib.compress((x or "").encode("utf-8", "surrogatepass"), 4) for x in batch.column("html").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("html"), "html", pa.array(small, pa.binary()))
+
 
+def _parsed(page: dict) -> dict:
+    """A dealt-out page with its lines in place of its markup."""
+    markup = zlib.decompress(page.pop("html")).decode("utf-8", "surrogatepass")
+    return page | {"lines": text_lines(markup)}
 
-_PAGE = pa.struct([("host", pa.string()), ("path", pa.string()), ("lines", pa.binary())])
+
+_LINES = pa.list_(pa.struct([("line", pa.string()), ("main", pa.bool_())]))
+_PAGE = pa.struct([("host", pa.string()), ("path", pa.string()), ("lines", _LINES)])
 _WALKED = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("is_last", pa.bool_())]
     + [(name, _PAGE) for name in ("before", "page", "after")]
@@ -204,15 +207,23 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pages() -> Iterator[dict | None]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_OUT):
-                yield from batch.slice(start, ROWS_OUT).to_pylist()
+                yield from map(_parsed, batch.slice(start, ROWS_OUT).to_pylist())
         yield None
 
+    def stored(page: dict | None) -> dict | None:
+        """What a page's neighbours in another range need of it."""
+        if page is None:
+            return None
+        lines = [{"line": line, "main": main} for line, main in page["lines"]]
+        return {"host": page["host"], "path": page["path"], "lines": lines}
+
     before, page, done = None, None, []
     for after in pages():
         if page is not None:
             row = {"page_id": page["page_id"], "url": page["url"]}
             if before is None or after is None:
-                row |= {"is_last": before is not None, "before": before, "page": page, "after": after}
+                row |= {"is_last": before is not None}
+                row |= {"before": stored(before), "page": stored(page), "after": stored(after)}
             else:
                 row["text"] = _main_text(page, before, after)
             done.append(row)
@@ -244,14 +255,10 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(address, r"^[^/?#]*([^#]*)", 1).alias("path"),
         "html",
     )
-    tables = RunTables(pages.sparkSession, "pages")
-    # written first, as dealing out by ranges samples its input and would parse every page twice
-    parsed, parsed_path = tables.write(
-        placed.mapInArrow(_parse, "page_id long, url string, host string, path string, lines binary"), "parsed"
-    )
-    page = "struct<host:string,path:string,lines:binary>"
-    walked, _ = tables.write(
-        parsed.repartitionByRange("host", "path", "page_id")
+    page = "struct<host:string,path:string,lines:array<struct<line:string,main:boolean>>>"
+    small = placed.mapInArrow(_shrink, "page_id long, url string, host string, path string, html binary")
+    walked, _ = RunTables(pages.sparkSession, "pages").write(
+        small.repartitionByRange("host", "path", "page_id")
         .sortWithinPartitions("host", "path", "page_id")
         .mapInArrow(
             _difference,
@@ -259,8 +266,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         )
         .withColumn("place", F.spark_partition_id() * 2 + F.col("is_last").cast("int")),
         "walked",
+        codec="zstd",
     )
-    tables.remove(parsed_path)
     edges = walked.where(F.col("place").isNotNull())
     order = Window.orderBy("place")  # two short rows per range
     beside = edges.select("place", F.lag("place").over(order).alias("place_before"), F.lead("place").over(order).alias("place_after"))
