@@ -5,15 +5,19 @@ whole corpus and share one vocabulary and one smoothing. A word that the target
 surprising than the background model lowers a text's difference, so texts like the target score
 low.
 
-The models hold every word and every pair of words, however rare. Pairs frequent enough to make up
-most of any text are few and go to every task; all others stay in a table that texts are joined to.
+A text is scored by what all other texts say: its own words and pairs are taken out of both models
+first. A target text thus scores like an equal text that was never named as one.
+
+The models hold every word and every pair of words, however rare. Words and pairs frequent enough
+to make up most of any text are few and go to every task. All other pairs of a text meet their
+like from other texts in one exchange, which counts and scores them at once.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackstats.llm.joins import sized
@@ -21,9 +25,12 @@ from trackstats.llm.words import Words, mix, spaced_words, text_chunks
 from trackstats.sources.scratch import RunTables
 
 FREQUENT_PAIRS = 2_000_000
+FREQUENT_WORDS = 4_000_000
 SMOOTHING = 20.0
 TASK_TOKENS = 2_000_000
+LOCALLY_FREQUENT = 4
 START = np.uint64(2)
+COUNTS = "array<struct<hash: long, all: long, target: long>>"
 
 
 def _tokens(column: pa.Array, words: Words) -> Iterator[tuple]:
@@ -41,136 +48,244 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Counts of pairs: all of them, and those from target texts."""
-    before, words, wanted = (np.concatenate(x) for x in zip(*parts))
-    _, firsts, place = np.unique(pair_key(before, words), return_index=True, return_inverse=True)
-    every, target = np.bincount(place), np.bincount(place, wanted)
+def _summed(hashes: np.ndarray, wanted: np.ndarray, is_word: bool, least: int) -> pa.RecordBatch:
+    """Counts of hashes found ``least`` times or more: all of them, and those from target texts."""
+    found, place = np.unique(hashes, return_inverse=True)
+    every, target = np.bincount(place, minlength=len(found)), np.bincount(place, wanted, len(found))
+    often = every >= least
     return pa.record_batch(
         {
-            "before": before[firsts].view(np.int64),
-            "word": words[firsts].view(np.int64),
-            "all": every.astype(np.int64),
-            "target": target.astype(np.int64),
+            "is_word": np.full(often.sum(), is_word),
+            "hash": found[often].view(np.int64),
+            "all": every[often].astype(np.int64),
+            "target": target[often].astype(np.int64),
         }
     )
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count pairs of words, summing over many texts before they leave."""
+    """Count words, and pairs that many neighbouring texts repeat, before they leave the task."""
     words, parts, size = Words(spaced_words()), [], 0
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        hashes, pairs, wanted = (np.concatenate(x) for x in zip(*parts))
+        yield _summed(hashes, wanted, True, 1)
+        yield _summed(pairs, wanted, False, LOCALLY_FREQUENT)
+
     for batch in batches:
         wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
         for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
-            parts.append((before, hashes, wanted[first:end][rows]))
+            parts.append((hashes, pair_key(before, hashes), wanted[first:end][rows]))
             size += len(hashes)
             if size >= TASK_TOKENS:
-                yield _summed(parts)
+                yield from summed()
                 parts, size = [], 0
     if size:
-        yield _summed(parts)
+        yield from summed()
+
+
+class Counts:
+    """Counts by hash: over all texts and over target texts."""
 
+    def __init__(self, hashes: np.ndarray, every: np.ndarray, target: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        self.hashes, self.all, self.target = hashes[order], every[order], target[order]
 
-def _surprise(totals: dict[str, int], vocabulary: int):
-    """Negative log probability of each pair's word under the target and the background model."""
+    @classmethod
+    def collect(cls, counted: DataFrame) -> "Counts":
+        rows = counted.select("hash", "all", "target").toPandas()
+        return cls(rows["hash"].to_numpy(np.int64).view(np.uint64), *(rows[c].to_numpy(np.int64) for c in ("all", "target")))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place of each hash, whether it is there)."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both counts of each hash, 0 where it is not there."""
+        at, known = self.find(hashes)
+        out = np.zeros((2, len(hashes)), np.int64)
+        out[:, known] = self.all[at[known]], self.target[at[known]]
+        return out[0], out[1]
+
+
+def _count_known(pairs):
+    """Exact counts of a broadcast set of pairs, one row a pair and task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, known = Words(spaced_words()), pairs.value
+        every, target = np.zeros((2, len(known.hashes)), np.int64)
         for batch in batches:
-            column = {name: batch.column(name).to_numpy() for name in batch.schema.names}
-            out = {"key": pair_key(column["before"].view(np.uint64), column["word"].view(np.uint64)).view(np.int64)}
-            for model in ("target", "all"):
-                chance = (column[f"word_{model}"] + 1) / (totals[model] + vocabulary)
-                context = column[f"before_{model}"]
-                seen = np.minimum(column[model], context)
-                out[f"{model}_surprise"] = -np.log((seen + SMOOTHING * chance) / (context + SMOOTHING))
-            yield pa.record_batch(out)
+            wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
+            for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
+                at, there = known.find(pair_key(before, hashes))
+                every += np.bincount(at[there], minlength=len(every))
+                target += np.bincount(at[there & wanted[first:end][rows]], minlength=len(every))
+        seen = every > 0
+        yield pa.record_batch(
+            {"hash": known.hashes[seen].view(np.int64), "all": every[seen], "target": target[seen]}
+        )
 
     return run
 
 
-def _score(frequent):
-    """Per text: its summed surprise over frequent pairs, and the keys of its other pairs."""
+def _other_words(known):
+    """(row, hash) of each text's distinct words outside a broadcast set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
-        keys, surprises = frequent.value
         for batch in batches:
-            for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
-                wanted, size = pair_key(before, hashes), end - first
-                at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-                known = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-                sums = [np.bincount(rows[known], x[at[known]], size).astype(float) for x in surprises]
-                ends = np.append(0, np.cumsum(np.bincount(rows[~known], minlength=size)))
-                rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wanted[~known].view(np.int64)))
-                count = pa.array(np.bincount(rows, minlength=size), pa.int64())
+            ids = batch.column("row").to_numpy()
+            for first, _, hashes, rows, _ in _tokens(batch.column("text"), words):
+                other = ~known.value.find(hashes)[1]
+                _, firsts = np.unique(_within(hashes[other], rows[other]), return_index=True)
                 yield pa.record_batch(
-                    [*(batch.column(c)[first:end] for c in ("row", "doc_id")), count, *map(pa.array, sums), rare],
-                    ["row", "doc_id", "n_words", "target", "background", "rare"],
+                    {"row": ids[first + rows[other][firsts]], "hash": hashes[other][firsts].view(np.int64)}
                 )
 
     return run
 
 
-def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
+def _within(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes that also tell the rows of a chunk apart."""
+    return mix(hashes + mix(rows.astype(np.uint64) + np.uint64(1)))
+
+
+def _score(known_words, known_pairs, totals: tuple[int, int]):
+    """Per text one row of sums (times 0), then one row for each pair that other texts may share.
+
+    The sums take such pairs as unseen elsewhere. ``times`` is negative outside target texts;
+    ``word_all`` and ``word_target`` count the pair's second word in other texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, frequent = Words(spaced_words()), known_pairs.value
+        for batch in batches:
+            wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = batch.column("row").to_numpy()
+            for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
+                size, is_target = end - first, wanted[first:end][rows]
+                _, place, own = np.unique(_within(hashes, rows), return_inverse=True, return_counts=True)
+                own = own[place]
+                rest = batch.column("others")[first:end].flatten()
+                others = Counts(rest.field("hash").to_numpy().view(np.uint64), *(rest.field(c).to_numpy() for c in ("all", "target")))
+                counts = [a + b for a, b in zip(known_words.value.look_up(hashes), others.look_up(hashes))]
+                # a word in neither table is found once in the corpus, in this text
+                word = [np.maximum(c - x, 0) for c, x in zip(counts, (own, own * is_target))]
+                pairs = pair_key(before, hashes)
+                _, at, times = np.unique(_within(pairs, rows), return_index=True, return_counts=True)
+                starts, own_target = before[at] == START, times * is_target[at]
+                context = [np.where(starts, 0, x[at - 1]) for x in word]
+                word = [x[at] for x in word]
+                _, is_known = frequent.find(pairs[at])
+                sums = []
+                for k, (every, mine) in enumerate(zip(frequent.look_up(pairs[at]), (times, own_target))):
+                    seen = np.where(is_known, np.minimum(every - mine, context[k]), 0)
+                    surprise = -np.log((seen + SMOOTHING * (word[k] + 1) / totals[k]) / (context[k] + SMOOTHING))
+                    sums.append(np.bincount(rows[at], times * surprise, size).astype(float))
+                shared = ~is_known & (word[0] > 0) & (context[0] > 0)
+                n, none = int(shared.sum()), np.zeros(size, np.int64)
+                columns = {
+                    "key": np.append(mix(ids[first:end].astype(np.uint64)), pairs[at][shared]).view(np.int64),
+                    "row": np.append(ids[first:end], ids[first + rows[at][shared]]),
+                    "times": np.append(none, np.where(is_target[at] > 0, times, -times)[shared]),
+                    "word_all": np.append(none, word[0][shared]),
+                    "word_target": np.append(none, word[1][shared]),
+                    "n_words": np.append(np.bincount(rows, minlength=size), np.zeros(n, np.int64)),
+                    "background": np.append(sums[0], np.zeros(n)),
+                    "target": np.append(sums[1], np.zeros(n)),
+                }
+                doc_id = pa.concat_arrays([batch.column("doc_id")[first:end].cast(pa.int64()), pa.nulls(n, pa.int64())])
+                yield pa.record_batch([*map(pa.array, columns.values()), doc_id], [*columns, "doc_id"])
+
+    return run
+
+
+def _frequent_level(words: DataFrame, most: int) -> int:
+    """The smallest power of two, from 2, that at most ``most`` words reach with their counts."""
+    power = F.floor(F.log2("all")).cast("int")
+    sizes = words.where("all > 1").groupBy(power.alias("power")).count().collect()
+    level = 1
+    while sum(r["count"] for r in sizes if r["power"] >= level) > most:
+        level += 1
+    return 2**level
+
+
+def cross_entropy_difference(
+    docs: DataFrame, targets: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_pairs: int = FREQUENT_PAIRS
+) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, target and background cross-entropy and their difference.
 
     ``targets`` (doc_id) names the target texts; the background is every text. Both models count
-    every word and every pair of words of all texts. Texts without words score 0. Repeated rows
-    count repeatedly and score alike. Other columns are not read.
+    every word and every pair of words of all texts but the one being scored. Texts without words
+    score 0. Repeated rows are texts of their own, count for each other and score alike. Other
+    columns are not read. At most ``frequent_words`` words and ``frequent_pairs`` pairs are sent to
+    every task; scores do not depend on these numbers.
     """
     spark = docs.sparkSession
     scratch = RunTables(spark, "crossentropy")
     marks = sized(targets.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True)))
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left").select(
-        "text", F.coalesce("is_target", F.lit(False)).alias("is_target")
+        "doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target")
     )
+    texts = marked.select("text", "is_target")
     sums = [F.sum(c).alias(c) for c in ("all", "target")]
-    pairs, pairs_path = scratch.write(
-        marked.mapInArrow(_count, "before long, word long, all long, target long").groupBy("before", "word").agg(*sums),
-        "pairs",
+    counted, counted_path = scratch.write(
+        texts.mapInArrow(_count, "is_word boolean, hash long, all long, target long").groupBy("is_word", "hash").agg(*sums),
+        "counts",
     )
-    words, words_path = scratch.write(pairs.groupBy("word").agg(*sums), "words")
-    size, *totals = words.agg(F.count(F.lit(1)), *(F.coalesce(x, F.lit(0)) for x in sums)).first()
-    surprise = _surprise(dict(zip(("all", "target"), totals)), size)
-    known = sized(words)
-
-    def modelled(some: DataFrame) -> DataFrame:
-        counted = some.join(known.toDF("word", "word_all", "word_target"), "word").join(
-            known.toDF("before", "before_all", "before_target"), "before", "left"
-        )
-        return counted.na.fill(0, ["before_all", "before_target"]).mapInArrow(
-            surprise, "key long, target_surprise double, all_surprise double"
-        )
+    words = counted.where("is_word")
+    vocabulary, *totals = words.agg(F.count(F.lit(1)), *(F.coalesce(x, F.lit(0)) for x in sums)).first()
+    totals = tuple(max(x + vocabulary, 1) for x in totals)
 
-    is_frequent = F.col("all") >= max(2, -(-totals[0] // FREQUENT_PAIRS))
-    rows = modelled(pairs.where(is_frequent)).toPandas()
-    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    surprises = [rows[c].to_numpy(float)[order] for c in ("target_surprise", "all_surprise")]
-    frequent = spark.sparkContext.broadcast((keys[order], surprises))
-    texts, texts_path = scratch.write(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            _score(frequent),
-            "row long, doc_id long, n_words long, target double, background double, rare array<long>",
-        ),
-        "texts",
-    )
-    rest = (
-        texts.select("row", F.explode("rare").alias("key"))
-        .join(modelled(pairs.where(~is_frequent)), "key")
-        .groupBy("row")
-        .agg(F.sum("target_surprise").alias("more_target"), F.sum("all_surprise").alias("more_background"))
-    )
-    target, background = (
-        (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))) / F.greatest("n_words", F.lit(1)) for c in ("target", "background")
+    # n words hold at most n / t pairs that occur t times or more
+    often = counted.where(~F.col("is_word") & (F.col("all") * frequent_pairs >= totals[0]))
+    candidates = spark.sparkContext.broadcast(Counts.collect(often))
+    exact = texts.mapInArrow(_count_known(candidates), "hash long, all long, target long").groupBy("hash").agg(*sums)
+    known_pairs = spark.sparkContext.broadcast(Counts.collect(exact))
+    level = _frequent_level(words, frequent_words)
+    known_words = spark.sparkContext.broadcast(Counts.collect(words.where(F.col("all") >= level)))
+
+    numbered, numbered_path = marked.withColumn("row", F.monotonically_increasing_id()), None
+    if level > 2:
+        numbered, numbered_path = scratch.write(numbered, "texts", "zstd")
+        found = numbered.select("row", "text").mapInArrow(_other_words(known_words), "row long, hash long")
+        others = found.join(words.where((F.col("all") > 1) & (F.col("all") < level)), "hash").groupBy("row").agg(
+            F.collect_list(F.struct("hash", "all", "target")).alias("others")
+        )
+        numbered = numbered.join(others, "row", "left")
+    else:
+        numbered = numbered.withColumn("others", F.lit(None).cast(COUNTS))
+    parts = numbered.mapInArrow(
+        _score(known_words, known_pairs, totals),
+        "key long, row long, times long, word_all long, word_target long, n_words long, "
+        "background double, target double, doc_id long",
     )
+    like, times = Window.partitionBy("key"), F.abs("times")
+    elsewhere = {
+        "seen_all": F.sum(times).over(like) - times,
+        "seen_target": F.sum(F.greatest("times", F.lit(0))).over(like) - F.greatest("times", F.lit(0)),
+    }
+
+    def summed(base: str, model: str, total: int):
+        unseen = (F.col(f"word_{model}") + 1) * (SMOOTHING / total)
+        return F.sum(F.col(base) - times * F.log1p(F.col(f"seen_{model}") / unseen)) / F.greatest(F.max("n_words"), F.lit(1))
+
     scores, _ = scratch.write(
-        texts.drop("rare").join(rest, "row", "left").select(
-            "doc_id", "n_words", target.alias("target"), background.alias("background"),
-            (target - background).alias("difference"),
-        ),
+        parts.withColumns(elsewhere)
+        .where((F.col("times") == 0) | (F.col("seen_all") > 0))
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_words").alias("n_words"),
+            summed("target", "target", totals[1]).alias("target"),
+            summed("background", "all", totals[0]).alias("background"),
+        )
+        .select("doc_id", "n_words", "target", "background", (F.col("target") - F.col("background")).alias("difference")),
         "scores",
     )
-    for path in (pairs_path, words_path, texts_path):
+    for path in filter(None, (counted_path, numbered_path)):
         scratch.remove(path)
     return scores
