@@ -25,7 +25,7 @@ from trackstats.llm.words import Words, mix, spaced_words, text_chunks
 from trackstats.sources.scratch import RunTables
 
 FREQUENT_PAIRS = 2_000_000
-FREQUENT_WORDS = 4_000_000
+FREQUENT_WORDS = 1_000_000
 SMOOTHING = 20.0
 TASK_TOKENS = 2_000_000
 LOCALLY_FREQUENT = 4
@@ -219,7 +219,8 @@ def cross_entropy_difference(
     """Per row of ``docs``: doc_id, n_words, target and background cross-entropy and their difference.
 
     ``targets`` (doc_id) names the target texts; the background is every text. Both models count
-    every word and every pair of words of all texts but the one being scored. Texts without words
+    every word and every pair of words of all texts but the one being scored; only the totals keep its
+    words. Texts without words
     score 0. Repeated rows are texts of their own, count for each other and score alike. Other
     columns are not read. At most ``frequent_words`` words and ``frequent_pairs`` pairs are sent to
     every task; scores do not depend on these numbers.
