@@ -28,19 +28,28 @@ from trackstats.sources.scratch import RunTables
 TRAINING_ROWS = 20_000
 PREFIXES = (4, 5, 6, 7, 8)
 WORD = re.compile(r"[^\W\d_]+")
+CONTRACTION = re.compile(r"n['’]t\b")
 CLAUSE = re.compile(r"[.!?;:\n]+")
 
 # Function words in English, German, French and Spanish that the grammar reads.
 TARGETS = frozenset(
     "you your yourself u ya he she they them him du dich dir ihr euch sie tu toi te vous tes ton tú ti usted vosotros".split()
 )
-NEGATIONS = frozenset("not no never isn aren wasn don nicht kein keine nie ne pas jamais aucun nunca ningún jamás".split())
+NEGATIONS = frozenset("not no never cannot nicht kein keine nie ne pas jamais aucun nunca ningún jamás".split())
 REPORTS = frozenset(
     "said says wrote writes called claims quote quoted sagte schrieb nannte dit disait écrit dijo escribió llamó".split()
 )
-THREATS = frozenset(
-    "kill hurt destroy punish beat burn töten schlagen vernichten tuer frapper détruire matar golpear destruir".split()
+# Stems of verbs that threaten when someone is their object, with the endings of their language.
+THREAT_VERBS = (
+    ("kill murder shoot strangle hurt destroy punish beat burn", " s es d ed ing"),
+    ("stab", " s bed bing"),
+    ("töt schlag ermord erschieß vernicht", "e en t et st est te"),
+    ("tu frapp étrangl", "e es er ez ons ent erai era"),
+    ("mat golpe dispar asesin", "o a as ar an amos aré ará"),
 )
+THREATS = frozenset(
+    stem + ending for stems, endings in THREAT_VERBS for stem in stems.split() for ending in endings.split(" ")
+) | frozenset("strangling schlägt schlägst détruire détruis détruirai destruir destruyo destruiré".split())
 
 READINGS = ("plain", "targeted", "negated", "reported", "threat")
 # Starting weight of each reading, before labelled texts adjust it.
@@ -48,6 +57,11 @@ PRIOR_WEIGHTS = (1.0, 1.2, 0.5, 0.5, 1.0)
 SCOPE = 4
 
 
+def _lowered(text: str | None) -> str:
+    """Lower-case text with "won't" and its like read as a word and "not"."""
+    return CONTRACTION.sub(" not", (text or "").lower())
+
+
 def _scope_machine(symbol: str, length: int) -> dict[tuple[int, str], int]:
     """States count down the words for which ``symbol`` still applies; 0 means it does not."""
     kinds = "TNRIHO"
@@ -111,7 +125,7 @@ class Grammar:
     def features(self, text: str | None) -> np.ndarray:
         """Summed term weights per reading, dampened so that long texts do not run away."""
         totals = np.zeros(len(READINGS))
-        lowered = (text or "").lower()
+        lowered = _lowered(text)
         distinct = set(WORD.findall(lowered))
         weights = {word: w for word in distinct if (w := self.weight(word))}
         if not weights and distinct.isdisjoint(THREATS):
@@ -143,7 +157,7 @@ class Grammar:
 
 
 def _text_terms(text: str | None) -> set[str]:
-    distinct = set(WORD.findall((text or "").lower()))
+    distinct = set(WORD.findall(_lowered(text)))
     return distinct.union(*({w[:k] + "*" for w in distinct if len(w) >= k} for k in PREFIXES))
 
 
@@ -169,7 +183,7 @@ def _term_neighbours(only):
         for frame in frames:
             found = set()
             for text in frame["text"]:
-                words = WORD.findall((text or "").lower())
+                words = WORD.findall(_lowered(text))
                 for before, word in zip(["", *words], words):
                     for term in (word, *(word[:k] + "*" for k in PREFIXES)):
                         if term in only.value:
