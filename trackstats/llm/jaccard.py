@@ -14,7 +14,8 @@ join looks them up by:
 the join itself drops most pairs that only come near the similarity.
 
 The size where light ends and heavy begins is the one with the least rows to read, counted over
-all small sets. Every candidate pair is then checked on whole sets.
+all small sets. Candidate pairs are then compared by sketches that grow with their sets, a few bits
+an element, and what is left is checked on whole sets.
 
 Groups of thousands of near copies are linked without emitting all their pairs. At first a list
 compares its members with a few pivots only. Members that this leaves apart from their list's
@@ -39,6 +40,7 @@ from trackstats.sources.scratch import RunTables
 COMMON_ROWS = 500_000
 PIVOTS = 16
 SKETCH_WORDS = 8
+PROFILE_BITS = 2
 
 
 def _word_rows(column: pa.Array, words: Words) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -124,18 +126,30 @@ def _may_miss(n: int, similarity: Fraction) -> int:
     return n - -(-n * similarity.numerator // similarity.denominator)
 
 
-def _posted_sets(size: int, similarity: Fraction, common):
-    """Per text: set size, digest, sketch, rarest elements, digests of subsets if small.
+def _parities(elements: np.ndarray, words: int) -> np.ndarray:
+    """A sketch of 64-bit words whose bit k tells whether the number of elements with hash k is odd.
 
-    Bit k of a sketch tells whether the number of elements with hash k is odd. An element that only
-    one of two sets has turns one bit, so two sets differ in at least as many elements as bits.
+    An element that only one of two sets has turns one bit, so two sets differ in at least as many
+    elements as bits.
     """
+    bits = (elements % np.uint64(64 * words)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=64 * words) & 1).astype(bool)).view(np.int64)
+
+
+def _profile(elements: np.ndarray) -> np.ndarray:
+    """A sketch of at least ``PROFILE_BITS`` bits an element; its length is a power of two."""
+    words = -(-len(elements) * PROFILE_BITS // 64)
+    return _parities(elements, 1 << max(words - 1, 0).bit_length())
+
+
+def _posted_sets(size: int, similarity: Fraction, common):
+    """Per text: set size, digest, short and long sketch, rarest elements, digests of subsets if small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(spaced_words())
         for batch in batches:
             for first, rows in _word_rows(batch.column("text"), words):
-                sizes, digests, sketches, rare, subsets = [], [], [], [], []
+                sizes, digests, sketches, profiles, rare, subsets = [], [], [], [], [], []
                 for row in rows:
                     elements, order = common.value.order(row, size) if len(row) else (row, row)
                     spread = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
@@ -143,9 +157,8 @@ def _posted_sets(size: int, similarity: Fraction, common):
                     missing = _may_miss(len(elements), similarity)
                     sizes.append(len(elements))
                     digests.append(digest)
-                    bits = (elements % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
-                    odd = np.bincount(bits, minlength=64 * SKETCH_WORDS) & 1
-                    sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+                    sketches.append(_parities(elements, SKETCH_WORDS))
+                    profiles.append(_profile(elements))
                     rare.append(elements[order[: missing + 1]].view(np.int64))
                     smaller = digest - spread if missing else spread[:0]
                     subsets.append(mix(np.append(smaller, digest)).view(np.int64) if missing <= 1 else None)
@@ -155,6 +168,7 @@ def _posted_sets(size: int, similarity: Fraction, common):
                         "n": pa.array(sizes, pa.int64()),
                         "digest": mix(np.array(digests, np.uint64)).view(np.int64),
                         "sketch": pa.array(sketches, pa.list_(pa.int64())),
+                        "profile": pa.array(profiles, pa.list_(pa.int64())),
                         "rare": pa.array(rare, pa.list_(pa.int64())),
                         "subsets": pa.array(subsets, pa.list_(pa.int64())),
                     }
@@ -205,6 +219,26 @@ def _reaches(shared: Column, a_n: Column, b_n: Column, similarity: Fraction) ->
     return shared * similarity.denominator >= (a_n + b_n - shared) * similarity.numerator
 
 
+def _may_differ_in(elements: Column, a_n: Column, b_n: Column, similarity: Fraction) -> Column:
+    """Whether sets of these sizes can be similar enough though only one of them has each of ``elements``."""
+    over, under = similarity.denominator, similarity.numerator
+    return elements * (over + under) <= (a_n + b_n) * (over - under)
+
+
+def _turned(a: Column, b: Column) -> Column:
+    """Number of bits in which two profiles differ; the longer one is folded to the length of the other."""
+    length = F.least(F.size(a), F.size(b))
+
+    def folded(profile: Column, at: Column) -> Column:
+        return F.aggregate(
+            F.sequence(at, F.size(profile) - 1, length), F.lit(0).cast("long"), lambda x, k: x.bitwiseXOR(profile[k])
+        )
+
+    return F.aggregate(
+        F.sequence(F.lit(0), length - 1), F.lit(0), lambda n, at: n + F.bit_count(folded(a, at).bitwiseXOR(folded(b, at)))
+    )
+
+
 def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
     """(a, b), a < b, of different labels that share a list, may reach the similarity, and one of which is ``leading``.
 
@@ -216,10 +250,7 @@ def _pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
     small, large = F.least("l.n", "r.n"), F.greatest("l.n", "r.n")
     over, under = similarity.denominator, similarity.numerator
     turned = sum(F.bit_count(F.col("l.sketch")[k].bitwiseXOR(F.col("r.sketch")[k])) for k in range(SKETCH_WORDS))
-
-    def may_differ_in(elements: Column) -> Column:
-        return elements * (over + under) <= (F.col("l.n") + F.col("r.n")) * (over - under)
-
+    may_differ_in = partial(_may_differ_in, a_n=F.col("l.n"), b_n=F.col("r.n"), similarity=similarity)
     return (
         left.join(
             right,
@@ -239,9 +270,20 @@ def _similar(
     pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, similarity: Fraction, scratch: RunTables
 ) -> DataFrame:
     """The (a, b) pairs whose whole sets reach the similarity, as a written table."""
-    pairs, pairs_path = scratch.write(pairs, "pairs")
-    paired = sized(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
-    wanted = sized(sets.select("digest", "doc_id").join(paired, "digest"))
+
+    def paired(pairs: DataFrame) -> DataFrame:
+        return sized(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
+
+    met, met_path = scratch.write(pairs, "met")
+    profiles = sets.select("digest", "n", "profile").join(paired(met), "digest")
+    pairs, pairs_path = scratch.write(
+        met.join(profiles.toDF("a", "a_n", "a_profile"), "a")
+        .join(profiles.toDF("b", "b_n", "b_profile"), "b")
+        .where(_may_differ_in(_turned(F.col("a_profile"), F.col("b_profile")), F.col("a_n"), F.col("b_n"), similarity))
+        .select("a", "b").distinct(),
+        "pairs",
+    )
+    wanted = sized(sets.select("digest", "doc_id").join(paired(pairs), "digest"))
     elements, elements_path = scratch.write(
         texts.join(wanted, "doc_id").select("digest", "text")
         .mapInArrow(_whole_sets(size), "digest long, elements array<long>"),
@@ -256,7 +298,7 @@ def _similar(
         .select("a", "b").distinct(),
         "links",
     )
-    for path in (pairs_path, elements_path):
+    for path in (met_path, pairs_path, elements_path):
         scratch.remove(path)
     return links
 
@@ -287,7 +329,8 @@ def similar_text_groups(
     sets, _ = scratch.write(
         texts.mapInArrow(
             _posted_sets(shingle_words, similarity, common),
-            "doc_id long, n long, digest long, sketch array<long>, rare array<long>, subsets array<long>",
+            "doc_id long, n long, digest long, sketch array<long>, profile array<long>, rare array<long>, "
+            "subsets array<long>",
         ),
         "sets",
     )
