@@ -29,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     or with the same one are grouped like any others. The smallest doc_id is first, none is last.
     """
     tables = RunTables(spark, "near-copies")
-    rows, _ = tables.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rows, _ = tables.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", "zstd")
     groups = jaccard.similar_text_groups(
         rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, similarity=Fraction(4, 5)
     ).select(F.col("doc_id").alias("_row"), "component_id")
