@@ -10,7 +10,8 @@ strings around repeated anchors need to be compared at all.
 2. Runs of strings with one anchor and the same bytes are compared as a whole: all but the first
    are repeats. This settles copies of any number with one row each.
 3. Where runs share an anchor but differ, at the edges of repeated passages, the first of each kind
-   is compared string by string.
+   is compared string by string. Few of these strings repeat, so a second bit table, of repeated
+   strings, leaves only those to be looked up by their hashes.
 """
 
 import hashlib
@@ -78,8 +79,10 @@ class Runs:
         return pieces[chosen[new]], content, rows, first - offsets[rows], last - first + 1
 
 
-def _places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the place of each hash is set in a table of bits."""
+    place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return ((table[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,19 +90,16 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_chunks(batch.column("text")):
             found, counts = np.unique(runs(data, offsets)[0], return_counts=True)
-            yield pa.record_batch({"anchor": found.view(np.int64), "times": counts.astype(np.int64)})
+            yield pa.record_batch({"hash": found.view(np.int64), "times": counts.astype(np.int64)})
 
 
-def _repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """A table of bits, set at the places of anchors that occur more than once."""
-    repeated = (
-        texts.mapInArrow(_anchors, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
-        .where(F.col("times") > 1)
-    )
-    place = F.shiftrightunsigned("anchor", 64 - TABLE_BITS)
+def _repeated(counted: DataFrame) -> np.ndarray:
+    """A table of bits, set at the places of hashes that occur more than once in ``counted`` (hash, times)."""
+    repeated = counted.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") > 1)
+    place = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
     words = (
         repeated.groupBy(F.shiftright(place, 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
         .toPandas()
     )
     table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
@@ -116,8 +116,7 @@ def _candidates(table):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for start, _, data, offsets in text_chunks(batch.column("text")):
                 anchor, content, rows, first, strings = runs(data, offsets)
-                place = _places(anchor)
-                keep = np.flatnonzero((table.value[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1))
+                keep = np.flatnonzero(_marked(table.value, anchor))
                 anchor, content, rows, first, strings = (x[keep] for x in (anchor, content, rows, first, strings))
                 before = np.ones(len(keep), bool)
                 before[np.unique(mix(content + rows.astype(np.uint64)), return_index=True)[1]] = False
@@ -132,25 +131,41 @@ def _candidates(table):
     return run
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of every string in the listed runs of each text."""
+def _listed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(doc_id, starts, hashes) of the strings in the listed runs of each text."""
     runs = Runs()
     for batch in batches:
         for row in range(batch.num_rows):
-            data = np.frombuffer((batch.column("text")[row].as_py() or "").encode(), np.uint8)
-            runs.load(data)
+            runs.load(np.frombuffer((batch.column("text")[row].as_py() or "").encode(), np.uint8))
             listed = batch.column("runs")[row].as_py()
             at = np.sort(np.concatenate([np.arange(x["first"], x["first"] + x["strings"]) for x in listed]))
-            hashes = runs.hash(at, at + LENGTH)
+            yield batch.column("doc_id")[row].as_py(), at, runs.hash(at, at + LENGTH)
+
+
+def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, hashes in _listed_strings(batches):
+        found, counts = np.unique(hashes, return_counts=True)
+        yield pa.record_batch({"hash": found.view(np.int64), "times": counts.astype(np.int64)})
+
+
+def _repeated_strings(table):
+    """The listed strings that may occur more than once; those that the same text had before are marked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, at, hashes in _listed_strings(batches):
+            keep = _marked(table.value, hashes)
+            at, hashes = at[keep], hashes[keep]
             before = np.ones(len(at), bool)
             before[np.unique(hashes, return_index=True)[1]] = False
             yield pa.record_batch(
                 {
-                    "string": hashes.view(np.int64), "doc_id": pa.array([batch.column("doc_id")[row].as_py()] * len(at), pa.int64()),
+                    "string": hashes.view(np.int64), "doc_id": pa.array([doc_id] * len(at), pa.int64()),
                     "first": pa.array(at, pa.int32()), "before": before,
                 }
             )
 
+    return run
+
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the listed runs from each text."""
@@ -183,7 +198,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     scratch = RunTables(spark, "repeats")
     texts = docs.select("doc_id", "text")
-    table = spark.sparkContext.broadcast(_repeated_anchors(texts.select("text")))
+    table = spark.sparkContext.broadcast(_repeated(texts.select("text").mapInArrow(_anchors, "hash long, times long")))
     found, _ = scratch.write(
         texts.mapInArrow(
             _candidates(table), "anchor long, content long, doc_id long, first int, strings int, before boolean"
@@ -192,17 +207,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     fresh = found.where("not before")
     owners = fresh.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
+    owned, _ = scratch.write(fresh.join(owners, ["anchor", "content"]), "owned")
+    owning = owned.where("doc_id = owner")
     differing = (
-        owners.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("anchor")
+        owning.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("anchor")
     )
-    owned = fresh.join(owners, ["anchor", "content"])
-    edges = owned.where("doc_id = owner").join(differing, "anchor", "left_semi")
-    listed = edges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    edges = owning.join(differing, "anchor", "left_semi")
+    listed, _ = scratch.write(
+        edges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs")), "edges"
+    )
+    with_edges = texts.join(sized(listed), "doc_id")
+    again = spark.sparkContext.broadcast(_repeated(with_edges.mapInArrow(_count_strings, "hash long, times long")))
     strings, _ = scratch.write(
-        texts.join(sized(listed), "doc_id").mapInArrow(
-            _single_strings, "string long, doc_id long, first int, before boolean"
-        ),
-        "strings",
+        with_edges.mapInArrow(_repeated_strings(again), "string long, doc_id long, first int, before boolean"), "strings"
     )
     earliest = strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("times"))
     repeated = strings.join(earliest.where("times > 1"), "string").where("before or doc_id > owner")
