@@ -1,11 +1,62 @@
-"""Models score every track or artist once, and a held-out split is no worse than the mean."""
+"""Models score every track or artist once, and find relations planted in made-up tracks."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from trackstats import jobs
 from trackstats.plans import models
+from trackstats.schemas import AUDIO_FEATURES
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up tracks: popularity follows energy, and rock artists are louder in energy than pop artists.
+
+    Some artists have no genre label; their names tell the family that was meant.
+    """
+    rng = random.Random(5)
+    rows = []
+    for k in range(600):
+        artist = k % 60
+        family = ("rock", "pop")[artist % 2]
+        features = {f: rng.random() for f in AUDIO_FEATURES}
+        features["energy"] = rng.uniform(0.55, 1.0) if family == "rock" else rng.uniform(0.0, 0.45)
+        popularity = round(10 + 80 * features["energy"] + rng.uniform(-3, 3))
+        label = None if artist % 4 >= 2 and artist < 30 else f"indie {family}"
+        released = rng.randrange(40 * 365) * 86_400_000
+        rows.append((f"t{k}", *features.values(), popularity, rng.choice(["album", "single"]), released, f"{family} {artist}", label))
+    kinds = ", ".join(f"{f} double" for f in AUDIO_FEATURES)
+    return spark.createDataFrame(
+        rows, f"id string, {kinds}, popularity int, album_type string, release_date long, artist_name string, genre_id string"
+    ).cache()
+
+
+def test_popularity_model_finds_a_planted_relation(planted):
+    profiles = models.track_profiles(planted)
+    train, test = (profiles.where(F.pmod(F.crc32("id"), F.lit(4)) != 0), profiles.where(F.pmod(F.crc32("id"), F.lit(4)) == 0))
+    scored = models.fit_popularity_model(train).transform(test)
+    error, spread = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("popularity"))), F.stddev("popularity")).first()
+    assert error < 3 and spread > 15
+
+
+def test_hit_classifier_finds_planted_hits(planted):
+    scored = models.hit_track_classifier(planted).collect()
+    hits = [r for r in scored if r.is_hit]
+    assert len(scored) == 600 and 50 < len(hits) < 250
+    assert sum(r.predicted_hit for r in hits) >= 0.85 * len(hits)
+    assert sum(r.predicted_hit == r.is_hit for r in scored) >= 0.92 * len(scored)
+
+
+def test_family_classifier_names_the_planted_family(planted):
+    predicted = models.genre_family_classifier(planted).collect()
+    assert {r.artist_name for r in predicted} == {
+        r.artist_name for r in planted.where("genre_id is null").select("artist_name").distinct().collect()
+    }
+    assert {r.artist_name.split()[0] for r in predicted} == {"rock", "pop"}
+    assert all(r.predicted_family == r.artist_name.split()[0] for r in predicted)
 
 
 def test_clusters_cover_every_profiled_track(spark, data_root):
