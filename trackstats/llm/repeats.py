@@ -5,8 +5,9 @@ corpus. Strings are compared through anchors: of all ``ANCHOR``-byte pieces insi
 with the smallest hash. Equal strings have equal anchors, wherever they stand, so only runs of
 strings around repeated anchors need to be compared at all.
 
-1. Count anchors; a bit table of bounded size tells the repeated ones to every task. A text of
-   which no anchor repeats is left alone from here on.
+1. Find repeated anchors; a bit table of bounded size tells them to every task. A text of
+   which no anchor repeats is left alone from here on. Hashes travel in sorted lists of four bytes
+   each, and the table comes back in finished parts.
 2. Runs of strings with one anchor and the same bytes are compared as a whole: all but the first
    are repeats. This settles copies of any number with one row each.
 3. Where runs share an anchor but differ, at the edges of repeated passages, the first of each kind
@@ -28,7 +29,10 @@ from trackstats.sources.scratch import RunTables
 
 LENGTH = 100
 ANCHOR = 40
-TABLE_BITS = 27
+TABLE_BITS = 28
+PART_BITS = 10
+LISTED_HASHES = 2_000_000
+LISTS = "part int, hashes binary"
 
 
 class Runs:
@@ -85,26 +89,51 @@ def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((table[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
 
 
+def _hash_lists(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Hashes by their first ``PART_BITS`` bits, as lists of the next 32; repeated ones are listed twice."""
+
+    def listed() -> pa.RecordBatch:
+        hashes, times = np.unique(np.concatenate(waiting) >> np.uint64(32 - PART_BITS), return_counts=True)
+        hashes = np.repeat(hashes, np.minimum(times, 2))
+        bounds = np.searchsorted(hashes, np.arange((1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(32))
+        parts = np.flatnonzero(np.diff(bounds))
+        rest = hashes.astype(np.uint32)
+        lists = [rest[bounds[part] : bounds[part + 1]].tobytes() for part in parts]
+        return pa.record_batch({"part": pa.array(parts, pa.int32()), "hashes": pa.array(lists, pa.binary())})
+
+    waiting, size = [], 0
+    for hashes in found:
+        waiting.append(hashes)
+        size += len(hashes)
+        if size >= LISTED_HASHES:
+            yield listed()
+            waiting, size = [], 0
+    if size:
+        yield listed()
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     runs = Runs()
-    for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column("text")):
-            found, counts = np.unique(runs(data, offsets)[0], return_counts=True)
-            yield pa.record_batch({"hash": found.view(np.int64), "times": counts.astype(np.int64)})
-
-
-def _repeated(counted: DataFrame) -> np.ndarray:
-    """A table of bits, set at the places of hashes that occur more than once in ``counted`` (hash, times)."""
-    repeated = counted.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") > 1)
-    place = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    words = (
-        repeated.groupBy(F.shiftright(place, 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
-        .toPandas()
+    return _hash_lists(
+        runs(data, offsets)[0] for batch in batches for _, _, data, offsets in text_chunks(batch.column("text"))
     )
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
+
+
+def _table_part(part: tuple, lists: pa.Table) -> pa.Table:
+    """The bits of one part of the table."""
+    hashes = np.sort(np.frombuffer(b"".join(lists.column("hashes").to_pylist()), np.uint32))
+    bits = np.zeros(1 << (TABLE_BITS - PART_BITS), bool)
+    bits[hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint32(32 - TABLE_BITS + PART_BITS)] = True
+    return pa.table({"part": pa.array([part[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
+def _repeated(lists: DataFrame) -> np.ndarray:
+    """A table of bits, set at the places of hashes that occur more than once in ``lists`` (part, hashes)."""
+    table = np.zeros((1 << PART_BITS, 1 << (TABLE_BITS - PART_BITS - 3)), np.uint8)
+    found = lists.groupBy("part").applyInArrow(_table_part, "part int, bits binary").toArrow()
+    for part, bits in zip(*(column.to_pylist() for column in found.columns)):
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1).view(np.uint64)
 
 
 def _candidates(table):
@@ -142,10 +171,8 @@ def _listed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield batch.column("doc_id")[row].as_py(), at, runs.hash(at, at + LENGTH)
 
 
-def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, hashes in _listed_strings(batches):
-        found, counts = np.unique(hashes, return_counts=True)
-        yield pa.record_batch({"hash": found.view(np.int64), "times": counts.astype(np.int64)})
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _hash_lists(hashes for _, _, hashes in _listed_strings(batches))
 
 
 def _repeated_strings(table):
@@ -168,13 +195,13 @@ def _repeated_strings(table):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the listed runs from each text."""
+    """Remove the listed runs from each text: first string in the upper half, number of strings in the lower."""
     for batch in batches:
         out = []
         for doc_id, text, listed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
             data = (text or "").encode()
             kept, at, spans = [], 0, 0
-            for first, end in sorted((x["first"], x["first"] + x["strings"] + LENGTH - 1) for x in listed or ()):
+            for first, end in sorted((x >> 32, (x >> 32) + (x & 0xFFFFFFFF) + LENGTH - 1) for x in listed or ()):
                 if first > at or (first == at and not spans):
                     spans += 1
                     kept.append(data[at:first])
@@ -198,7 +225,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     scratch = RunTables(spark, "repeats")
     texts = docs.select("doc_id", "text")
-    table = spark.sparkContext.broadcast(_repeated(texts.select("text").mapInArrow(_anchors, "hash long, times long")))
+    table = spark.sparkContext.broadcast(_repeated(texts.select("text").mapInArrow(_anchors, LISTS)))
     found, _ = scratch.write(
         texts.mapInArrow(
             _candidates(table), "anchor long, content long, doc_id long, first int, strings int, before boolean"
@@ -206,9 +233,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "candidates",
     )
     fresh = found.where("not before")
-    owners = fresh.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
-    owned, _ = scratch.write(fresh.join(owners, ["anchor", "content"]), "owned")
-    owning = owned.where("doc_id = owner")
+    # runs of equal content have equal anchors
+    owners = fresh.groupBy("content").agg(F.min("doc_id").alias("owner"))
+    is_owner = F.col("doc_id") == F.col("owner")
+    owned, _ = scratch.write(
+        fresh.join(owners, "content").select(
+            "doc_id", "first", "strings", *(F.when(is_owner, F.col(c)).alias(c) for c in ("anchor", "content"))
+        ),
+        "owned",
+    )
+    owning = owned.where("anchor IS NOT NULL")
     differing = (
         owning.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("anchor")
     )
@@ -217,7 +251,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         edges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs")), "edges"
     )
     with_edges = texts.join(sized(listed), "doc_id")
-    again = spark.sparkContext.broadcast(_repeated(with_edges.mapInArrow(_count_strings, "hash long, times long")))
+    again = spark.sparkContext.broadcast(_repeated(with_edges.mapInArrow(_strings, LISTS)))
     strings, _ = scratch.write(
         with_edges.mapInArrow(_repeated_strings(again), "string long, doc_id long, first int, before boolean"), "strings"
     )
@@ -225,10 +259,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = strings.join(earliest.where("times > 1"), "string").where("before or doc_id > owner")
     removed = (
         found.where("before").select("doc_id", "first", "strings")
-        .unionByName(owned.where("doc_id > owner").select("doc_id", "first", "strings"))
+        .unionByName(owned.where("anchor IS NULL").select("doc_id", "first", "strings"))
         .unionByName(repeated.select("doc_id", "first", F.lit(1).alias("strings")))
     )
-    runs = removed.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    run = F.shiftleft(F.col("first").cast("long"), 32) + F.col("strings")
+    runs = removed.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
     return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
