@@ -93,8 +93,9 @@ class Counts:
 
     @classmethod
     def collect(cls, counted: DataFrame) -> "Counts":
-        rows = counted.select("hash", "all", "target").toPandas()
-        return cls(rows["hash"].to_numpy(np.int64).view(np.uint64), *(rows[c].to_numpy(np.int64) for c in ("all", "target")))
+        # as Arrow: one object a value would take many times the memory
+        hashes, every, target = (c.to_numpy() for c in counted.select("hash", "all", "target").toArrow().columns)
+        return cls(hashes.view(np.uint64), every, target)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place of each hash, whether it is there)."""
