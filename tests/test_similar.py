@@ -99,6 +99,12 @@ def test_tree_descent_reaches_the_leaf_of_every_point_in_the_ball():
         assert {own[p][0] for p in inside} <= set(reached[row])
 
 
+def test_a_ball_near_a_corner_does_not_reach_the_leaf_across_it():
+    tree = (0, 0.5, (1, 0.5, 0, 1), (1, 0.5, 2, 3))
+    reached = _reached_leaves(tree, np.array([[0.4, 0.4], [0.4, 0.4]]), np.array([0.12, 0.15]))
+    assert [sorted(leaves) for leaves in reached] == [[0, 1, 2], [0, 1, 2, 3]]
+
+
 def _recall(found, profiles, k=5):
     """Share of rows no further than the true k-th nearest, after checking the rows' form."""
     coords = {r.id: np.array([r[f] for f in similar.AUDIO_FEATURES]) for r in profiles}

@@ -101,9 +101,10 @@ def _grow(vectors: DataFrame, columns: Sequence[str], k: int, leaf_size: int, sp
         numbers = [tree.part(points) + (number << tree.levels) for number, tree in enumerate(shared.value)]
         return pd.Series(list(np.column_stack(numbers)))
 
+    kind = vectors.schema["key"].dataType.simpleString()
     placed = vectors.withColumn("_part", F.explode(parts(*[F.col(c) for c in columns])))
     found = placed.groupBy("_part").applyInPandas(
-        _search_part(columns, k, leaf_size, seed), "key string, distance array<double>, neighbour array<string>"
+        _search_part(columns, k, leaf_size, seed), f"key {kind}, distance array<double>, neighbour array<{kind}>"
     )
     return found.select("key", F.arrays_zip("distance", "neighbour").alias("near"))
 
@@ -130,7 +131,7 @@ def true_reach(vectors: DataFrame, columns: Sequence[str], k: int, sample_rows:
                 best = np.sort(np.concatenate([best, apart], axis=1), axis=1)[:, :k]
         yield pd.DataFrame({"key": keys, "best": list(best)})
 
-    parts = vectors.mapInPandas(smallest, "key string, best array<double>")
+    parts = vectors.mapInPandas(smallest, f"key {vectors.schema['key'].dataType.simpleString()}, best array<double>")
     best = F.array_sort(F.flatten(F.collect_list("best")))
     return parts.groupBy("key").agg(F.element_at(best, k).alias("reach"))
 
@@ -155,7 +156,8 @@ def approximate_neighbours(
 ) -> DataFrame:
     """(key, neighbour, distance): about the ``k`` nearest other vectors of every vector.
 
-    ``vectors`` has a unique string ``key`` and the coordinate ``columns``, no two rows alike.
+    ``vectors`` has a unique ``key`` and the coordinate ``columns``, no two rows alike; whole numbers as
+    keys take the least room.
     ``trees`` trees are grown at a time, until the measured share of true neighbours is ``recall`` and
     every vector has k neighbours (all others, when there are fewer). Distances are exact.
     """
