@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows, spark_rows
+from trackstats import jobs
 from trackstats.plans import albums, catalogue, prepare, tracks
 from trackstats.schemas import RAW_TRACKS_SCHEMA, TRACK_UPDATES_SCHEMA
 from trackstats.streaming import catalogue as streaming_catalogue
@@ -164,3 +165,14 @@ def test_newest_totals_count_across_merged_generations(spark, tmp_path):
         table.add(spark.createDataFrame(rows, "word string, count long"), min(number, 3))
         table.compact()
     assert {tuple(r) for r in table.read().collect()} == {("a", 3), ("b", 1), (None, 5)}
+
+
+def test_rows_of_the_original_export_are_read_once_to_merge_snapshots(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    streaming_catalogue.initial_state(jobs.read_raw_tracks(spark, data_dir)).write.parquet(str(tmp_path / "state"))
+    merged = streaming_catalogue.merge_snapshots(
+        spark.read.parquet(str(tmp_path / "state")), jobs.read_track_updates(spark, data_dir)
+    )
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("isnull(_exported_at") == 1
+    assert streaming_catalogue.catalogue_view(merged).count() == jobs.apply_track_updates(spark, data_dir).count()

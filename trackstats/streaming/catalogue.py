@@ -12,21 +12,15 @@ they have outgrown half the old one (``streaming.changes``). The merge is idempo
 depend on the order of batches, so a replayed batch ends in the same table.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackstats.plans.catalogue import instant, latest_snapshots
 from trackstats.schemas import RAW_TRACK_COLUMNS
 from trackstats.streaming.changes import ChangedTable
 
 _STATE = RAW_TRACK_COLUMNS + ["_exported_at", "_deleted"]
 
-# Export instant standing for rows of the original export, older than any snapshot.
-_ORIGINAL = datetime.datetime(1, 1, 1, tzinfo=datetime.timezone.utc)
-
 
 def initial_state(raw: DataFrame) -> DataFrame:
     return raw.select(
@@ -35,39 +29,30 @@ def initial_state(raw: DataFrame) -> DataFrame:
 
 
 def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The state after merging a batch of update rows (see the module notes)."""
-    snapshots = latest_snapshots(batch)
-    incoming = snapshots.select(
-        *[F.when(~F.col("deleted"), F.col(c)).alias(c) if c != "id" else F.col("id") for c in RAW_TRACK_COLUMNS],
+    """The state after merging a batch of update rows (see the module notes).
+
+    Rows of the original export are older than any snapshot, so they only need to meet the ids that
+    have one, and once. All else is as large as the snapshots.
+    """
+    original = state.where("_exported_at IS NULL")
+    snapshots = state.where("_exported_at IS NOT NULL")
+    arrived = batch.where("id IS NOT NULL AND exported_at IS NOT NULL").select(
+        *RAW_TRACK_COLUMNS,
         F.col("exported_at").alias("_exported_at"),
-        F.col("deleted").alias("_deleted"),
+        F.coalesce(F.col("change_kind") == "delete", F.lit(False)).alias("_deleted"),
     )
-    touched = incoming.select("id").distinct()
-    kept = state.join(touched, "id", "left_anti")
-    contested = (
-        state.join(touched, "id", "left_semi")
-        .unionByName(incoming)
-        .withColumn("_at", F.coalesce("_exported_at", instant(_ORIGINAL)))
-    )
-    newest = (
-        contested.groupBy("id", "_at")
-        .agg(F.max("_deleted").alias("_gone"))
-        .groupBy("id")
-        .agg(F.max(F.struct("_at", "_gone")).alias("_newest"))
-        .select("id", "_newest._at", "_newest._gone")
+    rows = snapshots.select(*_STATE).unionByName(arrived)
+    newest = rows.groupBy("id").agg(F.max(F.struct("_exported_at", "_deleted")).alias("_newest")).select(
+        "id", "_newest._exported_at", F.col("_newest._deleted").alias("_gone")
     )
     deleted = newest.where(F.col("_gone")).select(
         "id",
         *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in RAW_TRACK_COLUMNS if c != "id"],
-        F.col("_at").alias("_exported_at"),
+        "_exported_at",
         F.lit(True).alias("_deleted"),
     )
-    upserted = (
-        contested.join(newest.where(~F.col("_gone")), ["id", "_at"])
-        .where(~F.col("_deleted"))
-        .select(*_STATE)
-        .distinct()
-    )
+    upserted = rows.join(newest.where(~F.col("_gone")).drop("_gone"), ["id", "_exported_at"]).select(*_STATE).distinct()
+    kept = original.join(newest.select("id"), "id", "left_anti")
     return kept.unionByName(deleted).unionByName(upserted)
 
 
