@@ -157,3 +157,12 @@ def test_trees_of_many_parts_are_added_until_the_recall_is_reached(spark):
     rows = found.collect()
     assert len(rows) == 4 * 3000
     assert np.mean([r.distance <= reach[int(r.key[1:])] + 1e-12 for r in rows]) >= 0.98
+
+
+def test_both_searches_take_whole_numbers_as_keys(spark):
+    rows = [(i, float(x)) for i, x in enumerate([0, 1, 3, 7, 15, 31])]
+    vectors = spark.createDataFrame(rows, "key long, x double")
+    want = [(0, 1), (1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
+    for found in (nearest_vectors(vectors, ["x"], 1), approximate_neighbours(vectors, ["x"], 1)):
+        assert found.schema["neighbour"].dataType.simpleString() == "bigint"
+        assert sorted((r.key, r.neighbour) for r in found.collect()) == want
