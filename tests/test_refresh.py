@@ -26,3 +26,9 @@ def test_refresh_writes_every_report(spark, data_root):
     words = files.read_csv(spark, summary["title_word_counts"].path, tracks.title_word_counts(cleaned).schema,
                            lossless=True)
     assert same_rows(spark_rows(words), spark_rows(tracks.title_word_counts(cleaned)))
+    top = files.read_csv(spark, summary["top_title_words_per_decade"].path, tracks.top_title_words_per_decade(cleaned).schema,
+                         lossless=True)
+    assert same_rows(spark_rows(top), spark_rows(tracks.top_title_words_per_decade(cleaned)))
+    # album reports read each distinct album row once
+    stored = spark.read.parquet(os.path.join(os.path.dirname(summary["albums_per_year"].path), "album_rows"))
+    assert stored.count() == prepare.album_rows(cleaned).distinct().count() < cleaned.count()

@@ -117,7 +117,11 @@ def top_title_words_per_decade(
     tracks: DataFrame, n: int = 10, stop_words: Iterable[str] = STOP_WORDS, min_year: int = 1900
 ) -> DataFrame:
     """The ``n`` most frequent non-empty, non-stop title words of each decade, ties kept."""
-    counts = title_word_counts_per_decade(tracks, stop_words, min_year)
+    return top_words_of_counts(title_word_counts_per_decade(tracks, stop_words, min_year), n)
+
+
+def top_words_of_counts(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent words of each decade in (decade, word, count), ties kept."""
     return top_n_with_ties(counts, ["decade"], "count", n).select(
         "decade", "word", "count", F.col("rank").cast("int")
     )
