@@ -8,214 +8,170 @@ low.
 A text is scored by what all other texts say: its own words and pairs are taken out of both models
 first. A target text thus scores like an equal text that was never named as one.
 
-The models hold every word and every pair of words, however rare. Words and pairs frequent enough
-to make up most of any text are few and go to every task. All other pairs of a text meet their
-like from other texts in one exchange, which counts and scores them at once.
+The models hold every word and every pair of words, however rare, and no task ever holds a whole
+model. Texts are taken in groups. A group counts its own words and pairs once each and sends the counts
+out by hash. The sums over all groups come back to every group that asked, in the order of its hashes, so
+that they need not be named again.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.llm.joins import sized
 from trackstats.llm.words import Words, mix, spaced_words, text_chunks
 from trackstats.sources.scratch import RunTables
 
-FREQUENT_PAIRS = 2_000_000
-FREQUENT_WORDS = 1_000_000
+GROUP_BYTES = 8 << 20
 SMOOTHING = 20.0
-TASK_TOKENS = 2_000_000
-LOCALLY_FREQUENT = 4
-START = np.uint64(2)
-COUNTS = "array<struct<hash: long, all: long, target: long>>"
+IS_WORD = np.uint64(1)
 
 
-def _tokens(column: pa.Array, words: Words) -> Iterator[tuple]:
-    """(first row, end row, words, row of each word, word before each word) for runs of rows."""
-    for first, end, data, offsets in text_chunks(column):
-        hashes, bounds, _, _ = words(data, offsets)
-        before = np.empty_like(hashes)
-        before[1:] = hashes[:-1]
-        starts = bounds[:-1][bounds[:-1] < bounds[1:]]
-        before[starts] = START
-        yield first, end, hashes, np.repeat(np.arange(end - first), np.diff(bounds)), before
+def _gather(most_bytes: int):
+    """Rows with about ``most_bytes`` of text at a time, each group as one compressed value."""
 
+    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for part in parts:
+                stream.write_batch(part)
+        return pa.record_batch({"texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
-
-
-def _summed(hashes: np.ndarray, wanted: np.ndarray, is_word: bool, least: int) -> pa.RecordBatch:
-    """Counts of hashes found ``least`` times or more: all of them, and those from target texts."""
-    found, place = np.unique(hashes, return_inverse=True)
-    every, target = np.bincount(place, minlength=len(found)), np.bincount(place, wanted, len(found))
-    often = every >= least
-    return pa.record_batch(
-        {
-            "is_word": np.full(often.sum(), is_word),
-            "hash": found[often].view(np.int64),
-            "all": every[often].astype(np.int64),
-            "target": target[often].astype(np.int64),
-        }
-    )
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words, and pairs that many neighbouring texts repeat, before they leave the task."""
-    words, parts, size = Words(spaced_words()), [], 0
-
-    def summed() -> Iterator[pa.RecordBatch]:
-        hashes, pairs, wanted = (np.concatenate(x) for x in zip(*parts))
-        yield _summed(hashes, wanted, True, 1)
-        yield _summed(pairs, wanted, False, LOCALLY_FREQUENT)
-
-    for batch in batches:
-        wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-        for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
-            parts.append((hashes, pair_key(before, hashes), wanted[first:end][rows]))
-            size += len(hashes)
-            if size >= TASK_TOKENS:
-                yield from summed()
-                parts, size = [], 0
-    if size:
-        yield from summed()
-
-
-class Counts:
-    """Counts by hash: over all texts and over target texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for first, end, data, _ in text_chunks(batch.column("text"), max(1, most_bytes // 4)):
+                parts.append(batch.slice(first, end - first))
+                size += len(data)
+                if size >= most_bytes:
+                    yield packed(parts)
+                    parts, size = [], 0
+        if parts:
+            yield packed(parts)
 
-    def __init__(self, hashes: np.ndarray, every: np.ndarray, target: np.ndarray) -> None:
-        order = np.argsort(hashes)
-        self.hashes, self.all, self.target = hashes[order], every[order], target[order]
+    return run
 
-    @classmethod
-    def collect(cls, counted: DataFrame) -> "Counts":
-        # as Arrow: one object a value would take many times the memory
-        hashes, every, target = (c.to_numpy() for c in counted.select("hash", "all", "target").toArrow().columns)
-        return cls(hashes.view(np.uint64), every, target)
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place of each hash, whether it is there)."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
+def _items(texts: pa.Table) -> tuple[np.ndarray, ...]:
+    """Hash, row and whether a target text, of every word and then of every pair of words; which words end a pair.
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Both counts of each hash, 0 where it is not there."""
-        at, known = self.find(hashes)
-        out = np.zeros((2, len(hashes)), np.int64)
-        out[:, known] = self.all[at[known]], self.target[at[known]]
-        return out[0], out[1]
+    Words are odd and pairs even. The first word of a text ends none.
+    """
+    words, parts, done = Words(spaced_words()), [], 0
+    for batch in texts.to_batches():
+        wanted = batch.column("is_target").to_numpy(zero_copy_only=False)
+        for first, end, data, offsets in text_chunks(batch.column("text")):
+            hashes, bounds, _, _ = words(data, offsets)
+            rows = np.repeat(np.arange(first, end), np.diff(bounds))
+            parts.append((hashes | IS_WORD, done + rows, wanted[rows]))
+        done += len(batch)
+    word, rows, wanted = (np.concatenate(x) for x in zip(*parts))
+    paired = np.zeros(len(word), bool)
+    paired[1:] = rows[1:] == rows[:-1]
+    ends = np.flatnonzero(paired)
+    pairs = mix(word[ends - 1] * np.uint64(0x9E3779B97F4A7C15) + word[ends]) & ~IS_WORD
+    return np.concatenate([word, pairs]), np.append(rows, rows[ends]), np.append(wanted, wanted[ends]), paired
 
 
-def _count_known(pairs):
-    """Exact counts of a broadcast set of pairs, one row a pair and task."""
+def _packed(*columns: np.ndarray) -> bytes:
+    """Whole numbers, compressed with like bytes side by side."""
+    return pa.compress(np.concatenate(columns).view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known = Words(spaced_words()), pairs.value
-        every, target = np.zeros((2, len(known.hashes)), np.int64)
-        for batch in batches:
-            wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-            for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
-                at, there = known.find(pair_key(before, hashes))
-                every += np.bincount(at[there], minlength=len(every))
-                target += np.bincount(at[there & wanted[first:end][rows]], minlength=len(every))
-        seen = every > 0
-        yield pa.record_batch(
-            {"hash": known.hashes[seen].view(np.int64), "all": every[seen], "target": target[seen]}
-        )
 
-    return run
+def _unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
+    """``columns`` rows of ``size`` whole numbers."""
+    planes = np.frombuffer(pa.decompress(data, 8 * columns * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).reshape(columns, size)
 
 
-def _other_words(known):
-    """(row, hash) of each text's distinct words outside a broadcast set."""
+def _send(buckets: int):
+    """The counts of each group, one row for every bucket of hashes; higher buckets hold higher hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(spaced_words())
-        for batch in batches:
-            ids = batch.column("row").to_numpy()
-            for first, _, hashes, rows, _ in _tokens(batch.column("text"), words):
-                other = ~known.value.find(hashes)[1]
-                _, firsts = np.unique(_within(hashes[other], rows[other]), return_index=True)
-                yield pa.record_batch(
-                    {"row": ids[first + rows[other][firsts]], "hash": hashes[other][firsts].view(np.int64)}
-                )
+        for group, texts in ((g, t) for batch in batches for g, t in zip(*batch.select(["group", "texts"]).columns)):
+            items, _, wanted, _ = _items(pa.ipc.open_stream(texts.as_buffer()).read_all())
+            found, place = np.unique(items, return_inverse=True)
+            every, target = (np.bincount(x, minlength=len(found)) for x in (place, place[wanted]))
+            bucket = (found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            bounds = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+            slices = [slice(*x) for x in pairwise(bounds)]
+            columns = {
+                "bucket": np.arange(buckets),
+                "group": np.full(buckets, group.as_py()),
+                "size": np.diff(bounds),
+                # steps between sorted hashes are smaller numbers
+                "items": [_packed(np.diff(found[x], prepend=np.uint64(0))) for x in slices],
+                "counts": [_packed(every[x], target[x]) for x in slices],
+            }
+            yield pa.record_batch([pa.array(x) for x in columns.values()], list(columns))
 
     return run
 
 
-def _within(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Hashes that also tell the rows of a chunk apart."""
-    return mix(hashes + mix(rows.astype(np.uint64) + np.uint64(1)))
+def _answer(sent: pa.Table) -> pa.Table:
+    """For each group that sent counts to a bucket: the sums over all groups of its items there, in order.
 
-
-def _score(known_words, known_pairs, totals: tuple[int, int]):
-    """Per text one row of sums (times 0), then one row for each pair that other texts may share.
-
-    The sums take such pairs as unseen elsewhere. ``times`` is negative outside target texts;
-    ``word_all`` and ``word_target`` count the pair's second word in other texts.
+    Every answer also tells how many different words the bucket holds and how often they occur.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, frequent = Words(spaced_words()), known_pairs.value
-        for batch in batches:
-            wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(np.int64)
-            ids = batch.column("row").to_numpy()
-            for first, end, hashes, rows, before in _tokens(batch.column("text"), words):
-                size, is_target = end - first, wanted[first:end][rows]
-                _, place, own = np.unique(_within(hashes, rows), return_inverse=True, return_counts=True)
-                own = own[place]
-                rest = batch.column("others")[first:end].flatten()
-                others = Counts(rest.field("hash").to_numpy().view(np.uint64), *(rest.field(c).to_numpy() for c in ("all", "target")))
-                counts = [a + b for a, b in zip(known_words.value.look_up(hashes), others.look_up(hashes))]
-                # a word in neither table is found once in the corpus, in this text
-                word = [np.maximum(c - x, 0) for c, x in zip(counts, (own, own * is_target))]
-                pairs = pair_key(before, hashes)
-                _, at, times = np.unique(_within(pairs, rows), return_index=True, return_counts=True)
-                starts, own_target = before[at] == START, times * is_target[at]
-                context = [np.where(starts, 0, x[at - 1]) for x in word]
-                word = [x[at] for x in word]
-                _, is_known = frequent.find(pairs[at])
-                sums = []
-                for k, (every, mine) in enumerate(zip(frequent.look_up(pairs[at]), (times, own_target))):
-                    seen = np.where(is_known, np.minimum(every - mine, context[k]), 0)
-                    surprise = -np.log((seen + SMOOTHING * (word[k] + 1) / totals[k]) / (context[k] + SMOOTHING))
-                    sums.append(np.bincount(rows[at], times * surprise, size).astype(float))
-                shared = ~is_known & (word[0] > 0) & (context[0] > 0)
-                n, none = int(shared.sum()), np.zeros(size, np.int64)
-                columns = {
-                    "key": np.append(mix(ids[first:end].astype(np.uint64)), pairs[at][shared]).view(np.int64),
-                    "row": np.append(ids[first:end], ids[first + rows[at][shared]]),
-                    "times": np.append(none, np.where(is_target[at] > 0, times, -times)[shared]),
-                    "word_all": np.append(none, word[0][shared]),
-                    "word_target": np.append(none, word[1][shared]),
-                    "n_words": np.append(np.bincount(rows, minlength=size), np.zeros(n, np.int64)),
-                    "background": np.append(sums[0], np.zeros(n)),
-                    "target": np.append(sums[1], np.zeros(n)),
-                }
-                doc_id = pa.concat_arrays([batch.column("doc_id")[first:end].cast(pa.int64()), pa.nulls(n, pa.int64())])
-                yield pa.record_batch([*map(pa.array, columns.values()), doc_id], [*columns, "doc_id"])
-
-    return run
+    sizes = sent["size"].to_pylist()
+    items = np.concatenate(
+        [np.cumsum(_unpacked(x.as_py(), 1, n)[0].view(np.uint64), dtype=np.uint64) for x, n in zip(sent["items"], sizes)]
+    )
+    counts = np.concatenate([_unpacked(x.as_py(), 2, n) for x, n in zip(sent["counts"], sizes)], axis=1)
+    found, place = np.unique(items, return_inverse=True)
+    sums = np.array([np.bincount(place, x, len(found)) for x in counts]).astype(np.int64)
+    is_word = (found & IS_WORD).astype(bool)
+    columns = {
+        "group": sent["group"],
+        "bucket": sent["bucket"],
+        "size": sent["size"],
+        "sums": [_packed(*sums[:, x]) for x in np.split(place, np.cumsum(sizes)[:-1])],
+        "vocabulary": np.full(len(sent), is_word.sum()),
+        "n_all": np.full(len(sent), sums[0][is_word].sum()),
+        "n_target": np.full(len(sent), sums[1][is_word].sum()),
+    }
+    return pa.table(columns)
 
 
-def _frequent_level(words: DataFrame, most: int) -> int:
-    """The smallest power of two, from 2, that at most ``most`` words reach with their counts."""
-    power = F.floor(F.log2("all")).cast("int")
-    sizes = words.where("all > 1").groupBy(power.alias("power")).count().collect()
-    level = 1
-    while sum(r["count"] for r in sizes if r["power"] >= level) > most:
-        level += 1
-    return 2**level
+def _score(group: pa.Table, answers: pa.Table) -> pa.Table:
+    """Cross-entropies of the texts of a group."""
+    texts = pa.ipc.open_stream(group["texts"][0].as_buffer()).read_all()
+    items, rows, wanted, paired = _items(texts)
+    answers = answers.sort_by("bucket")
+    sums = np.concatenate(
+        [_unpacked(x.as_py(), 2, n) for x, n in zip(answers["sums"], answers["size"].to_pylist())], axis=1
+    )
+    vocabulary, *totals = (pc.sum(answers[c]).as_py() for c in ("vocabulary", "n_all", "n_target"))
+    _, place = np.unique(items, return_inverse=True)
+    # hashes that also tell the rows apart
+    _, own_place, own = np.unique(
+        mix(items + mix(rows.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True
+    )
+    own, size = own[own_place], len(paired)
+    n_words, entropies = np.bincount(rows[:size], minlength=len(texts)), []
+    for counts, mine, total in zip(sums, (own, own * wanted), totals):
+        elsewhere = counts[place] - mine
+        word, pair, before = elsewhere[:size], np.zeros(size), np.zeros(size)
+        pair[paired], before[paired] = elsewhere[size:], word[np.flatnonzero(paired) - 1]
+        chance = (word + 1) / max(total + vocabulary, 1)
+        surprise = -np.log((pair + SMOOTHING * chance) / (before + SMOOTHING))
+        entropies.append(np.bincount(rows[:size], surprise, len(texts)) / np.maximum(n_words, 1))
+    background, target = entropies
+    columns = {"doc_id": texts["doc_id"], "n_words": n_words, "target": target, "background": background}
+    return pa.table(columns | {"difference": target - background})
 
 
 def cross_entropy_difference(
-    docs: DataFrame, targets: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_pairs: int = FREQUENT_PAIRS
+    docs: DataFrame,
+    targets: DataFrame,
+    frequent_words: int | None = None,
+    frequent_pairs: int | None = None,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, target and background cross-entropy and their difference.
 
@@ -223,71 +179,28 @@ def cross_entropy_difference(
     every word and every pair of words of all texts but the one being scored; only the totals keep its
     words. Texts without words
     score 0. Repeated rows are texts of their own, count for each other and score alike. Other
-    columns are not read. At most ``frequent_words`` words and ``frequent_pairs`` pairs are sent to
-    every task; scores do not depend on these numbers.
+    columns are not read. A task holds about ``group_bytes`` of text at a time, or one longer text.
+    ``frequent_words`` and ``frequent_pairs`` are still accepted but change nothing, since no counts
+    are sent to every task.
     """
-    spark = docs.sparkSession
-    scratch = RunTables(spark, "crossentropy")
+    scratch = RunTables(docs.sparkSession, "crossentropy")
     marks = sized(targets.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True)))
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target")
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("is_target", F.lit(False)).alias("is_target"), "text"
     )
-    texts = marked.select("text", "is_target")
-    sums = [F.sum(c).alias(c) for c in ("all", "target")]
-    counted, counted_path = scratch.write(
-        texts.mapInArrow(_count, "is_word boolean, hash long, all long, target long").groupBy("is_word", "hash").agg(*sums),
-        "counts",
-    )
-    words = counted.where("is_word")
-    vocabulary, *totals = words.agg(F.count(F.lit(1)), *(F.coalesce(x, F.lit(0)) for x in sums)).first()
-    totals = tuple(max(x + vocabulary, 1) for x in totals)
-
-    # n words hold at most n / t pairs that occur t times or more
-    often = counted.where(~F.col("is_word") & (F.col("all") * frequent_pairs >= totals[0]))
-    candidates = spark.sparkContext.broadcast(Counts.collect(often))
-    exact = texts.mapInArrow(_count_known(candidates), "hash long, all long, target long").groupBy("hash").agg(*sums)
-    known_pairs = spark.sparkContext.broadcast(Counts.collect(exact))
-    level = _frequent_level(words, frequent_words)
-    known_words = spark.sparkContext.broadcast(Counts.collect(words.where(F.col("all") >= level)))
-
-    numbered, numbered_path = marked.withColumn("row", F.monotonically_increasing_id()), None
-    if level > 2:
-        numbered, numbered_path = scratch.write(numbered, "texts", "zstd")
-        found = numbered.select("row", "text").mapInArrow(_other_words(known_words), "row long, hash long")
-        others = found.join(words.where((F.col("all") > 1) & (F.col("all") < level)), "hash").groupBy("row").agg(
-            F.collect_list(F.struct("hash", "all", "target")).alias("others")
-        )
-        numbered = numbered.join(others, "row", "left")
-    else:
-        numbered = numbered.withColumn("others", F.lit(None).cast(COUNTS))
-    parts = numbered.mapInArrow(
-        _score(known_words, known_pairs, totals),
-        "key long, row long, times long, word_all long, word_target long, n_words long, "
-        "background double, target double, doc_id long",
+    gathered = marked.mapInArrow(_gather(group_bytes), "texts binary")
+    groups, groups_path = scratch.write(gathered.withColumn("group", F.monotonically_increasing_id()), "groups")
+    # as many buckets as groups, so that neither outgrows a task
+    buckets = max(1, groups.count())
+    sent = groups.mapInArrow(_send(buckets), "bucket long, group long, size long, items binary, counts binary")
+    answers = sent.groupBy("bucket").applyInArrow(
+        _answer, "group long, bucket long, size long, sums binary, vocabulary long, n_all long, n_target long"
     )
-    like, times = Window.partitionBy("key"), F.abs("times")
-    elsewhere = {
-        "seen_all": F.sum(times).over(like) - times,
-        "seen_target": F.sum(F.greatest("times", F.lit(0))).over(like) - F.greatest("times", F.lit(0)),
-    }
-
-    def summed(base: str, model: str, total: int):
-        unseen = (F.col(f"word_{model}") + 1) * (SMOOTHING / total)
-        return F.sum(F.col(base) - times * F.log1p(F.col(f"seen_{model}") / unseen)) / F.greatest(F.max("n_words"), F.lit(1))
-
     scores, _ = scratch.write(
-        parts.withColumns(elsewhere)
-        .where((F.col("times") == 0) | (F.col("seen_all") > 0))
-        .groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("n_words").alias("n_words"),
-            summed("target", "target", totals[1]).alias("target"),
-            summed("background", "all", totals[0]).alias("background"),
-        )
-        .select("doc_id", "n_words", "target", "background", (F.col("target") - F.col("background")).alias("difference")),
+        groups.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+            _score, "doc_id long, n_words long, target double, background double, difference double"
+        ),
         "scores",
     )
-    for path in filter(None, (counted_path, numbered_path)):
-        scratch.remove(path)
+    scratch.remove(groups_path)
     return scores
