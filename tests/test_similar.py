@@ -166,3 +166,16 @@ def test_both_searches_take_whole_numbers_as_keys(spark):
     for found in (nearest_vectors(vectors, ["x"], 1), approximate_neighbours(vectors, ["x"], 1)):
         assert found.schema["neighbour"].dataType.simpleString() == "bigint"
         assert sorted((r.key, r.neighbour) for r in found.collect()) == want
+
+
+def test_nearer_leaves_hold_most_neighbours_and_all_leaves_hold_the_rest(spark):
+    points = np.random.default_rng(12).random((1500, 3))
+    rows = [(i, *map(float, p)) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "key long, x double, y double, z double")
+    apart = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    want = {(i, int(j)) for i, row in enumerate(apart) for j in np.argsort(row)[:4]}
+    part = {(r.key, r.neighbour) for r in nearest_vectors(vectors, ["x", "y", "z"], 4, leaf_size=30, within=0.5).collect()}
+    assert 0.8 * len(want) < len(part & want) < len(want)
+    whole = approximate_neighbours(vectors, ["x", "y", "z"], 4, recall=1.0, leaf_size=30).collect()
+    assert {(r.key, r.neighbour) for r in whole} == want

@@ -1,26 +1,24 @@
 """Approximate k nearest neighbours by Euclidean distance, at a recall that is measured.
 
-A random-projection tree halves the vectors again and again at the median along a random direction,
-so near vectors mostly end in the same leaf. Each vector is compared with the others of its leaf
-only. Trees with other directions find what one tree has cut apart, and trees are added until the
-recall is reached. It is measured on a bounded sample of vectors, whose true neighbours come from
-comparing them with all others.
-
-The first splits of a tree are learned from a sample and sent to the tasks: 64 bytes or so for every
-``part_rows`` vectors. Each part goes on splitting inside its task, so no tree is ever held whole.
+The exact search compares each vector with its own leaf of a k-d partition, and then with every other
+leaf that its k-th distance reaches. Most of those leaves are barely touched and hold no neighbour.
+Here only leaves within a share of that distance are visited. The recall is measured on a bounded sample
+of vectors, whose true neighbours come from comparing them with all others; when it falls short, the
+share is raised, up to the exact search.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackstats.operators.neighbours import nearest_vectors
 from trackstats.sources.scratch import RunTables
 
-SAMPLE_PER_PART = 100
+# Shares of the known k-th distance within which leaves are visited, tried in turn.
+WITHIN = (0.5, 0.7, 1.0)
 
 
 def nearest_rows(points: np.ndarray, others: np.ndarray, k: int, same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,78 +35,6 @@ def nearest_rows(points: np.ndarray, others: np.ndarray, k: int, same: np.ndarra
     return chosen, apart
 
 
-class Splits:
-    """The first ``levels`` splits of a random-projection tree, learned from a sample."""
-
-    def __init__(self, sample: np.ndarray, levels: int, rng: np.random.Generator) -> None:
-        self.levels = levels
-        self.directions = rng.normal(size=(2**levels - 1, sample.shape[1]))
-        self.thresholds = np.zeros(2**levels - 1)
-        inside = {0: sample}
-        for node, direction in enumerate(self.directions):
-            rows = inside.pop(node)
-            along = rows @ direction
-            self.thresholds[node] = np.median(along) if len(rows) else 0.0
-            upper = along > self.thresholds[node]
-            inside[2 * node + 1], inside[2 * node + 2] = rows[~upper], rows[upper]
-
-    def part(self, points: np.ndarray) -> np.ndarray:
-        """Number of the part that each point falls into."""
-        node = np.zeros(len(points), np.int64)
-        for _ in range(self.levels):
-            upper = (points * self.directions[node]).sum(axis=1) > self.thresholds[node]
-            node = 2 * node + 1 + upper
-        return node - (2**self.levels - 1)
-
-
-def leaves(points: np.ndarray, leaf_size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    """Row numbers of the leaves: halves along random directions, of at most ``leaf_size`` points."""
-    waiting = [np.arange(len(points))]
-    while waiting:
-        rows = waiting.pop()
-        if len(rows) <= leaf_size:
-            yield rows
-            continue
-        order = rows[np.argsort(points[rows] @ rng.normal(size=points.shape[1]), kind="stable")]
-        waiting += [order[: len(order) // 2], order[len(order) // 2 :]]
-
-
-def _search_part(columns: Sequence[str], k: int, leaf_size: int, seed: int):
-    """applyInPandas body: the k nearest vectors in its leaf, for every vector of a part."""
-
-    def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        # the order of rows may differ when a task is repeated; its leaves must not
-        frame = frame.sort_values("key", ignore_index=True)
-        points, keys = frame[list(columns)].to_numpy("float64"), frame["key"].to_numpy()
-        gaps, others = np.empty(len(frame), object), np.empty(len(frame), object)
-        for rows in leaves(points, leaf_size, np.random.default_rng([seed, key[0]])):
-            most = min(k, len(rows) - 1)
-            chosen, apart = nearest_rows(points[rows], points[rows], most, np.eye(len(rows), dtype=bool))
-            for row, distance, near in zip(rows, apart, keys[rows[chosen]]):
-                gaps[row], others[row] = distance, near
-        return pd.DataFrame({"key": keys, "distance": gaps, "neighbour": others})
-
-    return run
-
-
-def _grow(vectors: DataFrame, columns: Sequence[str], k: int, leaf_size: int, splits: list[Splits], seed: int) -> DataFrame:
-    """(key, near): what one tree for each of ``splits`` finds, one row a tree."""
-    shared = vectors.sparkSession.sparkContext.broadcast(splits)
-
-    @F.pandas_udf("array<long>")
-    def parts(*values: pd.Series) -> pd.Series:
-        points = np.column_stack([v.to_numpy("float64") for v in values])
-        numbers = [tree.part(points) + (number << tree.levels) for number, tree in enumerate(shared.value)]
-        return pd.Series(list(np.column_stack(numbers)))
-
-    kind = vectors.schema["key"].dataType.simpleString()
-    placed = vectors.withColumn("_part", F.explode(parts(*[F.col(c) for c in columns])))
-    found = placed.groupBy("_part").applyInPandas(
-        _search_part(columns, k, leaf_size, seed), f"key {kind}, distance array<double>, neighbour array<{kind}>"
-    )
-    return found.select("key", F.arrays_zip("distance", "neighbour").alias("near"))
-
-
 def true_reach(vectors: DataFrame, columns: Sequence[str], k: int, sample_rows: int) -> DataFrame:
     """(key, reach): the exact distance to the k-th nearest other vector, for a sample of vectors.
 
@@ -139,9 +65,8 @@ def true_reach(vectors: DataFrame, columns: Sequence[str], k: int, sample_rows:
 def measured_recall(found: DataFrame, reach: DataFrame, k: int) -> float:
     """Share of the k neighbours of each sampled vector that are no further than its k-th nearest."""
     hits = F.size(F.filter("near", lambda n: n["distance"] <= F.col("reach") * (1 + 1e-12)))
-    return reach.where("reach < double('inf')").join(found, "key", "left").agg(
-        F.avg(F.coalesce(hits, F.lit(0)) / k)
-    ).first()[0]
+    known = reach.where("reach < double('inf')")
+    return (found.join(F.broadcast(known), "key").agg(F.sum(hits)).first()[0] or 0) / max(k * known.count(), 1)
 
 
 def approximate_neighbours(
@@ -149,46 +74,31 @@ def approximate_neighbours(
     columns: Sequence[str],
     k: int,
     recall: float = 0.97,
-    leaf_size: int = 1000,
-    part_rows: int = 20_000,
-    trees: int = 3,
+    leaf_size: int = 2000,
+    part_rows: int | None = None,
+    trees: int | None = None,
     sample_rows: int = 2000,
 ) -> DataFrame:
     """(key, neighbour, distance): about the ``k`` nearest other vectors of every vector.
 
     ``vectors`` has a unique ``key`` and the coordinate ``columns``, no two rows alike; whole numbers as
     keys take the least room.
-    ``trees`` trees are grown at a time, until the measured share of true neighbours is ``recall`` and
-    every vector has k neighbours (all others, when there are fewer). Distances are exact.
+    Every vector has k neighbours (all others, when there are fewer), and the measured share of true ones
+    is at least ``recall``. Distances are exact. ``part_rows`` and ``trees`` are still accepted but change
+    nothing, since one tree serves all vectors.
     """
     leaf_size = max(leaf_size, 2 * (k + 1))
-    tables = RunTables(vectors.sparkSession, "neighbour-trees")
+    tables = RunTables(vectors.sparkSession, "approximate-neighbours")
     vectors, _ = tables.write(vectors.select("key", *columns), "vectors")
-    count = vectors.count()
-    most = min(k, count - 1)
+    most = min(k, vectors.count() - 1)
     if most < 1:
         return vectors.limit(0).select("key", F.col("key").alias("neighbour"), F.lit(0.0).alias("distance"))
-    levels = max(0, math.ceil(math.log2(count / part_rows)))
-    share = min(1.0, SAMPLE_PER_PART * 2**levels / count)
-    sample = vectors.sample(fraction=share, seed=1).toPandas()[list(columns)].to_numpy("float64") if levels else None
     reach, _ = tables.write(true_reach(vectors, columns, most, sample_rows), "reach")
-    found, path, seed = None, None, 0
-    while found is None or _short(found, most) or measured_recall(found, reach, most) < recall:
-        seed += 1
-        rng = np.random.default_rng(seed)
-        splits = [Splits(np.zeros((0, len(columns))) if sample is None else sample, levels, rng) for _ in range(trees)]
-        grown = _grow(vectors, columns, most, leaf_size, splits, seed)
-        merged = (grown if found is None else grown.unionByName(found)).groupBy("key").agg(_nearest_of("near", most))
-        last, (found, path) = path, tables.write(merged, "found")
-        if last:
-            tables.remove(last)
+    nearest = F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbour"))), 1, most)
+    for within in WITHIN:
+        near = nearest_vectors(vectors, columns, most, leaf_size, within=within)
+        found, path = tables.write(near.groupBy("key").agg(nearest.alias("near")), "found")
+        if within == WITHIN[-1] or measured_recall(found, reach, most) >= recall:
+            break
+        tables.remove(path)
     return found.select("key", F.explode("near").alias("near")).select("key", "near.neighbour", "near.distance")
-
-
-def _nearest_of(column: str, k: int) -> Column:
-    """The k nearest different neighbours of all lists in a group."""
-    return F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))), 1, k).alias(column)
-
-
-def _short(found: DataFrame, k: int) -> bool:
-    return bool(found.where(F.size("near") < k).limit(1).count())
