@@ -11,7 +11,8 @@ first. A target text thus scores like an equal text that was never named as one.
 The models hold every word and every pair of words, however rare, and no task ever holds a whole
 model. Texts are taken in groups. A group counts its own words and pairs once each and sends the counts
 out by hash. The sums over all groups come back to every group that asked, in the order of its hashes, so
-that they need not be named again.
+that they need not be named again. Within a group, texts are counted and scored a few at a time, so that
+only the different words and pairs of the group are held at once.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from trackstats.llm.words import Words, mix, spaced_words, text_chunks
 from trackstats.sources.scratch import RunTables
 
 GROUP_BYTES = 8 << 20
+PART_BYTES = 1 << 19
 SMOOTHING = 20.0
 IS_WORD = np.uint64(1)
 
@@ -57,25 +59,46 @@ def _gather(most_bytes: int):
     return run
 
 
-def _items(texts: pa.Table) -> tuple[np.ndarray, ...]:
-    """Hash, row and whether a target text, of every word and then of every pair of words; which words end a pair.
+def _items(texts: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few texts at a time: hash and row of every word and then of every pair of words; which words end a pair.
 
     Words are odd and pairs even. The first word of a text ends none.
     """
-    words, parts, done = Words(spaced_words()), [], 0
+    words, done = Words(spaced_words()), 0
     for batch in texts.to_batches():
-        wanted = batch.column("is_target").to_numpy(zero_copy_only=False)
-        for first, end, data, offsets in text_chunks(batch.column("text")):
+        for first, end, data, offsets in text_chunks(batch.column("text"), PART_BYTES):
             hashes, bounds, _, _ = words(data, offsets)
-            rows = np.repeat(np.arange(first, end), np.diff(bounds))
-            parts.append((hashes | IS_WORD, done + rows, wanted[rows]))
+            word, rows = hashes | IS_WORD, np.repeat(np.arange(done + first, done + end), np.diff(bounds))
+            paired = np.zeros(len(word), bool)
+            paired[1:] = rows[1:] == rows[:-1]
+            ends = np.flatnonzero(paired)
+            pairs = mix(word[ends - 1] * np.uint64(0x9E3779B97F4A7C15) + word[ends]) & ~IS_WORD
+            yield np.concatenate([word, pairs]), np.append(rows, rows[ends]), paired
         done += len(batch)
-    word, rows, wanted = (np.concatenate(x) for x in zip(*parts))
-    paired = np.zeros(len(word), bool)
-    paired[1:] = rows[1:] == rows[:-1]
-    ends = np.flatnonzero(paired)
-    pairs = mix(word[ends - 1] * np.uint64(0x9E3779B97F4A7C15) + word[ends]) & ~IS_WORD
-    return np.concatenate([word, pairs]), np.append(rows, rows[ends]), np.append(wanted, wanted[ends]), paired
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes of all parts, in order, and the sums of their two rows of counts.
+
+    A part names each of its hashes once, in order.
+    """
+    found, _ = np.unique(np.concatenate([items for items, _ in parts]), return_counts=True)
+    sums = np.zeros((2, len(found)), np.int64)
+    for items, counts in parts:
+        sums[:, np.searchsorted(found, items)] += counts
+    return found, sums
+
+
+def _counted(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different words and pairs, in order, and how often each occurs in all texts and in target texts."""
+    wanted, parts = texts["is_target"].to_numpy(), []
+    for items, rows, _ in _items(texts):
+        found, every = np.unique(items, return_counts=True)
+        named, target = np.unique(items[wanted[rows]], return_counts=True)
+        counts = np.zeros((2, len(found)), np.int32)
+        counts[0], counts[1, np.searchsorted(found, named)] = every, target
+        parts.append((found, counts))
+    return _summed(parts)
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -92,23 +115,24 @@ def _unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
 def _send(buckets: int):
     """The counts of each group, one row for every bucket of hashes; higher buckets hold higher hashes."""
 
+    def counts(group: int, texts: pa.Table) -> pa.RecordBatch:
+        found, sums = _counted(texts)
+        bucket = (found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        bounds = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        slices = [slice(*x) for x in pairwise(bounds)]
+        columns = {
+            "bucket": np.arange(buckets),
+            "group": np.full(buckets, group),
+            "size": np.diff(bounds),
+            # steps between sorted hashes are smaller numbers
+            "items": [_packed(np.diff(found[x], prepend=np.uint64(0))) for x in slices],
+            "counts": [_packed(*sums[:, x]) for x in slices],
+        }
+        return pa.record_batch([pa.array(x) for x in columns.values()], list(columns))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, texts in ((g, t) for batch in batches for g, t in zip(*batch.select(["group", "texts"]).columns)):
-            items, _, wanted, _ = _items(pa.ipc.open_stream(texts.as_buffer()).read_all())
-            found, place = np.unique(items, return_inverse=True)
-            every, target = (np.bincount(x, minlength=len(found)) for x in (place, place[wanted]))
-            bucket = (found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            bounds = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-            slices = [slice(*x) for x in pairwise(bounds)]
-            columns = {
-                "bucket": np.arange(buckets),
-                "group": np.full(buckets, group.as_py()),
-                "size": np.diff(bounds),
-                # steps between sorted hashes are smaller numbers
-                "items": [_packed(np.diff(found[x], prepend=np.uint64(0))) for x in slices],
-                "counts": [_packed(every[x], target[x]) for x in slices],
-            }
-            yield pa.record_batch([pa.array(x) for x in columns.values()], list(columns))
+            yield counts(group.as_py(), pa.ipc.open_stream(texts.as_buffer()).read_all())
 
     return run
 
@@ -119,18 +143,15 @@ def _answer(sent: pa.Table) -> pa.Table:
     Every answer also tells how many different words the bucket holds and how often they occur.
     """
     sizes = sent["size"].to_pylist()
-    items = np.concatenate(
-        [np.cumsum(_unpacked(x.as_py(), 1, n)[0].view(np.uint64), dtype=np.uint64) for x, n in zip(sent["items"], sizes)]
-    )
-    counts = np.concatenate([_unpacked(x.as_py(), 2, n) for x, n in zip(sent["counts"], sizes)], axis=1)
-    found, place = np.unique(items, return_inverse=True)
-    sums = np.array([np.bincount(place, x, len(found)) for x in counts]).astype(np.int64)
+    steps = (_unpacked(x.as_py(), 1, n)[0].view(np.uint64) for x, n in zip(sent["items"], sizes))
+    items = [np.cumsum(x, dtype=np.uint64) for x in steps]
+    found, sums = _summed([(x, _unpacked(y.as_py(), 2, n)) for x, y, n in zip(items, sent["counts"], sizes)])
     is_word = (found & IS_WORD).astype(bool)
     columns = {
         "group": sent["group"],
         "bucket": sent["bucket"],
         "size": sent["size"],
-        "sums": [_packed(*sums[:, x]) for x in np.split(place, np.cumsum(sizes)[:-1])],
+        "sums": [_packed(*sums[:, np.searchsorted(found, x)]) for x in items],
         "vocabulary": np.full(len(sent), is_word.sum()),
         "n_all": np.full(len(sent), sums[0][is_word].sum()),
         "n_target": np.full(len(sent), sums[1][is_word].sum()),
@@ -141,26 +162,31 @@ def _answer(sent: pa.Table) -> pa.Table:
 def _score(group: pa.Table, answers: pa.Table) -> pa.Table:
     """Cross-entropies of the texts of a group."""
     texts = pa.ipc.open_stream(group["texts"][0].as_buffer()).read_all()
-    items, rows, wanted, paired = _items(texts)
+    found, _ = _counted(texts)
     answers = answers.sort_by("bucket")
     sums = np.concatenate(
         [_unpacked(x.as_py(), 2, n) for x, n in zip(answers["sums"], answers["size"].to_pylist())], axis=1
     )
     vocabulary, *totals = (pc.sum(answers[c]).as_py() for c in ("vocabulary", "n_all", "n_target"))
-    _, place = np.unique(items, return_inverse=True)
-    # hashes that also tell the rows apart
-    _, own_place, own = np.unique(
-        mix(items + mix(rows.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True
-    )
-    own, size = own[own_place], len(paired)
-    n_words, entropies = np.bincount(rows[:size], minlength=len(texts)), []
-    for counts, mine, total in zip(sums, (own, own * wanted), totals):
-        elsewhere = counts[place] - mine
-        word, pair, before = elsewhere[:size], np.zeros(size), np.zeros(size)
-        pair[paired], before[paired] = elsewhere[size:], word[np.flatnonzero(paired) - 1]
-        chance = (word + 1) / max(total + vocabulary, 1)
-        surprise = -np.log((pair + SMOOTHING * chance) / (before + SMOOTHING))
-        entropies.append(np.bincount(rows[:size], surprise, len(texts)) / np.maximum(n_words, 1))
+    wanted = texts["is_target"].to_numpy()
+    n_words, entropies = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)))
+    for items, rows, paired in _items(texts):
+        different, place = np.unique(items, return_inverse=True)
+        place, size = np.searchsorted(found, different)[place], len(paired)
+        # hashes that also tell the rows apart
+        _, own_place, own = np.unique(
+            mix(items + mix(rows.astype(np.uint64) + np.uint64(1))), return_inverse=True, return_counts=True
+        )
+        own = own[own_place]
+        n_words += np.bincount(rows[:size], minlength=len(texts))
+        for entropy, counts, mine, total in zip(entropies, sums, (own, own * wanted[rows]), totals):
+            elsewhere = counts[place] - mine
+            word, pair, before = elsewhere[:size], np.zeros(size), np.zeros(size)
+            pair[paired], before[paired] = elsewhere[size:], word[np.flatnonzero(paired) - 1]
+            chance = (word + 1) / max(total + vocabulary, 1)
+            surprise = -np.log((pair + SMOOTHING * chance) / (before + SMOOTHING))
+            entropy += np.bincount(rows[:size], surprise, len(texts))
+    entropies /= np.maximum(n_words, 1)
     background, target = entropies
     columns = {"doc_id": texts["doc_id"], "n_words": n_words, "target": target, "background": background}
     return pa.table(columns | {"difference": target - background})
