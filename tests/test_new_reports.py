@@ -196,3 +196,31 @@ def test_later_exports_are_added_without_counting_again(spark, tmp_path):
         cube.store_cells(cube.release_cells(raw(spark, rows)), str(tmp_path), export)
     total = cube.release_cube(spark.read.parquet(str(tmp_path))).where("grouped_by = ''").first()
     assert tuple(total)[4:] == (100, 2, 75, 2)
+
+
+def test_reissued_songs_are_counted_with_two_shuffles(spark):
+    day = 86_400_000
+    rows = [
+        {"id": "a", "track_name": "Song", "album_name": "First", "release_date": 400 * day},
+        {"id": "a", "track_name": " SONG ", "album_name": "First", "release_date": 400 * day},
+        {"id": "a", "track_name": "song", "album_name": "Again", "release_date": 400 * day},
+        {"id": None, "track_name": "song", "album_name": "", "release_date": None},
+        {"id": "b", "track_name": "song", "album_name": "Live", "release_date": 800 * day},
+        {"id": "b", "track_name": "song", "album_name": None, "release_date": 0},
+        {"id": "c", "track_name": "Undated", "album_name": "Two", "release_date": None},
+        {"id": "c", "track_name": "Undated", "album_name": "One", "release_date": None},
+        {"id": None, "track_name": "Nameless", "album_name": "One", "release_date": 0},
+        {"id": None, "track_name": "Nameless", "album_name": "Two", "release_date": -day},
+        {"id": "d", "track_name": "Once", "album_name": "One", "release_date": 0},
+        {"id": "e", "track_name": "Once", "album_name": "One", "release_date": 0},
+        {"id": "f", "track_name": "  ", "album_name": "One", "release_date": 0},
+        {"id": "f", "track_name": "  ", "album_name": "Two", "release_date": 0},
+    ]
+    songs = artists.reissued_songs(raw(spark, [{"artist_name": "Duo", **row} for row in rows]))
+    assert {tuple(r) for r in songs.collect()} == {
+        ("Duo", "song", 4, 2, 1971, 1972, "Again"),
+        ("Duo", "undated", 2, 1, None, None, "One"),
+        ("Duo", "nameless", 2, 0, 1969, 1970, "Two"),
+    }
+    plan = artists.reissued_songs(raw(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

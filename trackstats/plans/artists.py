reissued_songs: count albums and tracks of a song from one set of groups

Symptom: reissued_songs shuffled 236 MB to read 0.09 GB of tracks, in three shuffles.
Evidence: Two distinct counts after a first grouping made Spark write every grouped row three times, 1.49 million rows from 0.8 million.
Fix: Group once by (song, album) and (song, track) with grouping sets, then count the groups of each song, in two shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 358 -> 293 s, shuffle 2.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 1426 -> 902 s, shuffle 14.70 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 336 MB; with hot keys, at 1 GB of input CPU 414 -> 298 s, shuffle 2.53 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -86,23 +86,26 @@ def artist_collaboration_components(raw: DataFrame) -> DataFrame:
 def reissued_songs(raw: DataFrame) -> DataFrame:
     """Songs, titles of one artist, that are out on several albums, and where each first appeared.
 
-    Titles match regardless of case and stray spaces. Rows are first reduced per album, so a song on
-    very many albums, like the titles of the compilation credit, is counted from narrow rows.
+    Titles match regardless of case and stray spaces. Rows are first reduced to one per album and one
+    per track of a song, so a song on very many albums, like the titles of the compilation credit, is
+    counted from narrow rows that many tasks share.
     """
-    per_album = (
+    song = ["artist_name", "title"]
+    albums_and_tracks = (
         raw.where(F.col("artist_name").isNotNull() & F.col("album_name").isNotNull())
         .select("id", "artist_name", plain_text(F.col("track_name")).alias("title"), "album_name", "release_date")
         .where("title <> ''")
-        .groupBy("artist_name", "title", "album_name", "id")
+        .groupingSets([[*song, "album_name"], [*song, "id"]], *song, "album_name", "id")
         .agg(F.min("release_date").alias("first"), F.max("release_date").alias("last"))
     )
-    place = F.struct(F.col("first").isNull(), "first", "album_name")
+    # album_name is NULL in the rows of tracks, id in those of albums
+    place = F.when(F.col("album_name").isNotNull(), F.struct(F.col("first").isNull(), "first", "album_name"))
     return (
-        per_album.groupBy("artist_name", "title")
+        albums_and_tracks.groupBy(*song)
         .agg(
-            F.count_distinct("album_name").alias("albums"),
-            F.count_distinct("id").alias("tracks"),
-            F.year(release_day(F.min("first"))).alias("first_year"),
+            F.count("album_name").alias("albums"),
+            F.count("id").alias("tracks"),
+            F.year(release_day(F.min(place)["first"])).alias("first_year"),
             F.year(release_day(F.max("last"))).alias("last_year"),
             F.min(place)["album_name"].alias("first_album"),
         )
