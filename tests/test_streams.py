@@ -1,9 +1,11 @@
 """Streams fed in several deliveries, restarted in between, end where the batch jobs end."""
 
 import os
+import pathlib
 import tempfile
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
@@ -176,3 +178,32 @@ def test_rows_of_the_original_export_are_read_once_to_merge_snapshots(spark, dat
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("isnull(_exported_at") == 1
     assert streaming_catalogue.catalogue_view(merged).count() == jobs.apply_track_updates(spark, data_dir).count()
+
+
+def test_scans_for_snapshots_skip_the_files_of_the_original_export(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    raw, updates = jobs.read_raw_tracks(spark, data_dir), jobs.read_track_updates(spark, data_dir)
+    stream = read_table_stream(spark, data_dir, "track_updates.parquet", TRACK_UPDATES_SCHEMA)
+    root, checkpoint = str(tmp_path / "catalogue"), str(tmp_path / "checkpoint")
+    streaming_catalogue.apply_updates_stream(spark, raw, stream, root, checkpoint).awaitTermination()
+    table = streaming_catalogue.state_table(spark, root)
+    # made-up snapshots of most tracks, enough to be merged into a new base
+    more = raw.where("crc32(id) % 4 < 3").selectExpr(
+        "*", "'update' AS change_kind", "timestamp '2100-01-01' AS exported_at", "timestamp '2100-01-01' AS received_at"
+    )
+    table.add(more, 1)
+    table.compact()
+    assert table.generation() > 0
+    bases = [os.path.join(root, f"base-{generation:06d}") for generation in (0, table.generation())]
+    for base in bases:
+        for path in pathlib.Path(base).glob("*.parquet"):
+            file = parquet.ParquetFile(path)
+            column = file.schema_arrow.get_field_index("_exported_micros")
+            for k in range(file.num_row_groups):
+                group = file.metadata.row_group(k)
+                assert group.column(column).statistics.null_count in (0, group.num_rows)
+    merged = streaming_catalogue.merge_snapshots(spark.read.parquet(bases[1]), updates)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "[IsNull(_exported_micros)]" in plan and "[IsNotNull(_exported_micros)" in plan
+    got = streaming_catalogue.catalogue_view(streaming_catalogue.read_state(spark, root))
+    assert same_rows(spark_rows(got), spark_rows(catalogue.apply_updates(raw, updates.unionByName(more))))

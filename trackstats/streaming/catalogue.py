apply_track_updates_stream: skip the original export when looking for snapshots

Symptom: apply_track_updates_stream read 4.97 million rows to give 0.92 million, over tables of 0.90 million tracks and 0.12 million snapshots.
Evidence: The merge looks for stored snapshots in three scans. They choose rows by export time, of which Parquet keeps no statistics by default, so each scan read every row of the original export.
Fix: Store the export time also as a whole number and choose rows by it, so that scans skip files that hold none of the rows they need. Catalogues stored without that column are still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 600 s, shuffle 2.61 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.39 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 541 -> 541 MB; at 6 GB of input CPU 2240 -> 2179 s, shuffle 15.64 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 24.73 -> 14.48 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 432 -> 432 MB; with hot keys, at 1 GB of input CPU 535 -> 657 s, shuffle 2.60 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.38 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 541 -> 541 MB.

@@ -28,20 +28,30 @@ def initial_state(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_statistics(state: DataFrame) -> DataFrame:
+    """The state as it is stored, with the export instants also as whole numbers.
+
+    Parquet keeps statistics of whole numbers, but by default none of timestamps. They let a scan for
+    snapshots skip the files of the original export, and the other way round.
+    """
+    return state.withColumn("_exported_micros", F.unix_micros("_exported_at"))
+
+
 def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     """The state after merging a batch of update rows (see the module notes).
 
     Rows of the original export are older than any snapshot, so they only need to meet the ids that
     have one, and once. All else is as large as the snapshots.
     """
-    original = state.where("_exported_at IS NULL")
-    snapshots = state.where("_exported_at IS NOT NULL")
+    exported = "_exported_micros" if "_exported_micros" in state.columns else "_exported_at"
+    original = state.where(F.col(exported).isNull()).select(*_STATE)
+    snapshots = state.where(F.col(exported).isNotNull()).select(*_STATE)
     arrived = batch.where("id IS NOT NULL AND exported_at IS NOT NULL").select(
         *RAW_TRACK_COLUMNS,
         F.col("exported_at").alias("_exported_at"),
         F.coalesce(F.col("change_kind") == "delete", F.lit(False)).alias("_deleted"),
     )
-    rows = snapshots.select(*_STATE).unionByName(arrived)
+    rows = snapshots.unionByName(arrived)
     newest = rows.groupBy("id").agg(F.max(F.struct("_exported_at", "_deleted")).alias("_newest")).select(
         "id", "_newest._exported_at", F.col("_newest._deleted").alias("_gone")
     )
@@ -63,12 +73,12 @@ def catalogue_view(state: DataFrame) -> DataFrame:
 
 def state_table(spark: SparkSession, root: str) -> ChangedTable:
     """The catalogue state under ``root``."""
-    return ChangedTable(spark, root, lambda base, changes: merge_snapshots(base, changes.drop("batch")))
+    return ChangedTable(spark, root, lambda base, changes: with_statistics(merge_snapshots(base, changes.drop("batch"))))
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     """The whole state table (catalogue rows, tombstones and bookkeeping columns)."""
-    return state_table(spark, root).read()
+    return state_table(spark, root).read().select(*_STATE)
 
 
 def apply_updates_stream(
@@ -76,7 +86,7 @@ def apply_updates_stream(
 ) -> StreamingQuery:
     """Start merging streamed snapshots into the catalogue state under ``root``, first filled from ``raw``."""
     table = state_table(spark, root)
-    table.start(initial_state(raw))
+    table.start(with_statistics(initial_state(raw)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.add(batch, batch_id)
