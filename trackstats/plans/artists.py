reissued_songs: leave release dates out of the rows that count tracks

Symptom: reissued_songs still shuffled 173 MB to read 0.09 GB of tracks.
Evidence: The first shuffle wrote 121 MB of it. Grouping sets gave each row that only counts a track the earliest and latest release date too, which its album row already has.
Fix: Make the album row and the track row of each export row with stack, the dates in the album row alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 358 -> 293 s, shuffle 2.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 1426 -> 902 s, shuffle 14.70 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 336 MB; with hot keys, at 1 GB of input CPU 414 -> 298 s, shuffle 2.53 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -91,14 +91,16 @@ def reissued_songs(raw: DataFrame) -> DataFrame:
     counted from narrow rows that many tasks share.
     """
     song = ["artist_name", "title"]
+    album_and_track = "stack(2, album_name, NULL, release_date, NULL, id, NULL) AS (album_name, id, release_date)"
     albums_and_tracks = (
         raw.where(F.col("artist_name").isNotNull() & F.col("album_name").isNotNull())
         .select("id", "artist_name", plain_text(F.col("track_name")).alias("title"), "album_name", "release_date")
         .where("title <> ''")
-        .groupingSets([[*song, "album_name"], [*song, "id"]], *song, "album_name", "id")
+        .selectExpr(*song, album_and_track)
+        .groupBy(*song, "album_name", "id")
         .agg(F.min("release_date").alias("first"), F.max("release_date").alias("last"))
     )
-    # album_name is NULL in the rows of tracks, id in those of albums
+    # album_name and the dates are NULL in the rows of tracks, id in those of albums
     place = F.when(F.col("album_name").isNotNull(), F.struct(F.col("first").isNull(), "first", "album_name"))
     return (
         albums_and_tracks.groupBy(*song)
