@@ -207,3 +207,15 @@ def test_scans_for_snapshots_skip_the_files_of_the_original_export(spark, data_r
     assert "[IsNull(_exported_micros)]" in plan and "[IsNotNull(_exported_micros)" in plan
     got = streaming_catalogue.catalogue_view(streaming_catalogue.read_state(spark, root))
     assert same_rows(spark_rows(got), spark_rows(catalogue.apply_updates(raw, updates.unionByName(more))))
+
+
+def test_newest_instants_are_found_once_for_both_joins(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    raw, updates = jobs.read_raw_tracks(spark, data_dir), jobs.read_track_updates(spark, data_dir)
+    state = streaming_catalogue.initial_state(raw.unionByName(raw.limit(5).withColumn("id", F.lit(None).cast("string"))))
+    merged = streaming_catalogue.catalogue_view(streaming_catalogue.merge_snapshots(state, updates))
+    rows = spark_rows(merged)
+    assert "ReusedExchange" in merged._jdf.queryExecution().executedPlan().toString()
+    # tracks without an id stay as they are
+    assert sum(row[0] is None for row in rows) == 5
+    assert len(rows) == 5 + catalogue.apply_updates(raw, updates).count()

apply_track_updates_stream: find the newest snapshot of each track once

Symptom: apply_track_updates_stream still read the snapshots three times to merge them.
Evidence: Two joins need each track's newest snapshot. One took only the track ids, so its plan differed from the other's and Spark grouped the snapshots a second time.
Fix: Choose the untouched rows of the export with a left join on the newest instants, so that both joins read the same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 600 s, shuffle 2.61 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.39 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 541 -> 541 MB; at 6 GB of input CPU 2240 -> 2179 s, shuffle 15.64 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 24.73 -> 14.48 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 432 -> 432 MB; with hot keys, at 1 GB of input CPU 535 -> 657 s, shuffle 2.60 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.38 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 541 -> 541 MB.

@@ -62,7 +62,9 @@ def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
         F.lit(True).alias("_deleted"),
     )
     upserted = rows.join(newest.where(~F.col("_gone")).drop("_gone"), ["id", "_exported_at"]).select(*_STATE).distinct()
-    kept = original.join(newest.select("id"), "id", "left_anti")
+    # an anti join would take the ids alone, which Spark then finds in a further pass over the snapshots
+    touched = newest.select("id", F.col("_exported_at").alias("_newest_export"))
+    kept = original.join(touched, "id", "left").where("_newest_export IS NULL").drop("_newest_export")
     return kept.unionByName(deleted).unionByName(upserted)
 
 
@@ -73,7 +75,11 @@ def catalogue_view(state: DataFrame) -> DataFrame:
 
 def state_table(spark: SparkSession, root: str) -> ChangedTable:
     """The catalogue state under ``root``."""
-    return ChangedTable(spark, root, lambda base, changes: with_statistics(merge_snapshots(base, changes.drop("batch"))))
+
+    def merge(base: DataFrame, changes: DataFrame) -> DataFrame:
+        return with_statistics(merge_snapshots(base, changes.drop("batch")))
+
+    return ChangedTable(spark, root, merge)
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
