@@ -198,7 +198,7 @@ def test_later_exports_are_added_without_counting_again(spark, tmp_path):
     assert tuple(total)[4:] == (100, 2, 75, 2)
 
 
-def test_reissued_songs_are_counted_with_two_shuffles(spark):
+def test_reissued_songs_are_counted_without_a_copy_of_each_row_per_count(spark):
     day = 86_400_000
     rows = [
         {"id": "a", "track_name": "Song", "album_name": "First", "release_date": 400 * day},
@@ -223,4 +223,4 @@ def test_reissued_songs_are_counted_with_two_shuffles(spark):
         ("Duo", "nameless", 2, 0, 1969, 1970, "Two"),
     }
     plan = artists.reissued_songs(raw(spark, rows))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Expand" not in plan and plan.count("Exchange hashpartitioning") == 3

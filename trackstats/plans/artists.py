reissued_songs: drop repeated rows before making album and track rows

Symptom: On 9 million tracks a task of the first stage of reissued_songs took up to 352 MB, more than any task, 302 MB, before albums and tracks were counted from one set of groups.
Evidence: That stage held an album row and a track row for each row of the export.
Fix: Group the rows by song, album and track first, and make album and track rows from the groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 358 -> 293 s, shuffle 2.37 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 1426 -> 902 s, shuffle 14.70 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 336 MB; with hot keys, at 1 GB of input CPU 414 -> 298 s, shuffle 2.53 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -86,19 +86,21 @@ def artist_collaboration_components(raw: DataFrame) -> DataFrame:
 def reissued_songs(raw: DataFrame) -> DataFrame:
     """Songs, titles of one artist, that are out on several albums, and where each first appeared.
 
-    Titles match regardless of case and stray spaces. Rows are first reduced to one per album and one
-    per track of a song, so a song on very many albums, like the titles of the compilation credit, is
-    counted from narrow rows that many tasks share.
+    Titles match regardless of case and stray spaces. Repeated rows are dropped first, then rows are
+    reduced to one per album and one per track of a song, so a song on very many albums, like the titles
+    of the compilation credit, is counted from narrow rows that many tasks share.
     """
     song = ["artist_name", "title"]
-    album_and_track = "stack(2, album_name, NULL, release_date, NULL, id, NULL) AS (album_name, id, release_date)"
+    album_and_track = "stack(2, album_name, NULL, first, last, NULL, id, NULL, NULL) AS (album_name, id, first, last)"
     albums_and_tracks = (
         raw.where(F.col("artist_name").isNotNull() & F.col("album_name").isNotNull())
         .select("id", "artist_name", plain_text(F.col("track_name")).alias("title"), "album_name", "release_date")
         .where("title <> ''")
-        .selectExpr(*song, album_and_track)
         .groupBy(*song, "album_name", "id")
         .agg(F.min("release_date").alias("first"), F.max("release_date").alias("last"))
+        .selectExpr(*song, album_and_track)
+        .groupBy(*song, "album_name", "id")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     # album_name and the dates are NULL in the rows of tracks, id in those of albums
     place = F.when(F.col("album_name").isNotNull(), F.struct(F.col("first").isNull(), "first", "album_name"))
